@@ -9,16 +9,15 @@ def utc_literal(iso_text: str) -> Column:
     return F.lit(iso_text).cast("timestamp_ntz")
 
 
-def elapsed_days(start: Column, end: Column) -> Column:
+def elapsed_days(start: str, end: str) -> Column:
     """Whole 24-hour days from ``start`` to ``end``, floored, so that minus 12 hours is -1.
 
     ``datediff`` counts midnights and ``timestampdiff`` rounds toward zero. The day number of the
     epoch moved by the elapsed time is the floor.
     """
-    moved_epoch = utc_literal("1970-01-01") + (end - start)
-    return F.unix_date(moved_epoch.cast("date")).cast("bigint")
+    return F.expr(f"bigint(unix_date(date(TIMESTAMP_NTZ '1970-01-01' + ({end} - {start}))))")
 
 
-def month_start(timestamp: Column) -> Column:
+def month_start(timestamp: str) -> Column:
     """The first day of the timestamp's calendar month, as a date."""
-    return F.trunc(timestamp.cast("date"), "month")
+    return F.expr(f"trunc(date({timestamp}), 'month')")

@@ -4,21 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def or_zero(value: Column | str) -> Column:
-    """The value in its own numeric type, with 0 for null."""
-    return F.coalesce(value, F.lit(0))
-
-
-def to_cents(amount: Column) -> Column:
+def to_cents(amount: str) -> Column:
     """The amount rounded to the nearest cent."""
-    return F.round(amount, 2)
+    return F.expr(f"round({amount}, 2)")
 
 
-def money_sum(amount: Column) -> Column:
+def money_sum(amount: str) -> Column:
     """Aggregate: the sum of the amounts, 0 if there are none.
 
     A plain floating-point sum of millions of amounts drifts by cents, depending on their order.
     Whole dollars add up exactly in a double, so they are summed apart from the small change.
     """
-    dollars = F.rint(amount)
-    return or_zero(F.sum(dollars) + F.sum(amount - dollars))
+    return F.expr(f"coalesce(sum(rint({amount})) + sum({amount} - rint({amount})), 0)")

@@ -18,29 +18,32 @@ _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 MISSING_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 
-def parse_timestamp(text: Column) -> Column:
+def parse_timestamp(text: str) -> Column:
     """An ISO 8601 day or instant as a zoneless UTC timestamp. Text without a zone is UTC."""
-    value = F.substring_index(F.upper(F.trim(text)), "Z", 1)
-    wall_clock = value.try_cast("timestamp_ntz")
-    offset = F.substring(value, -6, 6)
-    has_offset = (F.octet_length(value) > len("YYYY-MM-DD")) & (
-        offset.startswith("+") | offset.startswith("-")
-    )
-    shifted = wall_clock - offset.try_cast("interval hour to minute")
-    return F.when(text.rlike(_DATE), F.when(has_offset, shifted).otherwise(wall_clock))
-
-
-def parse_amount(text: Column) -> Column:
+    value = f"trim({text})"
+    wall_clock = f"try_cast(substring_index(upper({value}), 'Z', 1) AS TIMESTAMP_NTZ)"
+    return F.expr(f"""
+        CASE WHEN {text} RLIKE r'{_DATE}' THEN
+            CASE WHEN substr({value}, -6, 1) IN ('+', '-') AND contains({text}, ':')
+                THEN {wall_clock} - try_cast(substr({value}, -6) AS INTERVAL HOUR TO MINUTE)
+                ELSE {wall_clock}
+            END
+        END
+    """)
+
+
+def parse_amount(text: str) -> Column:
     """A finite decimal number, with optional sign, point and exponent, as a double."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_AMOUNT) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS DOUBLE)"
+    readable = f"{text} RLIKE r'{_AMOUNT}' AND abs({number}) < double('Infinity')"
+    return F.expr(f"CASE WHEN {readable} THEN {number} END")
 
 
-def parse_id(text: Column) -> Column:
+def parse_id(text: str) -> Column:
     """A whole number that fits in 64 bits."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_INTEGER}' THEN try_cast({text} AS BIGINT) END")
 
 
-def null_if_missing_word(text: Column) -> Column:
+def null_if_missing_word(text: str) -> Column:
     """Null for empty text and for words such as ``N/A``; any other text unchanged."""
-    return F.when(~text.isin(*MISSING_WORDS), text)
+    return F.expr(f"CASE WHEN {text} NOT IN {MISSING_WORDS} THEN {text} END")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from stormledger.functions.money import or_zero
 from stormledger.operators.profiling import count_values
 from stormledger.workspace import local_table
 
@@ -86,12 +85,12 @@ class Encoding:
 
     def number(self, column: str) -> Column:
         """The value of a numeric column's slot."""
-        return or_zero(column).cast("double")
+        return F.zeroifnull(column).cast("double")
 
     def dummy_number(self, column: str) -> Column:
         """Which of a category column's dummies is 1, counted from 1; 0 if none is."""
         levels = F.lit(list(self.dummies[column])).cast("array<string>")
-        return or_zero(F.array_position(levels, F.col(column))).cast("int")
+        return F.zeroifnull(F.array_position(levels, F.col(column))).cast("int")
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Add the array ``features``. A numeric feature that is still text or a date is an error."""

@@ -26,32 +26,30 @@ def count_copies(rows: DataFrame, *columns: str | Column) -> DataFrame:
 def join_counted(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """The inner or left join of two counted tables, in which the counts of a pair multiply."""
     pairs = skew_safe_join(left, right.withColumnRenamed(COPIES, "_partners"), [key], how)
-    copies = F.col(COPIES) * F.coalesce("_partners", F.lit(1))
+    copies = F.expr(f"{COPIES} * coalesce(_partners, 1)")
     return pairs.withColumn(COPIES, copies).drop("_partners")
 
 
-def total_copies(condition: Column | None = None) -> Column:
+def total_copies(where: str = "true") -> Column:
     """Aggregate: how many rows the counted rows stand for, optionally only where a test holds."""
-    copies = F.col(COPIES) if condition is None else F.when(condition, F.col(COPIES))
-    return F.coalesce(F.sum(copies), F.lit(0))
+    return F.expr(f"coalesce(sum({COPIES}) FILTER (WHERE {where}), 0)")
 
 
-def mean_over_copies(value: Column) -> Column:
+def mean_over_copies(value: str) -> Column:
     """Aggregate: the mean of the non-null values, each taken as often as its row occurs."""
-    weighted_sum = F.sum(value.cast("double") * F.col(COPIES))
-    return F.try_divide(weighted_sum, total_copies(F.isnotnull(value)))
+    weights = f"sum({COPIES}) FILTER (WHERE isnotnull({value}))"
+    return F.expr(f"try_divide(sum(double({value}) * {COPIES}), {weights})")
 
 
 def split_into_blocks(counted: DataFrame, max_copies: int = MAX_BLOCK_COPIES) -> DataFrame:
     """Divide each counted row into rows of at most ``max_copies``, numbered in ``block``."""
-    last_block = F.floor((F.col(COPIES) - 1) / max_copies)
-    blocks = counted.withColumn(BLOCK, F.explode(F.sequence(F.lit(0), last_block)))
-    remaining = F.col(COPIES) - F.col(BLOCK) * max_copies
-    return blocks.withColumn(COPIES, F.least(remaining, F.lit(max_copies)))
+    numbers = F.expr(f"explode(sequence(0, ({COPIES} - 1) DIV {max_copies}))")
+    size = F.expr(f"least({COPIES} - {BLOCK} * {max_copies}, {max_copies})")
+    return counted.withColumn(BLOCK, numbers).withColumn(COPIES, size)
 
 
 def expand_copies(counted: DataFrame) -> DataFrame:
     """Repeat each row as often as it occurs. Many tasks share the copies of a very common row."""
     blocks = spread(split_into_blocks(counted))
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col(COPIES).cast("int")))
+    repeats = F.expr(f"explode(array_repeat(true, int({COPIES})))")
     return blocks.withColumn(COPIES, repeats).drop(COPIES, BLOCK)

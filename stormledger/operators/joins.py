@@ -14,7 +14,7 @@ MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all of ``columns``. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(lambda kept, name: kept.where(F.isnotnull(name)), columns, rows)
+    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def skew_safe_join(
@@ -31,7 +31,7 @@ def skew_safe_join(
     other = not_null(other, *keys).withColumnsRenamed(aliases)
     if how in ("inner", "semi"):
         rows = not_null(rows, *keys)
-    same_keys = [F.equal_null(key, alias) for key, alias in aliases.items()]
+    same_keys = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     return rows.join(other, same_keys, how).drop(*aliases.values())
 
 

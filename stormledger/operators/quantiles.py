@@ -7,11 +7,9 @@ which sorted position every band starts, so each band is sorted on its own, and
 only the one or two bands that hold its position are sorted at all.
 """
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.operators.copies import COPIES, count_copies
@@ -24,53 +22,44 @@ MAX_ROWS_SORTED_IN_MEMORY = 100_000
 _LOG_SHIFT = 746
 
 
-def _band(value: Column) -> Column:
+def _band(value: str) -> Column:
     """A number that never falls as ``value`` rises."""
-    magnitude = F.floor((F.log(F.abs(value)) + _LOG_SHIFT) * BANDS_PER_E_FOLD)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
+    magnitude = f"floor((ln(abs({value})) + {_LOG_SHIFT}) * {BANDS_PER_E_FOLD})"
+    return F.expr(f"coalesce(int(signum({value})) * {magnitude}, 0)")
 
 
 def _sorted_positions(
-    rows: DataFrame, keys: Sequence[str], value: str, wanted: Column | None = None
+    rows: DataFrame, keys: Sequence[str], value: str, wanted: str = "true"
 ) -> DataFrame:
-    """Each group's distinct values with the positions ``[start, end)`` that their copies take.
+    """Each group's distinct values with the positions ``[start, stop)`` that their copies take.
 
-    ``n`` is the group's size. ``wanted`` is a test on ``start``, ``end`` and ``n`` that picks the
-    bands to sort; by default all are.
+    ``n`` is the group's size. ``wanted`` is a test on ``start``, ``stop`` and ``n`` that picks the
+    bands to sort.
     """
     values = count_copies(not_null(rows, *keys, value), *keys, value)
-    values = values.withColumn("band", _band(F.col(value))).repartition(*keys, "band")
+    values = values.withColumn("band", _band(value)).repartition(*keys, "band")
 
-    group = Window.partitionBy(*keys)
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     bands = (
         values.groupBy(*keys, "band")
-        .agg(F.sum(COPIES).alias("size"), F.min(value).alias("least"))
-        .withColumns(
-            {"end": F.sum("size").over(group.orderBy("least")), "n": F.sum("size").over(group)}
+        .agg(F.expr(f"sum({COPIES}) AS size"), F.expr(f"min({value}) AS least"))
+        .selectExpr(
+            "*",
+            f"sum(size) OVER ({group} ORDER BY least) AS stop",
+            f"sum(size) OVER ({group}) AS n",
         )
-        .withColumn("start", F.col("end") - F.col("size"))
+        .withColumn("start", F.expr("stop - size"))
+        .where(wanted)
     )
-    if wanted is not None:
-        bands = bands.where(wanted)
 
-    within_band = F.sum(COPIES).over(Window.partitionBy(*keys, "band").orderBy(value))
+    band = f"PARTITION BY {', '.join([*keys, 'band'])} ORDER BY {value}"
     return (
-        values.join(bands.select(*keys, "band", "start", "n"), [*keys, "band"])
-        .withColumn("end", F.col("start") + within_band)
-        .select(*keys, value, (F.col("end") - F.col(COPIES)).alias("start"), "end", "n")
+        values.join(bands, [*keys, "band"])
+        .withColumn("stop", F.expr(f"start + sum({COPIES}) OVER ({band})"))
+        .selectExpr(*keys, value, f"stop - {COPIES} AS start", "stop", "n")
     )
 
 
-def _holds(position: Column) -> Column:
-    return (F.col("start") <= position) & (position < F.col("end"))
-
-
-def _interpolate(value: str, position: Column) -> Column:
-    below = F.max(F.when(_holds(F.floor(position)), F.col(value)))
-    above = F.max(F.when(_holds(F.ceil(position)), F.col(value)))
-    return below + (above - below) * F.max(position - F.floor(position))
-
-
 def exact_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, probabilities: Mapping[str, float]
 ) -> DataFrame:
@@ -79,19 +68,21 @@ def exact_quantiles(
     A quantile is the value at sorted position p(n-1), linearly interpolated. ``rows`` may be
     counted. Null keys and values are left out. Without keys the result is always one row.
     """
-    positions = {name: (F.col("n") - 1) * p for name, p in probabilities.items()}
-    wanted = reduce(
-        operator.or_, [_holds(F.floor(at)) | _holds(F.ceil(at)) for at in positions.values()]
-    )
-    quantiles = [_interpolate(value, at).alias(name) for name, at in positions.items()]
-    neighbours = _sorted_positions(rows, keys, value, wanted)
-    return neighbours.groupBy(*keys).agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), *quantiles)
+    neighbours, quantiles = [], []
+    for name, probability in probabilities.items():
+        position = f"double({probability}) * (n - 1)"
+        tests = [f"{side}({position}) BETWEEN start AND stop - 1" for side in ("floor", "ceil")]
+        below, above = (f"max({value}) FILTER (WHERE {test})" for test in tests)
+        quantiles.append(F.expr(f"{below} + ({above} - {below}) * max({position} % 1) AS {name}"))
+        neighbours += tests
+    values = _sorted_positions(rows, keys, value, wanted=" OR ".join(neighbours))
+    return values.groupBy(*keys).agg(F.expr("coalesce(max(n), 0) AS n"), *quantiles)
 
 
 def centred_ranks(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Each group's distinct values with their rank less the mean rank. Ties share their mean."""
-    rank = (F.col("start") + F.col("end") - F.col("n")) / 2
-    return _sorted_positions(rows, keys, value).select(*keys, value, rank.alias(name))
+    positions = _sorted_positions(rows, keys, value)
+    return positions.selectExpr(*keys, value, f"(start + stop - n) / 2 AS {name}")
 
 
 def aggregate_with_median(
@@ -107,24 +98,24 @@ def aggregate_with_median(
     huge ones, which go through :func:`exact_quantiles`. All others are sorted in the same
     aggregation that computes ``aggregates``.
     """
-    rows = not_null(rows, key)
-    sizes = rows.groupBy(key).agg(F.count("*").alias("huge_size"))
-    huge = broadcast_if_small(sizes.where(F.col("huge_size") > max_rows_in_memory))
-    huge_medians = exact_quantiles(
-        skew_safe_join(rows, huge, [key], "semi"), [key], value, {"median": 0.5}
-    )
 
-    small_values = F.collect_list(F.when(F.isnull("huge_size"), F.col(value)))
-    groups = (
-        skew_safe_join(rows, huge, [key], "left")
-        .groupBy(key)
-        .agg(*aggregates, F.sort_array(small_values).alias("sorted"))
-    )
-    size = F.size("sorted")
-    below, above = (F.get("sorted", F.shiftright(index, 1)) for index in (size - 1, size))
+    def sort_and_aggregate(members: DataFrame, sorted_value: str) -> DataFrame:
+        ordered = F.expr(f"sort_array(collect_list({sorted_value})) AS ordered")
+        middle = "(get(ordered, (size(ordered) - 1) >> 1) + get(ordered, size(ordered) >> 1)) / 2"
+        groups = members.groupBy(key).agg(*aggregates, ordered)
+        return groups.withColumn("median", F.expr(middle)).drop("ordered")
+
+    rows = not_null(rows, key)
+    sizes = rows.groupBy(key).agg(F.expr("count(*) AS huge_size"))
+    huge = broadcast_if_small(sizes.where(f"huge_size > {max_rows_in_memory}"))
+    if huge.isEmpty():
+        return sort_and_aggregate(rows, value)
+
+    marked = skew_safe_join(rows, huge, [key], "left")
+    groups = sort_and_aggregate(marked, f"CASE WHEN huge_size IS NULL THEN {value} END")
+    huge_rows = skew_safe_join(rows, huge, [key], "semi")
     return (
-        groups.withColumn("small_median", (below + above) / 2)
-        .join(huge_medians.drop("n"), key, "left")
-        .withColumn("median", F.coalesce("median", "small_median"))
-        .drop("sorted", "small_median")
+        groups.join(exact_quantiles(huge_rows, [key], value, {"huge_median": 0.5}), key, "left")
+        .withColumn("median", F.coalesce("huge_median", "median"))
+        .drop("huge_median", "n")
     )

@@ -1,9 +1,9 @@
 """Checks of the assumptions that the cost targets rest on."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.money import or_zero, to_cents
+from stormledger.functions.money import to_cents
 from stormledger.operators.copies import COPIES, count_copies, expand_copies, join_counted
 from stormledger.operators.ranking import head_and_tail
 from stormledger.plans.facts.projects import total_projects
@@ -13,7 +13,7 @@ from stormledger.sources.tables import Sources
 SPOT_CHECK_ROWS = 20
 
 
-def _with_verdict(rows: DataFrame, difference: Column) -> DataFrame:
+def _with_verdict(rows: DataFrame, difference: str) -> DataFrame:
     rounded = to_cents(difference)
     return rows.withColumns({"difference": rounded, "matches": rounded == 0})
 
@@ -24,7 +24,7 @@ def check_household_aid(summaries: DataFrame) -> DataFrame:
         DISASTER, F.col(IHP).alias("ihp"), F.col(ONA).alias("ona"), F.col(HA).alias("ha")
     )
     reported = aid.where(F.isnotnull("ihp"))
-    return _with_verdict(reported, F.col("ihp") - or_zero("ona") - or_zero("ha"))
+    return _with_verdict(reported, "ihp - coalesce(ona, 0) - coalesce(ha, 0)")
 
 
 def reconcile_project_totals(joined: DataFrame, *kept: str) -> DataFrame:
@@ -35,10 +35,10 @@ def reconcile_project_totals(joined: DataFrame, *kept: str) -> DataFrame:
     sides = joined.select(
         DISASTER,
         F.col(PA).alias("summary_pa"),
-        to_cents(F.col("pa_total_obligated_sum")).alias("project_sum"),
+        to_cents("pa_total_obligated_sum").alias("project_sum"),
         *kept,
     )
-    return _with_verdict(sides, F.col("summary_pa") - F.col("project_sum"))
+    return _with_verdict(sides, "summary_pa - project_sum")
 
 
 def count_obligation_signs(projects: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from stormledger.sources.tables import Sources
 
 def with_date_features(declarations: DataFrame) -> DataFrame:
     """Add calendar fields, duration, lag and the open flag to declarations with parsed dates."""
-    declared, began, ended = (F.col(name) for name in DATE_COLUMNS)
+    declared, began, ended = DATE_COLUMNS
     return declarations.withColumns(
         {
             "declaration_year": F.year(declared),

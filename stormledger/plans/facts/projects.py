@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.money import money_sum, or_zero
+from stormledger.functions.money import money_sum
 from stormledger.operators.joins import not_null
 from stormledger.operators.quantiles import aggregate_with_median
 from stormledger.schemas import DISASTER, PROJECT_AMOUNT_FEATURES, PROJECT_SIZE_FEATURES
@@ -12,7 +12,7 @@ from stormledger.sources.tables import Sources
 
 def amount_aggregates() -> list[Column]:
     """The number of numbered projects, and the sum, mean and maximum of all readable amounts."""
-    amount = F.col("total_obligated")
+    amount = "total_obligated"
     return [
         F.count("pw_number").alias("pa_project_count"),
         money_sum(amount).alias("pa_total_obligated_sum"),
@@ -24,10 +24,10 @@ def amount_aggregates() -> list[Column]:
 def size_aggregates() -> list[Column]:
     """The numbered projects that are large or small, in any case, and the share of large ones."""
     large, small = (
-        F.count(F.when(F.lower("project_size") == size, F.col("pw_number")))
+        F.expr(f"count(pw_number) FILTER (WHERE lower(project_size) = '{size}')")
         for size in ("large", "small")
     )
-    share = or_zero(F.try_divide(large, large + small))
+    share = F.zeroifnull(F.try_divide(large, large + small))
     return [large.alias("large"), small.alias("small"), share.alias("large_project_ratio")]
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.money import or_zero
 from stormledger.schemas import COST, HMGP, IHP, LOG_COST, LOG_PA_COST, PA, PA_COST
 from stormledger.sources.tables import Sources
 
@@ -14,7 +13,8 @@ def with_cost_targets(summaries: DataFrame) -> DataFrame:
     Missing amounts count as 0. Housing and other-needs aid are already part of household aid and
     are not added again. A cost of -1 or less has a null log.
     """
-    costs = {PA_COST: or_zero(PA), COST: or_zero(IHP) + or_zero(PA) + or_zero(HMGP)}
+    total = F.zeroifnull(IHP) + F.zeroifnull(PA) + F.zeroifnull(HMGP)
+    costs = {PA_COST: F.zeroifnull(PA), COST: total}
     logs = {LOG_PA_COST: F.log1p(PA_COST), LOG_COST: F.log1p(COST)}
     return summaries.withColumns(costs).withColumns(logs)
 

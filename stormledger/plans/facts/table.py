@@ -8,7 +8,6 @@ the disaster's rows.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.money import or_zero
 from stormledger.operators.copies import COPIES, count_copies, join_counted
 from stormledger.operators.joins import not_null, skew_safe_join
 from stormledger.plans.facts.declarations import (
@@ -50,7 +49,7 @@ def fill_gaps(joined: DataFrame) -> DataFrame:
     flags = {
         flag: F.isnull(amount).cast("int") for flag, amount in zip(MISSING_FLAGS, SUMMARY_AMOUNTS)
     }
-    zeros = {name: or_zero(name) for name in (*SUMMARY_AMOUNTS, *PROJECT_FEATURES)}
+    zeros = {name: F.zeroifnull(name) for name in (*SUMMARY_AMOUNTS, *PROJECT_FEATURES)}
     return joined.withColumns(flags).withColumns(zeros)
 
 
@@ -99,7 +98,7 @@ def counted_facts(sources: Sources, *columns: str) -> DataFrame:
     funding = not_null(with_cost_targets(sources.summaries), DISASTER)
     if "pa_project_count" in columns:
         funding = skew_safe_join(funding, total_projects(sources.projects), [DISASTER], "left")
-        funding = funding.withColumn("pa_project_count", or_zero("pa_project_count"))
+        funding = funding.withColumn("pa_project_count", F.zeroifnull("pa_project_count"))
 
     def counted(side: DataFrame) -> DataFrame:
         return count_copies(side, *[name for name in side.columns if name in (DISASTER, *columns)])

@@ -20,7 +20,7 @@ def unnest_pages(responses: DataFrame) -> DataFrame:
     pages = feed_pages.with_record_list(responses.where(F.col("status_code") == OK_STATUS))
     elements = F.try_variant_get("record_list", "$", "array<variant>")
     records = pages.select("*", F.posexplode(elements).alias("record_index", "record"))
-    disaster = F.try_variant_get("record", f"$.{field_name(DISASTER)}", "variant")
+    disaster = f"try_variant_get(record, '$.{field_name(DISASTER)}')"
     return records.select(
         "response_id",
         "record_index",

@@ -5,7 +5,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.functions.money import or_zero
 from stormledger.models import splits
 from stormledger.models.encoding import Encoding, describe_levels
 from stormledger.operators.copies import COPIES, count_copies, expand_copies, join_counted
@@ -20,7 +19,7 @@ from stormledger.workspace import materialize, scratch_path, store
 
 def _labels(summaries: DataFrame) -> DataFrame:
     """Each summary's log total cost, or 0 where that does not exist."""
-    return with_cost_targets(summaries).select(DISASTER, or_zero(LOG_COST).alias("label"))
+    return with_cost_targets(summaries).select(DISASTER, F.zeroifnull(LOG_COST).alias("label"))
 
 
 def split_examples(sources: Sources) -> DataFrame:

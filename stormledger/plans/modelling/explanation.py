@@ -26,17 +26,14 @@ def summarise_attributions(explained: DataFrame, names: list[str]) -> DataFrame:
 
     ``direction`` is the covariance of the feature's value and its attribution.
     """
-    cells = explained.select(
-        COPIES, "features", F.posexplode("attributions").alias("slot", "attribution")
-    )
-    value, attribution = F.get("features", "slot"), F.col("attribution")
-    covariance = mean_over_copies(value * attribution) - (
-        mean_over_copies(value) * mean_over_copies(attribution)
+    cells = explained.select("*", F.posexplode("attributions").alias("slot", "attribution"))
+    covariance = mean_over_copies("features[slot] * attribution") - (
+        mean_over_copies("features[slot]") * mean_over_copies("attribution")
     )
     spreads = cells.groupBy("slot").agg(
-        mean_over_copies(F.abs(attribution)).alias("mean_abs"),
-        F.min(attribution).alias("min_value"),
-        F.max(attribution).alias("max_value"),
+        mean_over_copies("abs(attribution)").alias("mean_abs"),
+        F.min("attribution").alias("min_value"),
+        F.max("attribution").alias("max_value"),
         covariance.alias("direction"),
     )
     medians = exact_quantiles(cells, ["slot"], "attribution", {"median_value": 0.5})

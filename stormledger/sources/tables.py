@@ -4,7 +4,6 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stormledger.functions.parsing import parse_amount, parse_timestamp
 from stormledger.schemas import (
@@ -25,8 +24,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def text_parsers(rows: DataFrame) -> dict[str, Column]:
     """The parsed form of each date and amount column of ``rows`` that is still text."""
     text = [name for name, data_type in rows.dtypes if data_type == "string"]
-    dates = {name: parse_timestamp(F.col(name)) for name in text if name in DATE_COLUMNS}
-    amounts = {name: parse_amount(F.col(name)) for name in text if name in AMOUNT_COLUMNS}
+    dates = {name: parse_timestamp(name) for name in text if name in DATE_COLUMNS}
+    amounts = {name: parse_amount(name) for name in text if name in AMOUNT_COLUMNS}
     return dates | amounts
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stormledger.operators.partitions import spread_if_narrow
 from stormledger.plans.ingestion.landing import declared_in_scope
 from stormledger.schemas import FEED_RESPONSES, PROJECTS, TABLE_SCHEMAS, field_name
 from stormledger.sources import feed_pages
 from stormledger.sources.live_feed import OK_STATUS
-from stormledger.streaming.runner import job_folder, read_stream, upsert_into_table
+from stormledger.streaming.runner import StreamJob, read_stream
 
 _PAGE = ("pull_id", "page_skip")
 
@@ -15,27 +16,22 @@ _PAGE = ("pull_id", "page_skip")
 def page_records(responses: DataFrame) -> DataFrame:
     """The projects in scope of each page's lowest valid response, with its ``response_id``.
 
-    A page without any gives one row with a null ``record_index``, so that it still replaces what
-    a higher response stored for that page before.
+    Every page gives at least one row, if need be one that is not ``in_scope``, so that it always
+    replaces what a higher response stored for that page before.
     """
     columns = TABLE_SCHEMAS[PROJECTS].names
-    declared = feed_pages.declared_records(F.col("record_list"), [*columns, "declaration_date"])
-    numbered = F.transform(
-        declared, lambda record, index: F.struct(index.alias("record_index"), record.alias("record"))
-    )
-    in_scope = F.filter(
-        numbered, lambda item: declared_in_scope(item["record"][field_name("declaration_date")])
-    )
+    declared = feed_pages.declared_records([*columns, "declaration_date"])
     lowest_valid = Window.partitionBy(*_PAGE).orderBy(F.desc("valid_body"), "response_id")
-    return (
-        feed_pages.with_record_list(responses)
-        .select(*_PAGE, "response_id", "valid_body", in_scope.alias("records"))
+    records = (
+        feed_pages.with_record_list(spread_if_narrow(responses))
+        .select(*_PAGE, "response_id", "valid_body", declared.alias("declared"))
         .withColumn("place", F.row_number().over(lowest_valid))
-        .where((F.col("place") == 1) & F.col("valid_body"))
-        .select(*_PAGE, "response_id", F.inline_outer("records"))
-        .select("*", *feed_pages.record_columns(F.col("record"), columns))
-        .drop("record")
+        .where("place = 1 AND valid_body")
+        .selectExpr(*_PAGE, "response_id", "posexplode_outer(declared) AS (record_index, record)")
+        .withColumn("in_scope", declared_in_scope(f"record.{field_name('declaration_date')}"))
+        .where("in_scope OR coalesce(record_index, 0) = 0")
     )
+    return records.withColumns(feed_pages.record_columns("record", columns)).drop("record")
 
 
 def stream_feed_ingest(
@@ -48,6 +44,7 @@ def stream_feed_ingest(
     responses = read_stream(spark, data_dir, FEED_RESPONSES).where(
         (F.col("source_name") == PROJECTS) & (F.col("status_code") == OK_STATUS)
     )
-    folder = job_folder(spark, output_dir, "feed_projects")
-    stored = upsert_into_table(responses, folder, _PAGE, [F.bitwise_not("response_id")], page_records)
-    return stored.where(F.isnotnull("record_index")).drop("response_id")
+    job = StreamJob(spark, output_dir, "feed_projects")
+    table = job.keyed_table(_PAGE, version=[F.bitwise_not("response_id")])
+    stored = job.upsert(responses, table, page_records)
+    return stored.where("in_scope").drop("response_id", "in_scope")
