@@ -11,6 +11,7 @@ _DATE = (
     r"\A *+(?!0000)\d{4}-\d\d-\d\d"
     r"(?:[Tt ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+(?:[Zz]|[+-]\d\d:\d\d)?+)?+ *+\z"
 )
+_MIDNIGHT = "T00:00:00.000Z"
 _AMOUNT = r"\A *+[+-]?+\d*+\.?+\d*+(?:[Ee][+-]?+\d++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 
@@ -19,15 +20,22 @@ MISSING_WORDS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 
 def parse_timestamp(text: str) -> Column:
-    """An ISO 8601 day or instant as a zoneless UTC timestamp. Text without a zone is UTC."""
+    """An ISO 8601 day or instant as a zoneless UTC timestamp. Text without a zone is UTC.
+
+    Most dates are a day at midnight as the service writes it. Recognising those without the
+    pattern takes a third of the time.
+    """
     value = f"trim({text})"
+    day = f"try_cast({text} AS DATE)"
     wall_clock = f"try_cast(substring_index(upper({value}), 'Z', 1) AS TIMESTAMP_NTZ)"
     return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{_DATE}' THEN
-            CASE WHEN substr({value}, -6, 1) IN ('+', '-') AND contains({text}, ':')
+        CASE
+            WHEN {text} >= '0001' AND {text} = string({day}) || '{_MIDNIGHT}'
+                THEN cast({day} AS TIMESTAMP_NTZ)
+            WHEN {text} NOT RLIKE r'{_DATE}' THEN NULL
+            WHEN substr({value}, -6, 1) IN ('+', '-') AND contains({text}, ':')
                 THEN {wall_clock} - try_cast(substr({value}, -6) AS INTERVAL HOUR TO MINUTE)
-                ELSE {wall_clock}
-            END
+            ELSE {wall_clock}
         END
     """)
 
@@ -46,4 +54,4 @@ def parse_id(text: str) -> Column:
 
 def null_if_missing_word(text: str) -> Column:
     """Null for empty text and for words such as ``N/A``; any other text unchanged."""
-    return F.expr(f"CASE WHEN {text} NOT IN {MISSING_WORDS} THEN {text} END")
+    return F.expr(f"CASE WHEN NOT array_contains(array{MISSING_WORDS}, {text}) THEN {text} END")

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.operators.copies import BLOCK, COPIES, split_into_blocks
-from stormledger.operators.partitions import spread
+from stormledger.operators.copies import BLOCK, COPIES, spread_copies
 
 SEED = 42
 TEST_SHARE = 0.2
@@ -26,7 +25,7 @@ def split_rows(
 
     The ``identity`` columns must tell the counted rows apart.
     """
-    blocks = spread(split_into_blocks(counted)).withColumn("_row", F.xxhash64(*identity, BLOCK))
+    blocks = spread_copies(counted).withColumn("_row", F.xxhash64(*identity, BLOCK))
     drawn = F.filter(
         F.sequence(F.lit(1), COPIES), lambda copy: _drawn_for_test(test_share, seed, "_row", copy)
     )

@@ -1,4 +1,4 @@
-"""Counted rows: each distinct row once, with a ``copies`` column that says how often it occurs.
+"""Counted rows: a row once, with a ``copies`` column that says how often it occurs.
 
 Most declarations of a disaster are identical. Counting them before the first shuffle shrinks
 every later step and turns the hottest group of copies into a single row. The statistics in this
@@ -14,7 +14,8 @@ from stormledger.operators.partitions import spread
 COPIES = "copies"
 BLOCK = "block"
 
-MAX_BLOCK_COPIES = 50_000
+# With blocks of the root of the copies, neither the blocks nor their copies make a long array.
+_BALANCED_BLOCK = f"greatest(1000, ceil(sqrt({COPIES})))"
 
 
 def count_copies(rows: DataFrame, *columns: str | Column) -> DataFrame:
@@ -41,15 +42,25 @@ def mean_over_copies(value: str) -> Column:
     return F.expr(f"try_divide(sum(double({value}) * {COPIES}), {weights})")
 
 
-def split_into_blocks(counted: DataFrame, max_copies: int = MAX_BLOCK_COPIES) -> DataFrame:
-    """Divide each counted row into rows of at most ``max_copies``, numbered in ``block``."""
-    numbers = F.expr(f"explode(sequence(0, ({COPIES} - 1) DIV {max_copies}))")
-    size = F.expr(f"least({COPIES} - {BLOCK} * {max_copies}, {max_copies})")
+def split_into_blocks(counted: DataFrame, max_copies: int | None = None) -> DataFrame:
+    """Divide each very common row into several with fewer copies, numbered in ``block``."""
+    limit = max_copies or _BALANCED_BLOCK
+    numbers = F.expr(f"explode(sequence(0, ({COPIES} - 1) DIV {limit}))")
+    size = F.expr(f"least({COPIES} - {BLOCK} * {limit}, {limit})")
     return counted.withColumn(BLOCK, numbers).withColumn(COPIES, size)
 
 
-def expand_copies(counted: DataFrame) -> DataFrame:
-    """Repeat each row as often as it occurs. Many tasks share the copies of a very common row."""
-    blocks = spread(split_into_blocks(counted))
+def spread_copies(counted: DataFrame) -> DataFrame:
+    """Deal counted rows evenly over the tasks, so that many share the copies of a common row."""
+    return spread(split_into_blocks(counted))
+
+
+def repeat_copies(blocks: DataFrame) -> DataFrame:
+    """Repeat each row in place, as often as it occurs. Takes rows from :func:`spread_copies`."""
     repeats = F.expr(f"explode(array_repeat(true, int({COPIES})))")
     return blocks.withColumn(COPIES, repeats).drop(COPIES, BLOCK)
+
+
+def expand_copies(counted: DataFrame) -> DataFrame:
+    """The rows that counted rows stand for, in balanced partitions."""
+    return repeat_copies(spread_copies(counted))

@@ -1,31 +1,64 @@
 """Joins for inputs in which one key may hold a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.workspace import local_table
+from stormledger.operators.partitions import task_count
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+MIN_HOT_ROWS = 10_000
+MAX_HOT_KEYS = 1000
+# Salts land on tasks by their hash, so it takes a few per task to even out the load.
+SALTS_PER_TASK = 4
+
+_SALT = "_salt"
+
 
 def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows that have all of ``columns``. Unlike ``dropna``, this reaches the Parquet scan."""
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def find_hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
+    """The commonest values of ``key``, null included, from one pass over that column.
+
+    At most a thousand are returned, so any other value holds under a thousandth of the rows.
+    """
+    sizes = rows.groupBy(key).count().where(F.col("count") >= min_rows)
+    return [row[key] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def salted_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: Sequence, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti equi-join that deals the ``rows`` of hot keys over all tasks.
+
+    ``hot_keys`` are values of the first key. Each of their rows gets one of many salts, and their
+    partners are repeated once for every salt. The salt is a hash of the row, so that a task that
+    is run again sends each row the same way; identical rows should therefore be counted first.
+    """
+    if not hot_keys:
+        return rows.join(other, list(keys), how)
+    is_hot = F.col(keys[0]).isin(list(hot_keys)) | F.isnull(keys[0])
+    salts = F.when(is_hot, SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
+    rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
+    other = not_null(other, *keys).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(other, [*keys, _SALT], how).drop(_SALT)
+
+
 def skew_safe_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join whose hot keys adaptive execution can split.
 
-    Spark splits a skewed partition only if both inputs come straight from a shuffle. An input
-    that was just grouped or joined on the key skips that shuffle, and the whole hot key lands in
-    one task. Null-safe equality hashes the keys differently, so both inputs get a shuffle of
-    their own. Null keys still match nothing, and a small input is still broadcast.
+    Unlike :func:`salted_join` it needs no earlier pass over the keys. Spark splits a skewed
+    partition only if both inputs come straight from a shuffle, which an input that was just
+    grouped on the key would skip. Null-safe equality hashes the keys differently, so that both
+    get one. Null keys still match nothing, and a small input is still broadcast.
     """
     aliases = {key: f"_other_{key}" for key in keys}
     other = not_null(other, *keys).withColumnsRenamed(aliases)
@@ -45,26 +78,3 @@ def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return table
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
-
-
-def with_row_total(rows: DataFrame, name: str) -> DataFrame:
-    """Add a column that holds the number of rows, computed by a scalar subquery."""
-    return rows.withColumn(name, rows.select(F.count("*")).scalar())
-
-
-def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all tables, by column name; columns that a table lacks are null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-
-
-def union_named(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """All rows of all tables, each after a column ``key`` that holds its table's name."""
-    return union_all([rows.select(F.lit(name).alias(key), "*") for name, rows in tables.items()])
-
-
-def with_every_group(
-    results: DataFrame, key: str, groups: Sequence[str], counts: Sequence[str]
-) -> DataFrame:
-    """One row per named group. A group without a result has 0 in ``counts`` and otherwise null."""
-    names = local_table(results.sparkSession, [(group,) for group in groups], f"{key} string")
-    return names.join(results, key, "left").fillna(0, list(counts))

@@ -1,20 +1,24 @@
 """Partitioning for steps whose cost is far out of proportion to the bytes they read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows evenly over at least one task per core.
+    """Deal the rows evenly over :func:`task_count` tasks.
 
     The count is explicit because adaptive execution merges partitions by their size in bytes,
     which says nothing about the work that expanding or explaining each row will take.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+    return rows.repartition(task_count(rows.sparkSession))
 
 
 def spread_if_narrow(scan: DataFrame) -> DataFrame:
     """Spread a file scan that would leave most cores idle. A large scan is never shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.dates import elapsed_days
+from stormledger.operators.copies import count_copies
 from stormledger.operators.joins import broadcast_if_small, not_null, skew_safe_join
-from stormledger.schemas import DATE_COLUMNS, DISASTER
-from stormledger.sources.tables import Sources
+from stormledger.schemas import DATE_COLUMNS, DECLARATIONS, DISASTER
+from stormledger.sources.tables import Sources, parse_text_columns, read_table
 
 
 def with_date_features(declarations: DataFrame) -> DataFrame:
@@ -35,16 +36,19 @@ def with_state_frequency(rows: DataFrame, state_counts: DataFrame) -> DataFrame:
     return skew_safe_join(rows, broadcast_if_small(state_counts), ["state"], "left")
 
 
-def with_declaration_features(declarations: DataFrame) -> DataFrame:
-    """Add the date features, and the state frequency within these same declarations."""
-    return with_state_frequency(with_date_features(declarations), count_by_state(declarations))
+def counted_declarations(sources: Sources) -> DataFrame:
+    """The declarations with their features as counted rows, each distinct row parsed only once."""
+    delivered = sources.unparsed(DECLARATIONS)
+    counted = parse_text_columns(count_copies(delivered, *delivered.columns))
+    return with_state_frequency(with_date_features(counted), count_by_state(delivered))
 
 
 def declaration_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declaration with its dates parsed and its seven derived features."""
-    return with_declaration_features(Sources.stored(spark, data_dir).declarations)
+    declarations = Sources.stored(spark, data_dir).declarations
+    return with_state_frequency(with_date_features(declarations), count_by_state(declarations))
 
 
 def state_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declarations per state, the measure of exposure that the models use."""
-    return count_by_state(Sources.stored(spark, data_dir).declarations)
+    return count_by_state(read_table(spark, data_dir, DECLARATIONS))

@@ -2,20 +2,19 @@
 
 A *fact row* pairs a declaration with a funding summary of the same disaster. Declarations are not
 deduplicated, so every row of a disaster carries its whole cost, and a repeated summary repeats
-the disaster's rows.
+the disaster's rows. All joins take the declarations as counted rows, and the copies are only
+restored where a job returns or stores the rows themselves.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.operators.copies import COPIES, count_copies, join_counted
-from stormledger.operators.joins import not_null, skew_safe_join
-from stormledger.plans.facts.declarations import (
-    count_by_state,
-    with_date_features,
-    with_declaration_features,
-    with_state_frequency,
-)
+from stormledger.operators.copies import COPIES, count_copies, expand_copies, join_counted
+from stormledger.operators.joins import not_null, salted_join, skew_safe_join
+from stormledger.operators.reports import union_all
+from stormledger.plans.facts.declarations import counted_declarations, with_date_features
 from stormledger.plans.facts.projects import project_features, total_projects
 from stormledger.plans.facts.summaries import with_cost_targets
 from stormledger.schemas import (
@@ -27,30 +26,36 @@ from stormledger.schemas import (
     SUMMARY_AMOUNTS,
 )
 from stormledger.sources.tables import Sources
-from stormledger.workspace import scratch_path, store
+from stormledger.workspace import output_path, store
 
 FACT_TABLE = "fact_table"
 
 
+def with_costs(features: DataFrame, summaries: DataFrame, hot_disasters: Sequence) -> DataFrame:
+    """Pair counted declarations with the amounts and cost targets of their disaster's summaries."""
+    return salted_join(features, with_cost_targets(summaries), [DISASTER], hot_disasters)
+
+
 def join_sources(sources: Sources, rollup: DataFrame | None = None) -> DataFrame:
-    """Every declaration with its summaries and project features: 31 columns, gaps unfilled.
+    """All declarations, counted, with their summaries and project features: 31 unfilled columns.
 
+    The two per-disaster tables are put together first, so the declarations are joined only once.
     ``rollup`` is the result of ``project_features``, if the caller has it already.
     """
     rollup = project_features(sources.projects) if rollup is None else rollup
-    declarations = with_declaration_features(sources.declarations)
-    summaries = not_null(with_cost_targets(sources.summaries), DISASTER)
-    funding = summaries.join(rollup, DISASTER, "full")
-    return skew_safe_join(declarations, funding, [DISASTER], "left")
+    targets = not_null(with_cost_targets(sources.summaries), DISASTER)
+    summarised = skew_safe_join(targets, rollup, [DISASTER], "left")
+    unsummarised = rollup.join(targets.select(DISASTER).distinct(), DISASTER, "anti")
+    funding = union_all([summarised, unsummarised])
+    features = counted_declarations(sources)
+    return salted_join(features, funding, [DISASTER], sources.hot_disasters, "left")
 
 
 def fill_gaps(joined: DataFrame) -> DataFrame:
     """Flag each missing summary amount, and put 0 for missing amounts and project features."""
-    flags = {
-        flag: F.isnull(amount).cast("int") for flag, amount in zip(MISSING_FLAGS, SUMMARY_AMOUNTS)
-    }
-    zeros = {name: F.zeroifnull(name) for name in (*SUMMARY_AMOUNTS, *PROJECT_FEATURES)}
-    return joined.withColumns(flags).withColumns(zeros)
+    flags = [f"int(isnull({name})) AS {flag}" for name, flag in zip(SUMMARY_AMOUNTS, MISSING_FLAGS)]
+    zeros = {name: F.expr(f"coalesce({name}, 0)") for name in (*SUMMARY_AMOUNTS, *PROJECT_FEATURES)}
+    return joined.selectExpr("*", *flags).withColumns(zeros)
 
 
 def drop_uncosted(joined: DataFrame) -> DataFrame:
@@ -63,38 +68,24 @@ def drop_leaking_columns(facts: DataFrame) -> DataFrame:
     return facts.drop(*LEAKING_COLUMNS)
 
 
-def assemble_facts(features: DataFrame, summaries: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Fact rows from declaration features, summaries and project features.
-
-    The two per-disaster tables are joined first, so the declarations are shuffled at most once.
-    """
-    targets = not_null(with_cost_targets(summaries), DISASTER)
-    funding = skew_safe_join(targets, rollup, [DISASTER], "left")
-    # A plain join does not reuse the partitioning of a skew-safe one, so it can be split as well.
-    return fill_gaps(features.join(funding, DISASTER))
-
-
-def build_fact_table(sources: Sources) -> DataFrame:
-    """The 36-column fact table."""
-    features = with_declaration_features(sources.declarations)
-    return assemble_facts(features, sources.summaries, project_features(sources.projects))
+def counted_fact_table(sources: Sources) -> DataFrame:
+    """The 36-column fact table as counted rows."""
+    return fill_gaps(drop_uncosted(join_sources(sources)))
 
 
-def build_model_table(sources: Sources) -> DataFrame:
-    """The fact rows without leaking columns. No project feature is left, so none is computed."""
-    declarations = with_declaration_features(sources.declarations)
-    return drop_leaking_columns(declarations.join(with_cost_targets(sources.summaries), DISASTER))
+def counted_model_table(sources: Sources) -> DataFrame:
+    """The counted fact rows without leaking columns. No project feature is left to compute."""
+    facts = with_costs(counted_declarations(sources), sources.summaries, sources.hot_disasters)
+    return drop_leaking_columns(facts)
 
 
 def counted_facts(sources: Sources, *columns: str) -> DataFrame:
-    """The named columns of the fact table as counted rows, without building the table.
+    """A few columns of the fact table as counted rows, without building the table.
 
     Each side is reduced to the wanted columns and counted before the join, and the counts
-    multiply. Of the project features, only ``pa_project_count`` is available.
+    multiply. That leaves even the largest disaster with one row per category, month or the like.
+    State frequency is not available, and of the project features only ``pa_project_count`` is.
     """
-    declarations = with_date_features(sources.declarations)
-    if "state_disaster_frequency" in columns:
-        declarations = with_state_frequency(declarations, count_by_state(declarations))
     funding = not_null(with_cost_targets(sources.summaries), DISASTER)
     if "pa_project_count" in columns:
         funding = skew_safe_join(funding, total_projects(sources.projects), [DISASTER], "left")
@@ -103,15 +94,16 @@ def counted_facts(sources: Sources, *columns: str) -> DataFrame:
     def counted(side: DataFrame) -> DataFrame:
         return count_copies(side, *[name for name in side.columns if name in (DISASTER, *columns)])
 
+    declarations = with_date_features(sources.declarations)
     return join_counted(counted(declarations), counted(funding), DISASTER).select(*columns, COPIES)
 
 
 def fact_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the fact table, store it as ``<output_dir>/fact_table`` and return the stored rows."""
-    output_dir = output_dir or scratch_path(spark, "facts")
-    return store(build_fact_table(Sources.stored(spark, data_dir)), f"{output_dir}/{FACT_TABLE}")
+    facts = expand_copies(counted_fact_table(Sources.stored(spark, data_dir)))
+    return store(facts, output_path(spark, output_dir, FACT_TABLE))
 
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fact row with the nine features and four targets, ready for modelling."""
-    return build_model_table(Sources.stored(spark, data_dir))
+    return expand_copies(counted_model_table(Sources.stored(spark, data_dir)))

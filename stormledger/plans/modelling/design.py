@@ -7,58 +7,75 @@ from pyspark.sql import functions as F
 
 from stormledger.models import splits
 from stormledger.models.encoding import Encoding, describe_levels
-from stormledger.operators.copies import COPIES, count_copies, expand_copies, join_counted
-from stormledger.operators.joins import skew_safe_join
-from stormledger.plans.facts.declarations import with_declaration_features
+from stormledger.operators.copies import COPIES, count_copies, repeat_copies, spread_copies
+from stormledger.operators.joins import salted_join, skew_safe_join
+from stormledger.plans.facts.declarations import counted_declarations
 from stormledger.plans.facts.summaries import with_cost_targets
 from stormledger.plans.facts.table import counted_facts
 from stormledger.schemas import CATEGORY_FEATURES, DISASTER, FEATURES, LOG_COST, NUMERIC_FEATURES
 from stormledger.sources.tables import Sources
-from stormledger.workspace import materialize, scratch_path, store
+from stormledger.workspace import materialize, output_path, store
 
 
 def _labels(summaries: DataFrame) -> DataFrame:
-    """Each summary's log total cost, or 0 where that does not exist."""
-    return with_cost_targets(summaries).select(DISASTER, F.zeroifnull(LOG_COST).alias("label"))
+    """Each disaster's log total costs, 0 where there is none, and the ``summaries`` with each."""
+    label = F.zeroifnull(LOG_COST).alias("label")
+    targets = with_cost_targets(summaries)
+    return targets.groupBy(DISASTER, label).agg(F.count("*").alias("summaries"))
+
+
+def _with_labels(features: DataFrame, labels: DataFrame, sources: Sources) -> DataFrame:
+    pairs = salted_join(features, labels, [DISASTER], sources.hot_disasters)
+    return pairs.withColumn(COPIES, F.col(COPIES) * F.col("summaries")).drop("summaries")
+
+
+def counted_examples(sources: Sources) -> DataFrame:
+    """The fact rows as counted examples with their disaster, spread over all tasks."""
+    examples = _with_labels(counted_declarations(sources), _labels(sources.summaries), sources)
+    return spread_copies(examples).select(DISASTER, *FEATURES, "label", COPIES)
 
 
 def split_examples(sources: Sources) -> DataFrame:
-    """The fact rows as counted examples with their disaster, split 80 to 20 by row.
+    """Like :func:`counted_examples`, but split 80 to 20 by row.
 
     A row is drawn by its disaster and features but not by its label, so it keeps its side when a
     cost is revised. Only a disaster's further, different summaries are told apart by their label.
     """
-    labels = count_copies(_labels(sources.summaries), DISASTER, "label")
+    labels = _labels(sources.summaries)
     lowest = labels.groupBy(DISASTER).agg(F.min("label").alias("lowest"))
     labels = skew_safe_join(labels, lowest, [DISASTER])
-    labels = labels.select(DISASTER, "label", F.nullif("label", "lowest").alias("further"), COPIES)
-    features = count_copies(with_declaration_features(sources.declarations), DISASTER, *FEATURES)
-    examples = join_counted(features, labels, DISASTER)
+    labels = labels.withColumn("further", F.nullif("label", "lowest")).drop("lowest")
+    features = count_copies(counted_declarations(sources), DISASTER, *FEATURES)
+    examples = _with_labels(features, labels, sources)
     return splits.split_rows(examples, identity=[DISASTER, *FEATURES, "further"]).drop("further")
 
 
-def learn_encoding(facts: DataFrame) -> Encoding:
-    """The six numeric features, then dummies for the three category columns of ``facts``."""
-    return Encoding.fit(facts, NUMERIC_FEATURES, CATEGORY_FEATURES)
-
-
 @dataclass(frozen=True)
 class Design:
-    """Split examples, and the encoding learnt from all of them."""
+    """Stored examples, in blocks that are ready to repeat, and the encoding learnt from them."""
 
     examples: DataFrame
     encoding: Encoding
 
     @classmethod
-    def of(cls, sources: Sources) -> "Design":
+    def of(cls, examples: DataFrame) -> "Design":
         """Compute the examples once, for the many passes that fitting and scoring make."""
-        examples = materialize(split_examples(sources), "examples")
-        return cls(examples, learn_encoding(examples))
+        examples = materialize(examples, "examples")
+        return cls(examples, Encoding.fit(examples, NUMERIC_FEATURES, CATEGORY_FEATURES))
+
+    @classmethod
+    def unsplit(cls, spark: SparkSession, data_dir: str) -> "Design":
+        """All fact rows of the stored sources, without a split."""
+        return cls.of(counted_examples(Sources.stored(spark, data_dir)))
 
     @classmethod
-    def stored(cls, spark: SparkSession, data_dir: str) -> "Design":
-        """The design for the stored sources in ``data_dir``."""
-        return cls.of(Sources.stored(spark, data_dir))
+    def split_by_row(cls, spark: SparkSession, data_dir: str) -> "Design":
+        """All fact rows of the stored sources, a fifth of them held out."""
+        return cls.of(split_examples(Sources.stored(spark, data_dir)))
+
+    def split_by_disaster(self) -> "Design":
+        """The same examples with whole disasters held out instead of single rows."""
+        return replace(self, examples=splits.split_groups(self.examples, DISASTER))
 
     @property
     def train(self) -> DataFrame:
@@ -70,29 +87,24 @@ class Design:
         """The held-out examples."""
         return splits.held_out_rows(self.examples)
 
-    def split_by_disaster(self) -> "Design":
-        """The same examples with whole disasters held out instead of single rows."""
-        return replace(self, examples=splits.split_groups(self.examples, DISASTER))
-
 
 def one_hot_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the dummies and store them in a table that ``Encoding.from_levels`` takes."""
     facts = counted_facts(Sources.stored(spark, data_dir), *CATEGORY_FEATURES)
     levels = describe_levels(facts, CATEGORY_FEATURES, first_slot=len(NUMERIC_FEATURES))
-    return store(levels, f"{output_dir or scratch_path(spark, 'encoding')}/one_hot_levels")
+    return store(levels, output_path(spark, output_dir, "one_hot_levels"))
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row as an array of numeric features and a label, without leaks or gaps."""
-    sources = Sources.stored(spark, data_dir)
-    encoding = learn_encoding(counted_facts(sources, *CATEGORY_FEATURES))
-    facts = with_declaration_features(sources.declarations).join(_labels(sources.summaries), DISASTER)
-    return encoding.with_features(facts).select(DISASTER, "features", "label")
+    design = Design.unsplit(spark, data_dir)
+    encoded = design.encoding.with_features(design.examples)
+    return repeat_copies(encoded.select(DISASTER, "features", "label", COPIES))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fact row, drawn at random and repeatably for training (80%) or testing (20%)."""
-    return expand_copies(split_examples(Sources.stored(spark, data_dir)))
+    return repeat_copies(split_examples(Sources.stored(spark, data_dir)))
 
 
 def disaster_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,10 @@ from stormledger.models.explainer import ForestExplainer
 from stormledger.models.forest import Forest, ForestSettings
 from stormledger.models.splits import held_out_rows, training_rows
 from stormledger.operators.copies import COPIES, count_copies, expand_copies, mean_over_copies
-from stormledger.operators.joins import skew_safe_join, union_all
+from stormledger.operators.joins import skew_safe_join
 from stormledger.operators.quantiles import exact_quantiles
 from stormledger.operators.ranking import with_place
+from stormledger.operators.reports import union_all
 from stormledger.plans.modelling.design import Design
 from stormledger.schemas import DISASTER
 from stormledger.workspace import materialize
@@ -57,7 +58,7 @@ def forest_shap_values(
 
     ``base_value`` plus a row's ``attributions`` is its prediction.
     """
-    design = Design.stored(spark, data_dir)
+    design = Design.split_by_row(spark, data_dir)
     forest = Forest.fit(design.train, design.encoding, settings)
     explainer = ForestExplainer(spark, forest)
     scored = design.encoding.with_features(forest.predict(design.examples)).select(
@@ -78,6 +79,6 @@ def shap_summary(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """All features ranked by their mean absolute contribution to the held-out predictions."""
-    design = Design.stored(spark, data_dir)
+    design = Design.split_by_row(spark, data_dir)
     explainer = ForestExplainer(spark, Forest.fit(design.train, design.encoding, settings))
     return summarise_attributions(explain_held_out(design, explainer), design.encoding.names)

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -115,6 +116,31 @@ TABLE_SCHEMAS = {
 }
 
 
+def _typed(data_type: DataType, *names: str) -> list[StructField]:
+    return [StructField(name, data_type) for name in names]
+
+
+FACT_SCHEMA = StructType(
+    [
+        *_typed(LongType(), DISASTER),
+        *_typed(StringType(), "state", "incident_type"),
+        *_typed(TimestampNTZType(), *DATE_COLUMNS),
+        *_typed(StringType(), "declaration_type"),
+        *_typed(IntegerType(), "declaration_year", "declaration_month", "declaration_quarter"),
+        *_typed(LongType(), "incident_duration_days", "declaration_lag_days"),
+        *_typed(IntegerType(), "incident_open_flag"),
+        *_typed(LongType(), "state_disaster_frequency"),
+        *_typed(DoubleType(), *SUMMARY_AMOUNTS, *TARGETS),
+        *_typed(LongType(), "pa_project_count"),
+        *_typed(DoubleType(), *PROJECT_AMOUNT_FEATURES[1:]),
+        *_typed(LongType(), "large", "small"),
+        *_typed(DoubleType(), "large_project_ratio"),
+        *_typed(IntegerType(), *MISSING_FLAGS),
+    ]
+)
+MODEL_SCHEMA = StructType([field for field in FACT_SCHEMA if field.name not in LEAKING_COLUMNS])
+
+
 def field_name(column: str) -> str:
     """The camelCase name that a column has in the feed and in the sources' CSV headers."""
     first, *rest = column.split("_")

@@ -1,24 +1,31 @@
 """The stored Parquet tables, read with their declared schemas."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from stormledger.functions.parsing import parse_amount, parse_timestamp
+from stormledger.operators.joins import find_hot_keys
 from stormledger.schemas import (
     AMOUNT_COLUMNS,
     DATE_COLUMNS,
     DECLARATIONS,
+    DISASTER,
     PROJECTS,
     SUMMARIES,
     TABLE_SCHEMAS,
 )
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder that holds a table."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The file or folder ``<data_dir>/<name>.parquet`` as stored, dates and amounts as text."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table as it is stored, with dates and amounts as text."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def text_parsers(rows: DataFrame) -> dict[str, Column]:
@@ -39,24 +46,33 @@ class Sources:
 
     def __init__(self, read: Callable[[str], DataFrame]):
         """``read`` returns the rows of the source with the given name, parsed or not."""
-        self._read = read
+        self._read = cache(read)
 
     @classmethod
     def stored(cls, spark: SparkSession, data_dir: str) -> "Sources":
         """The sources as Parquet tables in ``data_dir``."""
         return cls(lambda name: read_table(spark, data_dir, name))
 
+    def unparsed(self, name: str) -> DataFrame:
+        """A source as it was delivered."""
+        return self._read(name)
+
     @cached_property
     def declarations(self) -> DataFrame:
         """One row per area covered by a disaster declaration."""
-        return parse_text_columns(self._read(DECLARATIONS))
+        return parse_text_columns(self.unparsed(DECLARATIONS))
 
     @cached_property
     def projects(self) -> DataFrame:
         """One row per project funded by public assistance."""
-        return parse_text_columns(self._read(PROJECTS))
+        return parse_text_columns(self.unparsed(PROJECTS))
 
     @cached_property
     def summaries(self) -> DataFrame:
         """Funding totals, normally one row per disaster."""
-        return parse_text_columns(self._read(SUMMARIES))
+        return parse_text_columns(self.unparsed(SUMMARIES))
+
+    @cached_property
+    def hot_disasters(self) -> list[int | None]:
+        """The disasters with so many declarations that a join has to salt them."""
+        return find_hot_keys(self.unparsed(DECLARATIONS), DISASTER)

@@ -45,6 +45,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_roots[application]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """``<output_dir>/<name>``, or a scratch path if the caller does not want to keep the output."""
+    return f"{output_dir}/{name}" if output_dir else scratch_path(spark, name)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet, replacing earlier output, and return the stored table."""
     rows.write.mode("overwrite").parquet(path)
