@@ -15,6 +15,11 @@ from stormledger.workspace import local_table
 MAX_LEVELS = 4096
 
 
+def _text_array(texts: Sequence[str]) -> Column:
+    """A constant array, sent to the JVM in one call rather than in one per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def describe_levels(counted: DataFrame, categories: Sequence[str], first_slot: int) -> DataFrame:
     """Each level of ``categories`` with its rows, and its dummy's ``feature`` name and ``slot``.
 
@@ -83,21 +88,29 @@ class Encoding:
             {name: levels for name, levels in self.dummies.items() if name != column},
         )
 
+    def name_of(self, slot: str) -> Column:
+        """The name of the feature whose position is in the column ``slot``."""
+        return F.get(_text_array(self.names), slot)
+
     def number(self, column: str) -> Column:
         """The value of a numeric column's slot."""
-        return F.zeroifnull(column).cast("double")
+        return F.expr(f"coalesce(double({column}), 0)")
 
     def dummy_number(self, column: str) -> Column:
         """Which of a category column's dummies is 1, counted from 1; 0 if none is."""
-        levels = F.lit(list(self.dummies[column])).cast("array<string>")
+        levels = _text_array(self.dummies[column])
         return F.zeroifnull(F.array_position(levels, F.col(column))).cast("int")
 
-    def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add the array ``features``. A numeric feature that is still text or a date is an error."""
+    def require_numbers(self, rows: DataFrame) -> None:
+        """Raise a ``TypeError`` if a numeric feature of ``rows`` is still text or a date."""
         schema = rows.schema
         if wrong := [n for n in self.numeric if not isinstance(schema[n].dataType, NumericType)]:
             raise TypeError(f"Features must be numeric: {', '.join(wrong)}")
 
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``features``."""
+        self.require_numbers(rows)
+
         def dummies(column: str) -> Column:
             # Every one-hot pattern is a window onto a single 1 between two runs of zeros.
             width = len(self.dummies[column])

@@ -1,53 +1,33 @@
 """Explaining a forest's predictions as a base value plus one contribution per feature."""
 
-import math
 from statistics import fmean
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.models import shapley
 from stormledger.models.forest import Forest
-from stormledger.models.shapley import Tree, shapley_values
+from stormledger.models.shapley import shapley_values
+from stormledger.models.trees import Tree
 from stormledger.operators.partitions import spread
-from stormledger.workspace import scratch_path, ship_to_executors
+from stormledger.workspace import ship_to_executors
 
 # Enough rows to amortise the walk over the nodes, and few enough to stay in the processor's cache.
-ROWS_PER_WALK = 4096
+ROWS_PER_WALK = 2500
 
-ship_to_executors(shapley.__name__)
-
-
-def export_trees(spark: SparkSession, forest: Forest) -> list[Tree]:
-    """The forest's nodes, read from its saved form. Its settings bound how many there are."""
-    if not forest.groves:
-        return []
-    groves = forest.save(spark, scratch_path(spark, "forest"))
-    nodes = spark.read.parquet(*[f"{grove}/data" for grove in groves]).select(
-        F.substring_index("_metadata.file_path", "/groves/", -1).substr(1, 3).alias("grove"),
-        F.col("treeID").alias("tree"),
-        F.col("nodeData.id").alias("node"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.prediction").alias("value"),
-        F.get("nodeData.impurityStats", 0).alias("weight"),
-    )
-    trees = nodes.toArrow().to_pandas().sort_values("node").groupby(["grove", "tree"])
-    return [Tree(*(tree[field].tolist() for field in Tree._fields)) for _, tree in trees]
+ship_to_executors(Tree.__module__, shapley_values.__module__)
 
 
 class ForestExplainer:
     """Exact Shapley values in which an unknown feature follows both branches by training weight."""
 
     def __init__(self, spark: SparkSession, forest: Forest):
-        trees = export_trees(spark, forest)
+        trees = forest.trees(spark)
+        # The forest's settings bound its nodes: 100 trees of depth 10 have at most 204,700.
         self._nodes = spark.sparkContext.broadcast([tuple(tree) for tree in trees])
-        self._width = len(forest.encoding.names)
         self._depth = max((grove.getMaxDepth() for grove in forest.groves), default=0)
+        self.encoding = forest.encoding
         self.base_value = fmean(tree.expected_value() for tree in trees) if trees else None
 
     def with_attributions(self, rows: DataFrame) -> DataFrame:
@@ -55,14 +35,16 @@ class ForestExplainer:
 
         A row with another number of features than the forest's fails the job.
         """
-        nodes, width, depth = self._nodes, self._width, self._depth
+        nodes, width, depth = self._nodes, len(self.encoding.names), self._depth
 
-        @F.pandas_udf("array<double>")
-        def explain(features: pd.Series) -> pd.Series:
-            if wrong := {len(row) for row in features} - {width}:
-                raise ValueError(f"The forest takes {width} features, but got {min(wrong)}")
+        @F.arrow_udf("array<double>")
+        def explain(features: pa.Array) -> pa.Array:
+            if wrong := set(features.value_lengths().to_pylist()) - {width}:
+                raise ValueError(f"The forest takes {width} features, but got {wrong.pop()}")
             trees = [Tree(*fields) for fields in nodes.value]
-            walks = np.array_split(np.stack(features), math.ceil(len(features) / ROWS_PER_WALK))
-            return pd.Series([row for walk in walks for row in shapley_values(trees, depth, walk)])
+            matrix = features.flatten().to_numpy().reshape(-1, width)
+            walks = np.array_split(matrix, range(ROWS_PER_WALK, len(matrix), ROWS_PER_WALK))
+            values = np.concatenate([shapley_values(trees, depth, walk) for walk in walks])
+            return pa.ListArray.from_arrays(range(0, values.size + 1, width), values.ravel())
 
         return spread(rows).withColumn("attributions", explain("features"))

@@ -8,29 +8,10 @@ all points and all rows of the batch at once.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 
-
-class Tree(NamedTuple):
-    """A tree's nodes by number, with the root at 0. A row goes left if at most the threshold."""
-
-    feature: Sequence[int]
-    threshold: Sequence[float]
-    left: Sequence[int]
-    right: Sequence[int]
-    value: Sequence[float]
-    weight: Sequence[float]
-
-    def is_leaf(self, node: int) -> bool:
-        """Leaves have a negative child number."""
-        return self.left[node] < 0
-
-    def expected_value(self) -> float:
-        """The prediction when no feature is known: the leaves' mean by training weight."""
-        leaves = [node for node in range(len(self.left)) if self.is_leaf(node)]
-        return sum(self.value[leaf] * self.weight[leaf] for leaf in leaves) / self.weight[0]
+from stormledger.models.trees import Tree
 
 
 def _add_tree(tree: Tree, columns: np.ndarray, depth: int, totals: np.ndarray) -> None:

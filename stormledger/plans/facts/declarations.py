@@ -36,11 +36,16 @@ def with_state_frequency(rows: DataFrame, state_counts: DataFrame) -> DataFrame:
     return skew_safe_join(rows, broadcast_if_small(state_counts), ["state"], "left")
 
 
-def counted_declarations(sources: Sources) -> DataFrame:
-    """The declarations with their features as counted rows, each distinct row parsed only once."""
+def parsed_once(sources: Sources) -> DataFrame:
+    """The declarations as counted rows. They are counted as text, so no copy is parsed."""
     delivered = sources.unparsed(DECLARATIONS)
-    counted = parse_text_columns(count_copies(delivered, *delivered.columns))
-    return with_state_frequency(with_date_features(counted), count_by_state(delivered))
+    return parse_text_columns(count_copies(delivered, *delivered.columns))
+
+
+def counted_declarations(sources: Sources) -> DataFrame:
+    """The declarations with all their features, as counted rows."""
+    state_counts = count_by_state(sources.unparsed(DECLARATIONS))
+    return with_state_frequency(with_date_features(parsed_once(sources)), state_counts)
 
 
 def declaration_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,55 @@
-"""Why the forest predicts what it does for the held-out rows."""
+"""Why a forest predicts what it does for the held-out rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stormledger.models.encoding import Encoding
 from stormledger.models.explainer import ForestExplainer
 from stormledger.models.forest import Forest, ForestSettings
 from stormledger.models.splits import held_out_rows, training_rows
-from stormledger.operators.copies import COPIES, count_copies, expand_copies, mean_over_copies
+from stormledger.operators.copies import (
+    COPIES,
+    count_copies,
+    expand_copies,
+    mean_over_copies,
+    repeat_copies,
+    total_copies,
+)
 from stormledger.operators.joins import skew_safe_join
 from stormledger.operators.quantiles import exact_quantiles
 from stormledger.operators.ranking import with_place
 from stormledger.operators.reports import union_all
 from stormledger.plans.modelling.design import Design
+from stormledger.plans.modelling.training import ABLATED_FOREST, FOREST, fit_model
 from stormledger.schemas import DISASTER
 from stormledger.workspace import materialize
 
 
 def explain_held_out(design: Design, explainer: ForestExplainer) -> DataFrame:
-    """The distinct test ``features`` as counted rows, each explained once."""
-    distinct = count_copies(design.encoding.with_features(design.test), "features")
-    return materialize(explainer.with_attributions(distinct), "attributions")
+    """The distinct test ``inputs`` as counted rows, with their ``features`` and ``attributions``.
+
+    Many disasters share their inputs, and each combination is explained only once.
+    """
+    columns = explainer.encoding.columns
+    distinct = count_copies(design.test, *columns).withColumn("inputs", F.struct(*columns))
+    encoded = explainer.encoding.with_features(distinct).drop(*columns)
+    return materialize(explainer.with_attributions(encoded), "attributions")
+
+
+def _cells(explained: DataFrame) -> DataFrame:
+    """One counted row per feature ``slot`` of each row, with its ``value`` and ``attribution``."""
+    cells = explained.select("*", F.posexplode("attributions").alias("slot", "attribution"))
+    return cells.select("slot", F.get("features", "slot").alias("value"), "attribution", COPIES)
 
 
-def summarise_attributions(explained: DataFrame, names: list[str]) -> DataFrame:
+def summarise_attributions(explained: DataFrame, encoding: Encoding) -> DataFrame:
     """Per feature: the mean size, range and exact median of its attributions, and their direction.
 
     ``direction`` is the covariance of the feature's value and its attribution.
     """
-    cells = explained.select("*", F.posexplode("attributions").alias("slot", "attribution"))
-    covariance = mean_over_copies("features[slot] * attribution") - (
-        mean_over_copies("features[slot]") * mean_over_copies("attribution")
+    cells = _cells(explained)
+    covariance = mean_over_copies("value * attribution") - (
+        mean_over_copies("value") * mean_over_copies("attribution")
     )
     spreads = cells.groupBy("slot").agg(
         mean_over_copies("abs(attribution)").alias("mean_abs"),
@@ -39,7 +59,7 @@ def summarise_attributions(explained: DataFrame, names: list[str]) -> DataFrame:
     )
     medians = exact_quantiles(cells, ["slot"], "attribution", {"median_value": 0.5})
     summary = spreads.join(medians, "slot").select(
-        F.get(F.lit(names), "slot").alias("feature"),
+        encoding.name_of("slot").alias("feature"),
         "slot",
         F.col("n").alias("test_rows"),
         "mean_abs",
@@ -51,6 +71,29 @@ def summarise_attributions(explained: DataFrame, names: list[str]) -> DataFrame:
     return with_place(summary, "importance_rank", [F.desc("mean_abs"), "slot"])
 
 
+def attributions_by_value(explained: DataFrame, encoding: Encoding) -> DataFrame:
+    """Per numeric feature and value: its test rows, and the mean and range of its attributions."""
+    return (
+        _cells(explained)
+        .where(F.col("slot") < len(encoding.numeric))
+        .groupBy(encoding.name_of("slot").alias("feature"), "value")
+        .agg(
+            total_copies().alias("test_rows"),
+            mean_over_copies("attribution").alias("mean_attribution"),
+            F.min("attribution").alias("min_attribution"),
+            F.max("attribution").alias("max_attribution"),
+        )
+    )
+
+
+def _fit_and_explain(
+    spark: SparkSession, data_dir: str, model_name: str, settings: ForestSettings
+) -> tuple[DataFrame, Encoding]:
+    design = Design.split_by_row(spark, data_dir)
+    explainer = ForestExplainer(spark, fit_model(design, model_name, settings))
+    return explain_held_out(design, explainer), explainer.encoding
+
+
 def forest_shap_values(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
@@ -68,17 +111,30 @@ def forest_shap_values(
         "split",
         "prediction",
         F.lit(explainer.base_value).cast("double").alias("base_value"),
+        F.struct(*design.encoding.columns).alias("inputs"),
         COPIES,
     )
-    attributions = explain_held_out(design, explainer).drop(COPIES)
-    explained = skew_safe_join(held_out_rows(scored), attributions, ["features"])
-    return expand_copies(union_all([training_rows(scored), explained]))
+    attributions = explain_held_out(design, explainer).select("inputs", "attributions")
+    tested = expand_copies(skew_safe_join(held_out_rows(scored), attributions, ["inputs"]))
+    return union_all([repeat_copies(training_rows(scored)), tested]).drop("inputs")
 
 
 def shap_summary(
     spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """All features ranked by their mean absolute contribution to the held-out predictions."""
-    design = Design.split_by_row(spark, data_dir)
-    explainer = ForestExplainer(spark, Forest.fit(design.train, design.encoding, settings))
-    return summarise_attributions(explain_held_out(design, explainer), design.encoding.names)
+    return summarise_attributions(*_fit_and_explain(spark, data_dir, FOREST, settings))
+
+
+def ablated_shap_summary(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """What the forest relies on once it may not see declaration type, which outweighs the rest."""
+    return summarise_attributions(*_fit_and_explain(spark, data_dir, ABLATED_FOREST, settings))
+
+
+def shap_dependence(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Which lags, months and other numeric values raise or lower the forest's predicted cost."""
+    return attributions_by_value(*_fit_and_explain(spark, data_dir, FOREST, settings))

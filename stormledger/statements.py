@@ -24,6 +24,11 @@ def _with_dependencies(name: str) -> list[str]:
     return [*(step for other in used for step in _with_dependencies(other)), name]
 
 
+def has_statement(name: str) -> bool:
+    """Whether SQL can state the result called ``name``."""
+    return name in _FILES
+
+
 def statement(name: str) -> str:
     """The self-contained statement called ``name``, over views named like the stored tables."""
     steps = dict.fromkeys(_with_dependencies(name))

@@ -21,7 +21,7 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-_scratch_roots: dict[str, str] = {}
+_scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
 
 
@@ -38,11 +38,12 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in this application's scratch folder, which goes when it exits."""
-    application = spark.sparkContext.applicationId
+    shared = _shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
     with _scratch_lock:
-        if application not in _scratch_roots:
-            _scratch_roots[application] = folders.make_temporary(spark, _shared_folder(spark))
-    return f"{_scratch_roots[application]}/{label}-{uuid.uuid4().hex[:12]}"
+        if owner not in _scratch_roots:
+            _scratch_roots[owner] = folders.make_temporary(spark, shared)
+    return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
@@ -84,6 +85,7 @@ def store_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFra
     return dict(zip(tables, stored))
 
 
-def ship_to_executors(module_name: str) -> None:
-    """Send a module's functions along with each task, so executors need not install the package."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+def ship_to_executors(*module_names: str) -> None:
+    """Send the modules' code along with each task, so executors need not install the package."""
+    for name in module_names:
+        cloudpickle.register_pickle_by_value(sys.modules[name])
