@@ -15,7 +15,7 @@ COPIES = "copies"
 BLOCK = "block"
 
 # With blocks of the root of the copies, neither the blocks nor their copies make a long array.
-_BALANCED_BLOCK = f"greatest(1000, ceil(sqrt({COPIES})))"
+_BALANCED_BLOCK = f"greatest(100, ceil(sqrt({COPIES})))"
 
 
 def count_copies(rows: DataFrame, *columns: str | Column) -> DataFrame:
