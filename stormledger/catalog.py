@@ -29,6 +29,6 @@ def queries() -> dict[str, Query]:
     return found
 
 
-def stores_own_output(query: Query) -> bool:
-    """Whether the query is a job that takes an ``output_dir`` and stores its tables there."""
-    return "output_dir" in inspect.signature(query).parameters
+def takes(query: Query, parameter: str) -> bool:
+    """Whether the query has an optional parameter. One with ``output_dir`` stores its tables."""
+    return parameter in inspect.signature(query).parameters

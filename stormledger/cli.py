@@ -22,7 +22,10 @@ def _source_paths(args: argparse.Namespace) -> dict[str, str | None]:
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     client = FeedClient(connections=args.connections, requests_per_second=args.requests_per_second)
-    return download_sources(spark, args.service_url, args.output_dir, client)
+    report = download_sources(spark, args.service_url, args.output_dir, client)
+    if failed := report.where("failed_pulls > 0").select("source_name").collect():
+        raise SystemExit(f"Could not download: {', '.join(row.source_name for row in failed)}")
+    return report
 
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -36,7 +39,11 @@ def _model_data(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = catalog.queries()[args.query]
-    if catalog.stores_own_output(query):
+    if catalog.takes(query, "interval"):
+        return query(spark, args.data_dir, output_dir=args.output_dir, interval=args.interval)
+    if args.interval:
+        raise SystemExit(f"--interval is for streams, and {args.query} is a batch query")
+    if catalog.takes(query, "output_dir"):
         return query(spark, args.data_dir, output_dir=args.output_dir)
     result = query(spark, args.data_dir)
     return store(result, f"{args.output_dir}/{args.query}") if args.output_dir else result
@@ -78,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("query", choices=catalog.queries(), metavar="query")
     command.add_argument("--data-dir", required=True)
     command.add_argument("--output-dir", help="where to keep the output; else it is only shown")
+    command.add_argument("--interval", help='keep a stream running, for example "1 minute"')
     command.set_defaults(job=_run)
     return parser
 

@@ -19,6 +19,8 @@ from stormledger.plans.facts.projects import project_features, total_projects
 from stormledger.plans.facts.summaries import with_cost_targets
 from stormledger.schemas import (
     COST,
+    DATE_COLUMNS,
+    DECLARATIONS,
     DISASTER,
     LEAKING_COLUMNS,
     MISSING_FLAGS,
@@ -94,7 +96,9 @@ def counted_facts(sources: Sources, *columns: str) -> DataFrame:
     def counted(side: DataFrame) -> DataFrame:
         return count_copies(side, *[name for name in side.columns if name in (DISASTER, *columns)])
 
-    declarations = with_date_features(sources.declarations)
+    declarations = sources.unparsed(DECLARATIONS).drop(*DATE_COLUMNS)
+    if set(columns) - {*declarations.columns, *funding.columns}:
+        declarations = with_date_features(sources.declarations)
     return join_counted(counted(declarations), counted(funding), DISASTER).select(*columns, COPIES)
 
 

@@ -1,7 +1,8 @@
 """Structured Streaming jobs over the stored tables, which grow as new Parquet files arrive.
 
 Each job takes in whatever has arrived since its last run, stops, and returns its whole stored
-result. Its checkpoint and its table lie in ``<output_dir>/<job>``, so running it again with the
+result. Given an ``interval`` such as ``"1 minute"``, it keeps looking for new files until it is
+stopped. Its checkpoint and its table lie in ``<output_dir>/<job>``, so running it again with the
 same ``output_dir`` resumes it without losing or doubling rows. No job has a watermark, because
 rows arrive months late and still count.
 """

@@ -35,7 +35,7 @@ def page_records(responses: DataFrame) -> DataFrame:
 
 
 def stream_feed_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Store the projects declared since 2010, each page once despite retries and redelivery.
 
@@ -44,7 +44,7 @@ def stream_feed_ingest(
     responses = read_stream(spark, data_dir, FEED_RESPONSES).where(
         (F.col("source_name") == PROJECTS) & (F.col("status_code") == OK_STATUS)
     )
-    job = StreamJob(spark, output_dir, "feed_projects")
+    job = StreamJob(spark, "feed_projects", output_dir, interval)
     table = job.keyed_table(_PAGE, version=[F.bitwise_not("response_id")])
     stored = job.upsert(responses, table, page_records)
     return stored.where("in_scope").drop("response_id", "in_scope")

@@ -18,8 +18,10 @@ def append_rows(folder: Path, name: str, rows: Iterable[tuple]) -> None:
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    file = table / f"part-{len(list(table.iterdir()))}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), file)
+    # A running stream ignores hidden files, so it never sees this one half written.
+    hidden = table / ".arriving"
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(schema)), hidden)
+    hidden.rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder: Path, **rows: Iterable[tuple]) -> str:

@@ -44,7 +44,15 @@ def test_all_tasks_share_the_rows_of_a_hot_disaster(spark, hot_dir, name):
 
 @pytest.mark.parametrize(
     ("name", "scans"),
-    [("feed_pull_scan", 1), ("median_cost_by_type", 2), ("cost_box_by_month", 2)],
+    [
+        ("feed_pull_scan", 1),
+        ("median_cost_by_type", 2),
+        ("cost_box_by_month", 2),
+        ("target_histograms", 2),
+        ("target_skewness", 2),
+        ("cost_by_project_count_density", 3),
+        ("cost_correlations", 3),
+    ],
 )
 def test_several_passes_share_one_scan_of_each_table(spark, odd_dir, name, scans):
     plan = final_plan(QUERIES[name](spark, odd_dir))
