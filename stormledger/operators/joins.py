@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.operators.partitions import task_count
@@ -32,22 +32,35 @@ def find_hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> li
     return [row[key] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
+def _join_on_salt(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], is_hot: Column, how: str
+) -> DataFrame:
+    """Give each row of a hot key one of many salts, and repeat its partners once for every salt.
+
+    The salt is a hash of the row, so that a task that is run again sends each row the same way.
+    """
+    salts = F.when(is_hot, SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
+    rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
+    other = not_null(other, *keys).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.join(other, [*keys, _SALT], how).drop(_SALT)
+
+
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_keys: Sequence, how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that deals the ``rows`` of hot keys over all tasks.
 
-    ``hot_keys`` are values of the first key. Each of their rows gets one of many salts, and their
-    partners are repeated once for every salt. The salt is a hash of the row, so that a task that
-    is run again sends each row the same way; identical rows should therefore be counted first.
+    ``hot_keys`` are values of the first key. Identical rows stay together, so count them first.
     """
     if not hot_keys:
         return rows.join(other, list(keys), how)
     is_hot = F.col(keys[0]).isin(list(hot_keys)) | F.isnull(keys[0])
-    salts = F.when(is_hot, SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
-    rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
-    other = not_null(other, *keys).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return rows.join(other, [*keys, _SALT], how).drop(_SALT)
+    return _join_on_salt(rows, other, keys, is_hot, how)
+
+
+def with_group_results(rows: DataFrame, results: DataFrame, key: str) -> DataFrame:
+    """Join each group's one result back onto its rows, taking every group to be a large one."""
+    return _join_on_salt(rows, results, [key], F.lit(True), "inner")
 
 
 def skew_safe_join(

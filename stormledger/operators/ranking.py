@@ -17,7 +17,8 @@ def with_place(summary: DataFrame, name: str, order: Order, within: Order = ())
     One task numbers each ``within`` group. Tables that grow with the data take
     :func:`with_global_rank` instead.
     """
-    return summary.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    in_order = Window.partitionBy(*within).orderBy(*order)
+    return summary.withColumn(name, F.row_number().over(in_order))
 
 
 def top_k(rows: DataFrame, k: int, name: str, order: Order) -> DataFrame:

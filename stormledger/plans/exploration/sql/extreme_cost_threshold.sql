@@ -3,7 +3,10 @@ WITH sorted AS (
     FROM costed_rows
 ),
 neighbours AS (
-    SELECT *, costs[floor(position)::BIGINT + 1] AS below, costs[ceil(position)::BIGINT + 1] AS above
+    SELECT
+        *,
+        costs[floor(position)::BIGINT + 1] AS below,
+        costs[ceil(position)::BIGINT + 1] AS above
     FROM sorted
 ),
 interpolated AS (

@@ -24,7 +24,8 @@ SELECT
     source_name, pull_id,
     arg_min(stop, page_skip) AS outcome,
     min(page_skip) AS stop_skip,
-    CASE WHEN outcome = 'complete' THEN arg_min(so_far, page_skip) ELSE 0 END::BIGINT AS record_count
+    CASE WHEN outcome = 'complete' THEN arg_min(so_far, page_skip) ELSE 0 END::BIGINT
+        AS record_count
 FROM running
 WHERE stop IS NOT NULL
 GROUP BY source_name, pull_id

@@ -1,6 +1,8 @@
 -- Each accepted line of each file as a map from header name to field, without missing words.
 WITH split AS (
-    SELECT file_id, source_name, regexp_split_to_array(ltrim(file_text, chr(65279)), '\r?\n') AS lines
+    SELECT
+        file_id, source_name,
+        regexp_split_to_array(ltrim(file_text, chr(65279)), '\r?\n') AS lines
     FROM csv_files
 ),
 numbered AS (

@@ -34,7 +34,9 @@ ODD_DATES = [
     None,
 ]
 ODD_AMOUNTS = ["0", "-0", "-0.4", "-1", "-250.75", "1.5E+06", " 7 ", "NaN", "12d", "$5", "", None]
-ODD_TEXTS = [None, "", "N/A", "flood", " Flood ", 'Zärn, "big"', "back\\slash", "\uff21", "\U0001f300"]
+ODD_TEXTS = [None, "", "N/A", "flood", " Flood ", 'Zärn, "big"', "back\\slash"]
+# These two sort one way by code point and the other way in UTF-16.
+ODD_TEXTS += ["\uff21", "\U0001f300"]
 # The usual cost of each declaration type, which gives the models something to learn.
 TYPICAL_COSTS = {"DR": 5e6, "EM": 2e3, "FM": 1e5}
 
@@ -107,7 +109,8 @@ def _refreshes(draw: random.Random) -> list[tuple]:
 def _records(draw: random.Random, name: str, rows: list[tuple]) -> list[dict]:
     fields = [field_name(column) for column in TABLE_SCHEMAS[name].names]
     records = [
-        {"declarationDate": _sometimes(draw, "2012-05-05", ODD_DATES, 0.3), **dict(zip(fields, row))}
+        {"declarationDate": _sometimes(draw, "2012-05-05", ODD_DATES, 0.3)}
+        | dict(zip(fields, row))
         for row in draw.sample(rows, 12)
     ]
     records[0]["disasterNumber"] = draw.choice(["101", 101.0, 2**70, True, {"id": 101}])
@@ -160,9 +163,10 @@ def all_tables(seed: int = 1) -> dict[str, list[tuple]]:
         SUMMARIES: _summaries(draw),
     }
     pulls = [(name, _pull(draw, name, rows)) for name, rows in sources.items() for _ in range(14)]
-    files = [(name, _csv_text(draw, name, rows)) for name, rows in sources.items() for _ in range(6)]
+    files = [(name, _csv_text(draw, name, sources[name])) for name in sources for _ in range(6)]
+    files.append(("other", files[0][1]))
     return sources | {
         REFRESHES: _refreshes(draw),
         FEED_RESPONSES: responses(*pulls, ("other", pulls[0][1])),
-        CSV_FILES: [(number, *file) for number, file in enumerate([*files, ("other", files[0][1])])],
+        CSV_FILES: [(number, *file) for number, file in enumerate(files)],
     }

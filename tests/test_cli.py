@@ -9,7 +9,8 @@ from stormledger.cli import main
 def test_list_describes_every_query(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
-    assert {"fact_table", "forest_tuning", "stream_pa_rollup"} <= {line.split()[0] for line in lines}
+    names = {line.split()[0] for line in lines}
+    assert names >= {"fact_table", "forest_tuning", "stream_pa_rollup"}
     assert all(len(line.split()) > 3 for line in lines)
 
 

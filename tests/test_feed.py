@@ -53,7 +53,8 @@ def data_dir(tmp_path_factory):
     kept = {"disasterNumber": 1, "state": ' a,"b"\n', "declarationDate": "2010-01-01", "extra": 1}
     early = {"disasterNumber": 2, "declarationDate": "2010-01-01T00:30:00+01:00"}
     failed = {"disasterNumber": 3, "declarationDate": "2020-01-01"}
-    summaries = [{"disasterNumber": n, "totalObligatedAmountPa": " 5e1"} for n in (1, 1, 2, 3, None)]
+    summarised = (1, 1, 2, 3, None)
+    summaries = [{"disasterNumber": n, "totalObligatedAmountPa": " 5e1"} for n in summarised]
     log = responses(
         (DECLARATIONS, complete_pull(kept, kept, early)),
         (DECLARATIONS, [(0, 200, page(failed)), (1000, 500, None)]),

@@ -57,7 +57,9 @@ def test_garbled_dates_are_read_like_the_standard_library_reads_them(spark):
             instant = datetime.fromisoformat(text) if re.fullmatch(form, text) else None
         except ValueError:
             return None
-        return instant.astimezone(UTC).replace(tzinfo=None) if instant and instant.tzinfo else instant
+        if instant and instant.tzinfo:
+            return instant.astimezone(UTC).replace(tzinfo=None)
+        return instant
 
     # Made-up typing errors: one character of a readable date is replaced, added or dropped.
     draw = random.Random(3)

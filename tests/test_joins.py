@@ -44,7 +44,8 @@ def skewed(spark):
 def test_salted_join_equals_a_plain_join(rows, partners, how):
     hot_keys = find_hot_keys(rows, "key", min_rows=10)
     assert hot_keys == [1, None]
-    assert_rows(salted_join(rows, partners, ["key"], hot_keys, how), rows.join(partners, "key", how))
+    salted = salted_join(rows, partners, ["key"], hot_keys, how)
+    assert_rows(salted, rows.join(partners, "key", how))
 
 
 @pytest.mark.parametrize("how", JOIN_TYPES)

@@ -21,7 +21,7 @@ from stormledger.operators.copies import expand_copies
 from stormledger.workspace import local_table
 from tests.comparing import assert_rows
 
-SCHEMA = "year int, lag bigint, exposure int, state string, kind string, label double, copies bigint"
+SCHEMA = "year int, lag long, exposure int, state string, kind string, label double, copies long"
 NUMERIC, CATEGORIES = ["year", "lag", "exposure"], ["state", "kind"]
 SETTINGS = ForestSettings(num_trees=30, max_depth=5)
 
@@ -159,7 +159,8 @@ def test_a_smaller_forest_is_the_start_of_a_larger_one(examples, encoding, fores
 
 
 def test_rows_drawn_in_blocks_keep_their_weight(spark):
-    rows = local_table(spark, [(0, 0.0, 900_000), (0, 10.0, 100_000)], "x int, label double, copies long")
+    counts = [(0, 0.0, 900_000), (0, 10.0, 100_000)]
+    rows = local_table(spark, counts, "x int, label double, copies long")
     forest = Forest.fit(rows, Encoding(["x"], {}), ForestSettings(num_trees=10))
     assert forest.predict(rows).first().prediction == pytest.approx(1, abs=0.05)
     assert forest.importances(spark) == {"x": 0}
@@ -198,7 +199,8 @@ def test_shapley_values_are_exact_at_full_depth(width):
     nodes, weight = [], 1000.0
     for depth in range(10):
         leaving = weight * draw.uniform(0.02, 0.6)
-        nodes.append((depth % width, draw.random() - 0.4, 2 * depth + 1, 2 * depth + 2, 0.0, weight))
+        children = (2 * depth + 1, 2 * depth + 2)
+        nodes.append((depth % width, draw.random() - 0.4, *children, 0.0, weight))
         nodes.append((-1, 0.0, -1, -1, draw.normal(), leaving))
         weight -= leaving
     tree = Tree(*zip(*nodes, (-1, 0.0, -1, -1, 5.0, weight)))

@@ -28,7 +28,12 @@ def hot_dir(tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    ["fact_table", "joined_null_ratios", "declarations_without_summary", "fact_incremental_refresh"],
+    [
+        "fact_table",
+        "joined_null_ratios",
+        "declarations_without_summary",
+        "fact_incremental_refresh",
+    ],
 )
 def test_results_stay_whole_under_a_hot_disaster(spark, hot_dir, name):
     assert set(Sources.stored(spark, hot_dir).hot_disasters) == {odd_rows.HOT_DISASTER, None}

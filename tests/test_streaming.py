@@ -74,7 +74,8 @@ def test_a_lower_response_that_comes_last_replaces_its_page(spark, tmp_path):
     first = responses((PROJECTS, [(0, 200, page(record)), (1000, 200, page(record))]), first_id=10)
     data_dir = write_tables(tmp_path / "data", feed_responses=first)
     assert stream_feed_ingest(spark, data_dir, str(tmp_path)).count() == 2
-    append_rows(data_dir, FEED_RESPONSES, responses((PROJECTS, [(0, 200, page()), (1000, 200, "{")])))
+    empty_and_cut_off = responses((PROJECTS, [(0, 200, page()), (1000, 200, "{")]))
+    append_rows(data_dir, FEED_RESPONSES, empty_and_cut_off)
     assert_rows(stream_feed_ingest(spark, data_dir, str(tmp_path)).select("page_skip"), [(1000,)])
 
 
@@ -90,7 +91,7 @@ def test_the_alert_threshold_is_fixed_by_the_first_run(spark, tmp_path):
 
 
 def test_streamed_scores_equal_the_saved_models_batch_scores(spark, tmp_path):
-    data_dir, output_dir = write_tables(tmp_path / "data", **odd_rows.all_tables()), tmp_path / "out"
+    data_dir, output_dir = write_tables(tmp_path, **odd_rows.all_tables()), tmp_path / "out"
     settings = ForestSettings(num_trees=3, max_depth=3)
     stream_cost_scoring(spark, data_dir, str(output_dir), settings)
     forget_last_commit(output_dir)
