@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stormledger.models.forest import Forest
 from stormledger.models.shapley import shapley_values
 from stormledger.models.trees import Tree
-from stormledger.operators.partitions import spread
+from stormledger.operators.partitions import spread_over_cores
 from stormledger.workspace import ship_to_executors
 
 # Enough rows to amortise the walk over the nodes, and few enough to stay in the processor's cache.
@@ -47,4 +47,5 @@ class ForestExplainer:
             values = np.concatenate([shapley_values(trees, depth, walk) for walk in walks])
             return pa.ListArray.from_arrays(range(0, values.size + 1, width), values.ravel())
 
-        return spread(rows).withColumn("attributions", explain("features"))
+        # A walk takes over a second even for a few rows, so more tasks would only be slower.
+        return spread_over_cores(rows).withColumn("attributions", explain("features"))

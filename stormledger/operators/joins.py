@@ -1,11 +1,11 @@
 """Joins for inputs in which one key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stormledger.operators.partitions import task_count
+from stormledger.operators.partitions import shuffle_partitions
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -39,7 +39,7 @@ def _join_on_salt(
 
     The salt is a hash of the row, so that a task that is run again sends each row the same way.
     """
-    salts = F.when(is_hot, SALTS_PER_TASK * task_count(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
     rows = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns), salts))
     other = not_null(other, *keys).withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return rows.join(other, [*keys, _SALT], how).drop(_SALT)
@@ -81,6 +81,21 @@ def skew_safe_join(
     return rows.join(other, same_keys, how).drop(*aliases.values())
 
 
+def left_join_crowded(
+    join: Callable[..., DataFrame], rows: DataFrame, other: DataFrame, key: str, crowded: Sequence
+) -> DataFrame:
+    """``join(rows, other, how="left")`` where the ``crowded`` keys have very many partners.
+
+    Adaptive execution splits the partners of a key only in an inner join. Those keys are sure to
+    match, so they are joined apart, that way.
+    """
+    if not (present := [value for value in crowded if value is not None]):
+        return join(rows, other, how="left")
+    is_crowded = F.coalesce(F.col(key).isin(present), F.lit(False))
+    apart = join(rows.where(is_crowded), other.where(is_crowded), how="inner")
+    return join(rows.where(~is_crowded), other.where(~is_crowded), how="left").unionByName(apart)
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute an aggregate now and mark it for broadcast if it proves small; else leave it be.
 

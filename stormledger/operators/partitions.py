@@ -1,24 +1,35 @@
-"""Partitioning for steps whose cost is far out of proportion to the bytes they read."""
+"""Partitioning for steps whose cost is far out of proportion to the bytes they read.
+
+The numbers of partitions are explicit because adaptive execution merges partitions by their size
+in bytes, which says nothing about the work that expanding, parsing or explaining a row will take.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stormledger.workspace import runs_locally
 
-def task_count(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions, but at least one per core."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a join or an aggregation."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows evenly over :func:`task_count` tasks.
 
-    The count is explicit because adaptive execution merges partitions by their size in bytes,
-    which says nothing about the work that expanding or explaining each row will take.
-    """
-    return rows.repartition(task_count(rows.sparkSession))
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal the rows evenly over one task per core."""
+    return rows.repartition(_cores(rows))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal the rows evenly over all cores, and on a cluster over those that it may yet gain."""
+    if runs_locally(rows.sparkSession):
+        return spread_over_cores(rows)
+    return rows.repartition(max(_cores(rows), shuffle_partitions(rows.sparkSession)))
 
 
 def spread_if_narrow(scan: DataFrame) -> DataFrame:
-    """Spread a file scan that would leave most cores idle. A large scan is never shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    """Spread a file scan that would leave half the cores idle. A large scan is never shuffled."""
+    return spread_over_cores(scan) if 2 * scan.rdd.getNumPartitions() <= _cores(scan) else scan

@@ -1,10 +1,13 @@
 """Checks of the assumptions that the cost targets rest on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.money import to_cents
 from stormledger.operators.copies import COPIES, count_copies, expand_copies, join_counted
+from stormledger.operators.joins import left_join_crowded
 from stormledger.operators.ranking import head_and_tail
 from stormledger.plans.facts.projects import total_projects
 from stormledger.schemas import DISASTER, HA, IHP, ONA, PA
@@ -59,7 +62,9 @@ def _counted_reconciliation(sources: Sources) -> DataFrame:
     declared = count_copies(sources.declarations, DISASTER)
     summed = declared.join(total_projects(sources.projects), DISASTER, "left")
     reported = count_copies(sources.summaries, DISASTER, PA)
-    return reconcile_project_totals(join_counted(summed, reported, DISASTER, "left"), COPIES)
+    join = partial(join_counted, key=DISASTER)
+    joined = left_join_crowded(join, summed, reported, DISASTER, sources.crowded_disasters)
+    return reconcile_project_totals(joined, COPIES)
 
 
 def ihp_component_check(spark: SparkSession, data_dir: str) -> DataFrame:

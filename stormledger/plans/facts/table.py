@@ -7,12 +7,13 @@ restored where a job returns or stores the rows themselves.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.operators.copies import COPIES, count_copies, expand_copies, join_counted
-from stormledger.operators.joins import not_null, salted_join, skew_safe_join
+from stormledger.operators.joins import left_join_crowded, not_null, salted_join, skew_safe_join
 from stormledger.operators.reports import union_all
 from stormledger.plans.facts.declarations import counted_declarations, with_date_features
 from stormledger.plans.facts.projects import project_features, total_projects
@@ -38,6 +39,12 @@ def with_costs(features: DataFrame, summaries: DataFrame, hot_disasters: Sequenc
     return salted_join(features, with_cost_targets(summaries), [DISASTER], hot_disasters)
 
 
+def _funding(sources: Sources, rollup: DataFrame) -> DataFrame:
+    """Every summary with its cost targets and its disaster's row of ``rollup``, if there is one."""
+    targets = not_null(with_cost_targets(sources.summaries), DISASTER)
+    return skew_safe_join(targets, rollup, [DISASTER], "left")
+
+
 def join_sources(sources: Sources, rollup: DataFrame | None = None) -> DataFrame:
     """All declarations, counted, with their summaries and project features: 31 unfilled columns.
 
@@ -45,12 +52,11 @@ def join_sources(sources: Sources, rollup: DataFrame | None = None) -> DataFrame
     ``rollup`` is the result of ``project_features``, if the caller has it already.
     """
     rollup = project_features(sources.projects) if rollup is None else rollup
-    targets = not_null(with_cost_targets(sources.summaries), DISASTER)
-    summarised = skew_safe_join(targets, rollup, [DISASTER], "left")
-    unsummarised = rollup.join(targets.select(DISASTER).distinct(), DISASTER, "anti")
-    funding = union_all([summarised, unsummarised])
+    unsummarised = rollup.join(sources.summaries.select(DISASTER).distinct(), DISASTER, "anti")
+    funding = union_all([_funding(sources, rollup), unsummarised])
     features = counted_declarations(sources)
-    return salted_join(features, funding, [DISASTER], sources.hot_disasters, "left")
+    join = partial(salted_join, keys=[DISASTER], hot_keys=sources.hot_disasters)
+    return left_join_crowded(join, features, funding, DISASTER, sources.crowded_disasters)
 
 
 def fill_gaps(joined: DataFrame) -> DataFrame:
@@ -72,7 +78,9 @@ def drop_leaking_columns(facts: DataFrame) -> DataFrame:
 
 def counted_fact_table(sources: Sources) -> DataFrame:
     """The 36-column fact table as counted rows."""
-    return fill_gaps(drop_uncosted(join_sources(sources)))
+    features = counted_declarations(sources)
+    funding = _funding(sources, project_features(sources.projects))
+    return fill_gaps(salted_join(features, funding, [DISASTER], sources.hot_disasters))
 
 
 def counted_model_table(sources: Sources) -> DataFrame:
@@ -88,10 +96,10 @@ def counted_facts(sources: Sources, *columns: str) -> DataFrame:
     multiply. That leaves even the largest disaster with one row per category, month or the like.
     State frequency is not available, and of the project features only ``pa_project_count`` is.
     """
-    funding = not_null(with_cost_targets(sources.summaries), DISASTER)
     if "pa_project_count" in columns:
-        funding = skew_safe_join(funding, total_projects(sources.projects), [DISASTER], "left")
-        funding = funding.withColumn("pa_project_count", F.zeroifnull("pa_project_count"))
+        funding = _funding(sources, total_projects(sources.projects)).fillna(0, "pa_project_count")
+    else:
+        funding = with_cost_targets(sources.summaries)
 
     def counted(side: DataFrame) -> DataFrame:
         return count_copies(side, *[name for name in side.columns if name in (DISASTER, *columns)])

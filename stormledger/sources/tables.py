@@ -76,3 +76,8 @@ class Sources:
     def hot_disasters(self) -> list[int | None]:
         """The disasters with so many declarations that a join has to salt them."""
         return find_hot_keys(self.unparsed(DECLARATIONS), DISASTER)
+
+    @cached_property
+    def crowded_disasters(self) -> list[int | None]:
+        """The disasters with more summaries than one task should join; normally none."""
+        return find_hot_keys(self.unparsed(SUMMARIES), DISASTER)

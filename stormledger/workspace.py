@@ -25,13 +25,17 @@ _scratch_roots: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by the cluster."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return configured
-    if not context.master.startswith("local"):
+    if not runs_locally(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     return tempfile.gettempdir()
 

@@ -3,26 +3,27 @@
 import pytest
 
 from stormledger import catalog, workspace
-from stormledger.schemas import DECLARATIONS, PROJECTS
+from stormledger.schemas import DECLARATIONS, PROJECTS, SUMMARIES
 from stormledger.sources.tables import Sources
 from stormledger.statements import statement
 from tests import odd_rows
 from tests.comparing import assert_matches_sql
 from tests.plans import NO_BROADCASTS, final_plan, largest_partition_share, plan_text, settings
-from tests.tables import declaration, write_tables
+from tests.tables import declaration, summary, write_tables
 
 QUERIES = catalog.queries()
 
 
 @pytest.fixture(scope="module")
 def hot_dir(tmp_path_factory):
-    """Enough declarations of one disaster, and of none, to be salted; too many projects to sort."""
+    """In each source, enough rows of one disaster, or of none, to be treated as a hot key."""
     tables, hot = odd_rows.all_tables(), odd_rows.HOT_DISASTER
     for number in range(5500):
         instant = f"2020-01-01T00:00:00.{number}"
         tables[DECLARATIONS] += [declaration(hot, declared=instant), declaration(hot)]
         tables[DECLARATIONS] += [declaration(None, declared=instant)] * 2
     tables[PROJECTS] += [(1, hot, None, None, str(n * n % 9973), "Large") for n in range(100_001)]
+    tables[SUMMARIES] += [summary(1, number // 2) for number in range(10_000)]
     return write_tables(tmp_path_factory.mktemp("hot"), **tables)
 
 
@@ -31,12 +32,15 @@ def hot_dir(tmp_path_factory):
     [
         "fact_table",
         "joined_null_ratios",
+        "pa_reconciliation",
         "declarations_without_summary",
         "fact_incremental_refresh",
     ],
 )
 def test_results_stay_whole_under_a_hot_disaster(spark, hot_dir, name):
-    assert set(Sources.stored(spark, hot_dir).hot_disasters) == {odd_rows.HOT_DISASTER, None}
+    sources = Sources.stored(spark, hot_dir)
+    assert set(sources.hot_disasters) == {odd_rows.HOT_DISASTER, None}
+    assert sources.crowded_disasters == [1]
     with settings(spark, NO_BROADCASTS):
         assert_matches_sql(QUERIES[name](spark, hot_dir), statement(name), hot_dir)
 
