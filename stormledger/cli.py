@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger import catalog
-from stormledger.plans.facts.csv_jobs import import_csv_sources, locate_sources, write_model_data
+from stormledger.plans.exploration.report import explore
+from stormledger.plans.facts import csv_jobs
 from stormledger.plans.ingestion.download import download_sources
 from stormledger.schemas import SOURCE_NAMES
 from stormledger.session import build_session
@@ -29,12 +30,18 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    paths = locate_sources(spark, args.input_dir, _source_paths(args))
-    return import_csv_sources(spark, paths, args.data_dir)
+    paths = csv_jobs.locate_sources(spark, args.input_dir, _source_paths(args))
+    return csv_jobs.import_csv_sources(spark, paths, args.data_dir)
 
 
 def _model_data(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return write_model_data(spark, args.output_dir, args.input_dir, **_source_paths(args))
+    return csv_jobs.write_model_data(spark, args.output_dir, args.input_dir, **_source_paths(args))
+
+
+def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    is_csv = args.facts.rstrip("/").endswith(".csv")
+    facts = csv_jobs.read_fact_csv(spark, args.facts) if is_csv else spark.read.parquet(args.facts)
+    return explore(facts, args.output_dir)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -81,6 +88,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output-dir", required=True)
     command.set_defaults(job=_model_data)
 
+    command = commands.add_parser("explore", help="write the chart tables of a stored fact table")
+    command.add_argument("--facts", required=True, help="fact_table or fact_table.csv folder")
+    command.add_argument("--output-dir", required=True)
+    command.set_defaults(job=_explore)
+
     command = commands.add_parser("run", help="run a query over the stored tables")
     command.add_argument("query", choices=catalog.queries(), metavar="query")
     command.add_argument("--data-dir", required=True)

@@ -2,7 +2,6 @@
 
 from statistics import fmean
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +12,6 @@ from stormledger.models.trees import Tree
 from stormledger.operators.partitions import spread_over_cores
 from stormledger.workspace import ship_to_executors
 
-# Enough rows to amortise the walk over the nodes, and few enough to stay in the processor's cache.
-ROWS_PER_WALK = 2500
-
 ship_to_executors(Tree.__module__, shapley_values.__module__)
 
 
@@ -42,10 +38,8 @@ class ForestExplainer:
             if wrong := set(features.value_lengths().to_pylist()) - {width}:
                 raise ValueError(f"The forest takes {width} features, but got {wrong.pop()}")
             trees = [Tree(*fields) for fields in nodes.value]
-            matrix = features.flatten().to_numpy().reshape(-1, width)
-            walks = np.array_split(matrix, range(ROWS_PER_WALK, len(matrix), ROWS_PER_WALK))
-            values = np.concatenate([shapley_values(trees, depth, walk) for walk in walks])
+            values = shapley_values(trees, depth, features.flatten().to_numpy().reshape(-1, width))
             return pa.ListArray.from_arrays(range(0, values.size + 1, width), values.ravel())
 
-        # A walk takes over a second even for a few rows, so more tasks would only be slower.
+        # A batch takes seconds however few rows it has, so more tasks would only be slower.
         return spread_over_cores(rows).withColumn("attributions", explain("features"))

@@ -2,57 +2,79 @@
 
 A Shapley value is the integral, over t from 0 to 1, of how fast the expected prediction changes
 with the chance of knowing that feature, when every feature is known with chance t (Owen,
-"Multilinear Extensions of Games", 1972). In a tree of depth d the integrand is a polynomial of
-degree below d, which d/2 Gauss-Legendre points integrate exactly. One walk over the tree handles
-all points and all rows of the batch at once.
+"Multilinear Extensions of Games", 1972). A leaf's part of the integrand is a polynomial with one
+factor per feature on its path, which a few Gauss-Legendre points integrate exactly. It depends on
+a row only through which of those features fail their tests, so it is worked out once per pattern
+of failures and then looked up for every row.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from stormledger.models.trees import Tree
 
+# Enough leaves to amortise NumPy's calls, and few enough for their tables to stay in the cache.
+LEAVES_PER_STEP = 16
 
-def _add_tree(tree: Tree, columns: np.ndarray, depth: int, totals: np.ndarray) -> None:
-    points, weights = np.polynomial.legendre.leggauss(max(1, (depth + 1) // 2))
-    t, dt = (points + 1) / 2, weights / 2
-
-    def expect(node: int, reach: np.ndarray, path: dict) -> np.ndarray | float:
-        """The expected value below ``node``, which is reached with chance ``reach[point, row]``.
-
-        For each feature tested on the way, ``path`` holds the share of training weight that
-        passes those tests, and which rows pass them.
-        """
-        feature, left, right = tree.feature[node], tree.left[node], tree.right[node]
-        share, passed = path.get(feature, (1.0, True))
-        left_share = tree.weight[left] / tree.weight[node]
-        goes_left = columns[feature] <= tree.threshold[node]
-
-        # Knowing the feature moves the chance of going left from left_share to 0 or 1. A row that
-        # failed an earlier test of the feature only gets here if the feature is unknown.
-        shift = (goes_left - left_share) * passed
-        arrival = share * (1 - t) + t
-        chance_left = np.multiply.outer(t / arrival, shift)
-        chance_left += left_share
-
-        if tree.is_leaf(left):
-            left_value = tree.value[left]
-        else:
-            tests = (share * left_share, goes_left & passed)
-            left_value = expect(left, reach * chance_left, path | {feature: tests})
-        if tree.is_leaf(right):
-            right_value = tree.value[right]
-        else:
-            tests = (share * (1 - left_share), ~goes_left & passed)
-            right_value = expect(right, reach * (1 - chance_left), path | {feature: tests})
-
-        gap = left_value - right_value
-        totals[feature] += shift * ((dt * share / arrival**2) @ (reach * gap))
-        return right_value + chance_left * gap
-
-    if not tree.is_leaf(0):
-        expect(0, np.ones((len(t), columns.shape[1])), {})
+
+class _Leaf(NamedTuple):
+    """A leaf with the tests on its path.
+
+    Attributes:
+        value: What the tree predicts there.
+        shares: For each tested feature, the part of the training weight that passes its tests.
+        failures: Each row's pattern, in which bit k is set if it fails a test of the k-th feature.
+    """
+
+    value: float
+    shares: dict[int, float]
+    failures: np.ndarray
+
+
+def _leaves(tree: Tree, columns: np.ndarray) -> Iterator[_Leaf]:
+    waiting = [(0, {}, np.zeros(columns.shape[1], dtype=np.intp))]
+    while waiting:
+        node, shares, failures = waiting.pop()
+        if tree.is_leaf(node):
+            yield _Leaf(tree.value[node], shares, failures)
+            continue
+        feature = tree.feature[node]
+        bit = 1 << [*shares, feature].index(feature)
+        goes_right = (columns[feature] > tree.threshold[node]) * bit
+        for child, failed in ((tree.left[node], goes_right), (tree.right[node], bit - goes_right)):
+            share = shares.get(feature, 1) * tree.weight[child] / tree.weight[node]
+            waiting.append((child, shares | {feature: share}, failures | failed))
+
+
+def _contributions(leaves: Sequence[_Leaf], patterns: np.ndarray, rule: np.ndarray) -> np.ndarray:
+    """What each of a leaf's features adds to the prediction, by leaf, feature and pattern."""
+    t, dt = rule
+    shares = np.array([[*leaf.shares.values()] for leaf in leaves])[:, :, None]
+    values = np.array([leaf.value for leaf in leaves])[:, None, None]
+    fails = (patterns[:, None, :] >> np.arange(shares.shape[1])[:, None]) & 1 == 1
+
+    # The chance of getting past a feature: its share if it is unknown, else as the row does.
+    if_failing = shares * (1 - t)
+    if_passing = if_failing + t
+    weights = values * dt * if_passing.prod(axis=1, keepdims=True)
+    reach = np.exp(np.log(if_failing / if_passing).swapaxes(1, 2) @ fails.astype(float))
+    gains = (weights * (1 - shares) / if_passing) @ reach
+    np.copyto(gains, (weights / (t - 1)) @ reach, where=fails)
+    return gains
+
+
+def _add_leaves(leaves: Sequence[_Leaf], rule: np.ndarray, totals: np.ndarray) -> None:
+    """Add to ``totals`` the contributions through leaves that test equally many features."""
+    rows, possible = np.arange(totals.shape[1]), 2 ** len(leaves[0].shares)
+    # Where there are more possible patterns than rows, only the rows' own are worked out.
+    look_up = possible < len(rows)
+    patterns = rows[None, :possible] if look_up else np.array([leaf.failures for leaf in leaves])
+    for leaf, table in zip(leaves, _contributions(leaves, patterns, rule)):
+        for feature, by_pattern in zip(leaf.shares, table):
+            totals[feature] += by_pattern[leaf.failures] if look_up else by_pattern
 
 
 def shapley_values(trees: Sequence[Tree], depth: int, rows: np.ndarray) -> np.ndarray:
@@ -60,8 +82,17 @@ def shapley_values(trees: Sequence[Tree], depth: int, rows: np.ndarray) -> np.nd
 
     ``depth`` is an upper bound on the depth of the trees.
     """
+    points, weights = np.polynomial.legendre.leggauss(max(1, (depth + 1) // 2))
+    rule = np.array([points + 1, weights]) / 2
     columns = np.ascontiguousarray(rows.T)
     totals = np.zeros(columns.shape)
+    by_length = defaultdict(list)
     for tree in trees:
-        _add_tree(tree, columns, depth, totals)
+        for leaf in _leaves(tree, columns):
+            length = len(leaf.shares)
+            by_length[length].append(leaf)
+            if len(by_length[length]) == LEAVES_PER_STEP:
+                _add_leaves(by_length.pop(length), rule, totals)
+    for leaves in by_length.values():
+        _add_leaves(leaves, rule, totals)
     return totals.T / max(len(trees), 1)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.models import splits
@@ -59,8 +59,20 @@ class Design:
 
     @classmethod
     def of(cls, examples: DataFrame) -> "Design":
-        """Compute the examples once, for the many passes that fitting and scoring make."""
-        examples = materialize(examples, "examples")
+        """Compute the examples once, for the many passes that fitting and scoring make.
+
+        Raises:
+            TypeError: A numeric feature is still text or a date.
+            ValueError: A label or an encoded feature is null or NaN.
+        """
+        numbers = Encoding(NUMERIC_FEATURES, {})
+        numbers.require_numbers(examples)
+        total = sum(map(numbers.number, NUMERIC_FEATURES), F.col("label"))
+        check = Observation()
+        gaps = F.count_if(F.isnull(total) | F.isnan(total)).alias("gaps")
+        examples = materialize(examples.observe(check, gaps), "examples")
+        if check.get.get("gaps"):
+            raise ValueError("Every example needs a number for each feature and for its label")
         return cls(examples, Encoding.fit(examples, NUMERIC_FEATURES, CATEGORY_FEATURES))
 
     @classmethod
