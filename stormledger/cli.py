@@ -31,11 +31,13 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     paths = csv_jobs.locate_sources(spark, args.input_dir, _source_paths(args))
-    return csv_jobs.import_csv_sources(spark, paths, args.data_dir)
+    return csv_jobs.import_csv_sources(spark, paths, args.data_dir, args.multi_line)
 
 
 def _model_data(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return csv_jobs.write_model_data(spark, args.output_dir, args.input_dir, **_source_paths(args))
+    return csv_jobs.write_model_data(
+        spark, args.output_dir, args.input_dir, multi_line=args.multi_line, **_source_paths(args)
+    )
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -66,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     csv_sources.add_argument("--input-dir", help="holds <source>.csv; wins over the three paths")
     for name in SOURCE_NAMES:
         csv_sources.add_argument(f"--{name.replace('_', '-')}", help="CSV file or folder")
+    csv_sources.add_argument(
+        "--multi-line", action="store_true", help="quoted fields may hold line breaks"
+    )
 
     command = commands.add_parser("download", help="land the sources from the live service as CSV")
     command.add_argument("--service-url", required=True)

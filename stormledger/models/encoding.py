@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from stormledger.operators.profiling import count_values
+from stormledger.sources import folders
 from stormledger.workspace import local_table
 
 # A column with more levels is an id or free text. Its dense dummies would fit no model.
@@ -124,7 +125,7 @@ class Encoding:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the encoding as one line of JSON."""
         line = local_table(spark, [(json.dumps(asdict(self)),)], "value string")
-        line.write.mode("overwrite").text(path)
+        folders.replacing_writer(line).text(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Encoding":

@@ -113,7 +113,8 @@ def aggregate_with_median(
 
     marked = skew_safe_join(rows, huge, [key], "left")
     groups = sort_and_aggregate(marked, f"CASE WHEN huge_size IS NULL THEN {value} END")
-    huge_rows = skew_safe_join(rows, huge, [key], "semi")
+    # Blanking the other rows, rather than filtering them, spares computing their values again.
+    huge_rows = marked.selectExpr(key, f"CASE WHEN huge_size > 0 THEN {value} END AS {value}")
     return (
         groups.join(exact_quantiles(huge_rows, [key], value, {"huge_median": 0.5}), key, "left")
         .withColumn("median", F.coalesce("huge_median", "median"))

@@ -19,8 +19,8 @@ from stormledger.plans.facts.declarations import counted_declarations, with_date
 from stormledger.plans.facts.projects import project_features, total_projects
 from stormledger.plans.facts.summaries import with_cost_targets
 from stormledger.schemas import (
+    CATEGORY_FEATURES,
     COST,
-    DATE_COLUMNS,
     DECLARATIONS,
     DISASTER,
     LEAKING_COLUMNS,
@@ -104,10 +104,13 @@ def counted_facts(sources: Sources, *columns: str) -> DataFrame:
     def counted(side: DataFrame) -> DataFrame:
         return count_copies(side, *[name for name in side.columns if name in (DISASTER, *columns)])
 
-    declarations = sources.unparsed(DECLARATIONS).drop(*DATE_COLUMNS)
-    if set(columns) - {*declarations.columns, *funding.columns}:
-        declarations = with_date_features(sources.declarations)
-    return join_counted(counted(declarations), counted(funding), DISASTER).select(*columns, COPIES)
+    if dated := set(columns) - {*CATEGORY_FEATURES, *funding.columns}:
+        # Tied to the count, these cannot be filtered on in the scan, which would parse them twice.
+        pinned = {name: F.when(F.col(COPIES) > 0, F.col(name)) for name in dated}
+        declarations = counted(with_date_features(sources.declarations)).withColumns(pinned)
+    else:
+        declarations = counted(sources.unparsed(DECLARATIONS))
+    return join_counted(declarations, counted(funding), DISASTER).select(*columns, COPIES)
 
 
 def fact_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stormledger.operators.partitions import spread_if_narrow
-from stormledger.schemas import DISASTER, FEED_RESPONSES, field_name
+from stormledger.schemas import DISASTER, field_name
 from stormledger.sources import feed_pages, feed_pulls
 from stormledger.sources.live_feed import OK_STATUS
-from stormledger.sources.tables import read_table
-
-
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded responses, in enough partitions to parse their bodies on all cores."""
-    return spread_if_narrow(read_table(spark, data_dir, FEED_RESPONSES))
+from stormledger.sources.tables import read_responses
 
 
 def unnest_pages(responses: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def replacing_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces earlier output and marks its commit, whatever the session says."""
+    writer = rows.write.mode("overwrite")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether the job that wrote ``folder`` committed. A stopped job leaves no marker."""
     return exists(spark, f"{folder}/{SUCCESS_MARKER}")

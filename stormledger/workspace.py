@@ -57,7 +57,7 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet, replacing earlier output, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    folders.replacing_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -93,10 +93,10 @@ def test_the_alert_threshold_is_fixed_by_the_first_run(spark, tmp_path):
 def test_streamed_scores_equal_the_saved_models_batch_scores(spark, tmp_path):
     data_dir, output_dir = write_tables(tmp_path, **odd_rows.all_tables()), tmp_path / "out"
     settings = ForestSettings(num_trees=3, max_depth=3)
-    stream_cost_scoring(spark, data_dir, str(output_dir), settings)
+    stream_cost_scoring(spark, data_dir, str(output_dir), settings=settings)
     forget_last_commit(output_dir)
     append_rows(data_dir, DECLARATIONS, [declaration(None, state="unseen"), declaration(100)])
-    streamed = stream_cost_scoring(spark, data_dir, str(output_dir), settings)
+    streamed = stream_cost_scoring(spark, data_dir, str(output_dir), settings=settings)
 
     declarations = read_table(spark, data_dir, DECLARATIONS)
     assert_rows(streamed, score_declarations(declarations, f"{output_dir}/cost_scores/model"))
