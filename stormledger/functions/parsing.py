@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _DATE = (
     r"\A *+(?!0000)\d{4}-\d\d-\d\d"
-    r"(?:[Tt ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+(?:[Zz]|[+-]\d\d:\d\d)?+)?+ *+\z"
+    r"(?:[Tt ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+(?:[Zz]|[+-](?:[01]\d|2[0-3]):\d\d)?+)?+ *+\z"
 )
 _MIDNIGHT = "T00:00:00.000Z"
 _AMOUNT = r"\A *+[+-]?+\d*+\.?+\d*+(?:[Ee][+-]?+\d++)?+ *+\z"
@@ -27,15 +27,16 @@ def parse_timestamp(text: str) -> Column:
     """
     value = f"trim({text})"
     day = f"try_cast({text} AS DATE)"
-    wall_clock = f"try_cast(substring_index(upper({value}), 'Z', 1) AS TIMESTAMP_NTZ)"
+    offset = f"substr({value}, -6)"
     return F.expr(f"""
         CASE
             WHEN {text} >= '0001' AND {text} = string({day}) || '{_MIDNIGHT}'
                 THEN cast({day} AS TIMESTAMP_NTZ)
             WHEN {text} NOT RLIKE r'{_DATE}' THEN NULL
-            WHEN substr({value}, -6, 1) IN ('+', '-') AND contains({text}, ':')
-                THEN {wall_clock} - try_cast(substr({value}, -6) AS INTERVAL HOUR TO MINUTE)
-            ELSE {wall_clock}
+            WHEN left({offset}, 1) IN ('+', '-') AND contains({text}, ':')
+                THEN try_cast(left({value}, length({value}) - 6) AS TIMESTAMP_NTZ)
+                    - try_cast({offset} AS INTERVAL HOUR TO MINUTE)
+            ELSE try_cast(substring_index(upper({value}), 'Z', 1) AS TIMESTAMP_NTZ)
         END
     """)
 

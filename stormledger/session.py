@@ -16,6 +16,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The sources are highly compressed text, so even a small split is worth a task of its own.
     "spark.sql.files.openCostInBytes": "512k",
+    # Growing a forest shuffles its split statistics as objects, which Kryo writes faster.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.kryoserializer.buffer.max": "512m",
+    # A whole job compiles several hundred stages, many of them more than once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

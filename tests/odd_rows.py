@@ -26,6 +26,10 @@ ODD_DATES = [
     "2010-01-01T01:00:00+01:00",
     "2019-12-31 23:30:00-02:00",
     " 2021-03-14t02:30:00.5z ",
+    "2020-01-01T00:00:00+23:59",
+    "9999-12-31T23:59:59.999999Z",
+    "1582-10-10T00:00:00.000Z",
+    "0001-01-01",
     "2016-02-29",
     "2015-02-29T00:00:00.000Z",
     "2020",
@@ -35,6 +39,7 @@ ODD_DATES = [
 ]
 ODD_AMOUNTS = ["0", "-0", "-0.4", "-1", "-250.75", "1.5E+06", " 7 ", "NaN", "12d", "$5", "", None]
 ODD_TEXTS = [None, "", "N/A", "flood", " Flood ", 'Zärn, "big"', "back\\slash"]
+ODD_TEXTS += [" ", "#x", "'", '"', "a\tb", "a\x00b", "${x}"]
 # These two sort one way by code point and the other way in UTF-16.
 ODD_TEXTS += ["\uff21", "\U0001f300"]
 # The usual cost of each declaration type, which gives the models something to learn.

@@ -32,6 +32,7 @@ def test_readable_dates_become_utc(spark):
         "2016-10-07 01:02:03.000456": datetime(2016, 10, 7, 1, 2, 3, 456),
         "2016-01-01T00:30:00+05:30": datetime(2015, 12, 31, 19),
         "2016-12-31T23:45:00.5-00:30": datetime(2017, 1, 1, 0, 15, 0, 500_000),
+        "2020-01-01T00:00:00+23:59": datetime(2019, 12, 31, 0, 1),
         # This hour does not exist in the session's time zone.
         "2021-03-14T02:30:00": datetime(2021, 3, 14, 2, 30),
     }
