@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stormledger.operators.copies import COPIES, count_copies
-from stormledger.operators.joins import broadcast_if_small, not_null, skew_safe_join
+from stormledger.operators.joins import (
+    MAX_HOT_KEYS,
+    broadcast_if_small,
+    find_hot_keys,
+    not_null,
+    skew_safe_join,
+)
 
 BANDS_PER_E_FOLD = 1024
 MAX_ROWS_SORTED_IN_MEMORY = 100_000
@@ -85,6 +91,19 @@ def centred_ranks(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     return positions.selectExpr(*keys, value, f"(start + stop - n) / 2 AS {name}")
 
 
+def _mark_huge_groups(rows: DataFrame, key: str, max_rows: int) -> DataFrame | None:
+    """Add ``is_huge`` for the groups of more than ``max_rows``; None if there is no such group."""
+    huge_keys = find_hot_keys(rows, key, min_rows=max_rows + 1)
+    if not huge_keys:
+        return None
+    if len(huge_keys) < MAX_HOT_KEYS:
+        # The list is complete, and a filter on it reaches the scan.
+        return rows.withColumn("is_huge", F.col(key).isin(huge_keys))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("huge_size"))
+    huge = broadcast_if_small(sizes.where(F.col("huge_size") > max_rows))
+    return skew_safe_join(rows, huge, [key], "left").withColumn("is_huge", F.isnotnull("huge_size"))
+
+
 def aggregate_with_median(
     rows: DataFrame,
     key: str,
@@ -106,17 +125,13 @@ def aggregate_with_median(
         return groups.withColumn("median", F.expr(middle)).drop("ordered")
 
     rows = not_null(rows, key)
-    sizes = rows.groupBy(key).agg(F.expr("count(*) AS huge_size"))
-    huge = broadcast_if_small(sizes.where(f"huge_size > {max_rows_in_memory}"))
-    if huge.isEmpty():
+    marked = _mark_huge_groups(rows, key, max_rows_in_memory)
+    if marked is None:
         return sort_and_aggregate(rows, value)
-
-    marked = skew_safe_join(rows, huge, [key], "left")
-    groups = sort_and_aggregate(marked, f"CASE WHEN huge_size IS NULL THEN {value} END")
-    # Blanking the other rows, rather than filtering them, spares computing their values again.
-    huge_rows = marked.selectExpr(key, f"CASE WHEN huge_size > 0 THEN {value} END AS {value}")
+    huge_medians = exact_quantiles(marked.where("is_huge"), [key], value, {"huge_median": 0.5})
     return (
-        groups.join(exact_quantiles(huge_rows, [key], value, {"huge_median": 0.5}), key, "left")
+        sort_and_aggregate(marked, f"CASE WHEN NOT is_huge THEN {value} END")
+        .join(huge_medians, key, "left")
         .withColumn("median", F.coalesce("huge_median", "median"))
         .drop("huge_median", "n")
     )

@@ -10,18 +10,26 @@ from stormledger.sources.tables import read_responses
 
 
 def unnest_pages(responses: DataFrame) -> DataFrame:
-    """One row per record of every successful response, with the whole record as JSON text."""
+    """One row per record of every successful response, with the whole record as JSON text.
+
+    An object is cut from the body, because writing a variant would turn ``7.0`` into ``7``.
+    """
     pages = feed_pages.with_record_list(responses.where(F.col("status_code") == OK_STATUS))
-    elements = F.try_variant_get("record_list", "$", "array<variant>")
-    records = pages.select("*", F.posexplode(elements).alias("record_index", "record"))
-    disaster = f"try_variant_get(record, '$.{field_name(DISASTER)}')"
+    list_text = "from_json(body_text, 'map<string, string>')[entity_key]"
+    elements = f"""arrays_zip(
+        try_variant_get(record_list, '$', 'array<variant>'), from_json({list_text}, 'array<string>')
+    )"""
+    records = pages.selectExpr("*", f"posexplode({elements}) AS (record_index, element)")
+    value, text = "element.`0`", "element.`1`"
+    disaster = f"try_variant_get({value}, '$.{field_name(DISASTER)}')"
+    is_object = f"isnotnull(try_variant_get({value}, '$', 'struct<>'))"
     return records.select(
         "response_id",
         "record_index",
         "source_name",
         "entity_key",
         feed_pages.json_integer(disaster).alias(DISASTER),
-        F.coalesce(F.to_json("record"), F.lit("null")).alias("record_json"),
+        F.expr(f"if({is_object}, {text}, coalesce(to_json({value}), 'null')) AS record_json"),
     )
 
 
