@@ -23,7 +23,7 @@ def parse_timestamp(text: str) -> Column:
     """An ISO 8601 day or instant as a zoneless UTC timestamp. Text without a zone is UTC.
 
     Most dates are a day at midnight as the service writes it. Recognising those without the
-    pattern takes a third of the time.
+    pattern saves a third of the time.
     """
     value = f"trim({text})"
     day = f"try_cast({text} AS DATE)"

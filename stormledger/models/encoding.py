@@ -102,6 +102,12 @@ class Encoding:
         levels = _text_array(self.dummies[column])
         return F.zeroifnull(F.array_position(levels, F.col(column))).cast("int")
 
+    def inputs(self) -> Column:
+        """The input columns as a short struct that is equal exactly when the features are."""
+        numbers = [self.number(name).alias(name) for name in self.numeric]
+        levels = [F.when(self.dummy_number(c) > 0, F.col(c)).alias(c) for c in self.dummies]
+        return F.struct(*numbers, *levels).alias("inputs")
+
     def require_numbers(self, rows: DataFrame) -> None:
         """Raise a ``TypeError`` if a numeric feature of ``rows`` is still text or a date."""
         schema = rows.schema

@@ -14,7 +14,7 @@ boxes AS (
     FROM points
     GROUP BY ALL
 ),
-judged AS (
+marked AS (
     SELECT *, log_cost BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
     FROM points
     JOIN boxes USING (dimension, category)
@@ -24,5 +24,5 @@ SELECT
     least(q1, min(log_cost) FILTER (inside)) AS whisker_low,
     greatest(q3, max(log_cost) FILTER (inside)) AS whisker_high,
     count(*) FILTER (NOT inside) AS outlier_count
-FROM judged
+FROM marked
 GROUP BY dimension, category, q1, median, q3

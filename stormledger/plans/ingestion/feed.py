@@ -38,8 +38,8 @@ def feed_pull_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The outcome is ``complete``, ``missing_page``, ``busy``, ``http_error`` or ``bad_body``.
     """
-    judged = feed_pulls.judge_responses(read_responses(spark, data_dir))
-    return feed_pulls.summarise_pulls(feed_pulls.pages_read(judged))
+    assessed = feed_pulls.assess_responses(read_responses(spark, data_dir))
+    return feed_pulls.summarise_pulls(feed_pulls.pages_read(assessed))
 
 
 def feed_envelope_unnest(spark: SparkSession, data_dir: str) -> DataFrame:

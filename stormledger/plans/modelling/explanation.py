@@ -30,9 +30,8 @@ def explain_held_out(design: Design, explainer: ForestExplainer) -> DataFrame:
 
     Many disasters share their inputs, and each combination is explained only once.
     """
-    columns = explainer.encoding.columns
-    distinct = count_copies(design.test, *columns).withColumn("inputs", F.struct(*columns))
-    encoded = explainer.encoding.with_features(distinct).drop(*columns)
+    distinct = count_copies(design.test, explainer.encoding.inputs()).select("*", "inputs.*")
+    encoded = explainer.encoding.with_features(distinct).select("inputs", "features", COPIES)
     return materialize(explainer.with_attributions(encoded), "attributions")
 
 
@@ -111,7 +110,7 @@ def forest_shap_values(
         "split",
         "prediction",
         F.lit(explainer.base_value).cast("double").alias("base_value"),
-        F.struct(*design.encoding.columns).alias("inputs"),
+        design.encoding.inputs(),
         COPIES,
     )
     attributions = explain_held_out(design, explainer).select("inputs", "attributions")

@@ -94,6 +94,12 @@ def test_nulls_baselines_and_unseen_levels_encode_as_zeros(spark, encoding):
     )
 
 
+def test_inputs_are_equal_exactly_when_features_are(examples, encoding):
+    pairs = encoding.with_features(examples).select(encoding.inputs(), "features").distinct()
+    sizes = [pairs.select(columns).distinct().count() for columns in ("inputs", "features", "*")]
+    assert sizes[0] == sizes[1] == sizes[2] < examples.select(encoding.columns).distinct().count()
+
+
 @pytest.mark.parametrize("wrong_type", ["string", "timestamp"])
 def test_a_feature_that_is_no_number_is_rejected(examples, encoding, wrong_type):
     rows = examples.withColumn("lag", F.col("lag").cast(wrong_type))
