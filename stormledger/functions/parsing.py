@@ -42,10 +42,14 @@ def parse_timestamp(text: str) -> Column:
 
 
 def parse_amount(text: str) -> Column:
-    """A finite decimal number, with optional sign, point and exponent, as a double."""
-    number = f"try_cast({text} AS DOUBLE)"
-    readable = f"{text} RLIKE r'{_AMOUNT}' AND abs({number}) < double('Infinity')"
-    return F.expr(f"CASE WHEN {readable} THEN {number} END")
+    """A finite decimal number, with optional sign, point and exponent, as a double.
+
+    Most amounts start with 1 to 9 and end in a digit. The cast alone is strict about those.
+    """
+    is_plain = f"{text} >= '1' AND right({text}, 1) BETWEEN '0' AND '9'"
+    # Modulo infinity, a finite number is itself and an infinite one is NaN.
+    finite = f"nanvl(try_cast({text} AS DOUBLE) % double('Infinity'), NULL)"
+    return F.expr(f"CASE WHEN ({is_plain}) OR {text} RLIKE r'{_AMOUNT}' THEN {finite} END")
 
 
 def parse_id(text: str) -> Column:

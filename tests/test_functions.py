@@ -1,5 +1,6 @@
 """Column expressions: strict parsing, day arithmetic, money and incident groups."""
 
+import itertools
 import math
 import random
 import re
@@ -80,6 +81,15 @@ def test_amounts_are_finite_decimal_numbers(spark):
     assert apply(spark, parse_amount, expected) == expected
 
 
+def test_every_short_text_is_read_like_the_standard_library_reads_it(spark):
+    def read(text):
+        is_decimal = re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *", text)
+        return float(text) if is_decimal and math.isfinite(float(text)) else None
+
+    texts = ["".join(text) for n in range(6) for text in itertools.product("09.-edxp \t", repeat=n)]
+    assert apply(spark, parse_amount, texts) == {text: read(text) for text in texts}
+
+
 def test_ids_are_64_bit_integers(spark):
     expected = {"007": 7, "-3": -3, str(2**63 - 1): 2**63 - 1, str(2**63): None, "7.0": None}
     assert apply(spark, parse_id, expected) == expected
