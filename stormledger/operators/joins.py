@@ -96,13 +96,15 @@ def left_join_crowded(
     return join(rows.where(~is_crowded), other.where(~is_crowded), how="left").unionByName(apart)
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(
+    table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """Compute an aggregate now and mark it for broadcast if it proves small; else leave it be.
 
     The planner takes an aggregate to be about as large as its input, so it would shuffle the big
     side of the join before adaptive execution finds out that a few dozen rows were to be joined.
     """
     head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    if head.num_rows > max_rows or head.nbytes > max_bytes:
         return table
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))

@@ -1,9 +1,12 @@
 """From CSV downloads to stored results through the command line."""
 
+from dataclasses import replace
+
 import pandas as pd
 import pytest
 
 from stormledger.cli import main
+from stormledger.plans.ingestion.download import download_sources
 
 
 def test_list_describes_every_query(capsys):
@@ -19,6 +22,24 @@ def test_an_unknown_query_is_refused():
         main(["run", "count_by_state", "--data-dir", "unused"])
 
 
+@pytest.mark.usefixtures("spark")
+def test_only_a_stream_takes_an_interval():
+    with pytest.raises(SystemExit, match="fact_table is a batch query"):
+        main(["run", "fact_table", "--data-dir", "unused", "--interval", "1 minute"])
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_failed_download_ends_with_an_error(tmp_path, monkeypatch):
+    def download_from_broken_service(spark, service_url, output_dir, client):
+        broken = replace(client, transport=lambda url, timeout: (500, None), sleep=lambda _: None)
+        return download_sources(spark, service_url, output_dir, broken)
+
+    monkeypatch.setattr("stormledger.cli.download_sources", download_from_broken_service)
+    with pytest.raises(SystemExit, match="Could not download: declarations"):
+        main(["download", "--service-url", "https://feed.invalid", "--output-dir", str(tmp_path)])
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.mark.usefixtures("spark")
 def test_downloads_are_imported_and_queried(tmp_path):
     (tmp_path / "declarations.csv").write_text("disasterNumber,state\n1,AA\n1,AA\n2,BB\n")

@@ -1,5 +1,7 @@
 """Counted rows and the joins that spread hot keys."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from stormledger.operators.copies import (
 from stormledger.operators.joins import (
     broadcast_if_small,
     find_hot_keys,
+    left_join_crowded,
     salted_join,
     skew_safe_join,
 )
@@ -53,6 +56,12 @@ def test_skew_safe_join_equals_a_plain_join(rows, partners, how):
     assert_rows(skew_safe_join(rows, partners, ["key"], how), rows.join(partners, "key", how))
 
 
+def test_joining_crowded_keys_apart_equals_a_plain_left_join(rows, partners):
+    join = partial(skew_safe_join, keys=["key"])
+    apart = left_join_crowded(join, rows, partners, "key", crowded=[None, 1])
+    assert_rows(apart, rows.join(partners, "key", "left"))
+
+
 def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed):
     one_per_key = skewed.select("key").distinct()
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stormledger.models import splits
 from stormledger.models.encoding import MAX_LEVELS, Encoding
 from stormledger.models.explainer import ForestExplainer
-from stormledger.models.forest import Forest, ForestSettings
+from stormledger.models.forest import MAX_UNPOOLED_EXAMPLES, Forest, ForestSettings
 from stormledger.models.linear import CrossProducts, LinearModel
 from stormledger.models.metrics import evaluate
 from stormledger.models.shapley import shapley_values
@@ -172,6 +172,16 @@ def test_rows_drawn_in_blocks_keep_their_weight(spark):
     assert forest.importances(spark) == {"x": 0}
 
 
+def test_pooling_rows_with_equal_features_keeps_their_mean(spark):
+    rows = spark.range(MAX_UNPOOLED_EXAMPLES + 20).selectExpr(
+        "int(id % 4) AS x", "5 * (id % 4) + id / 1e5 AS label", "1 + id DIV 50000 AS copies"
+    )
+    forest = Forest.fit(rows, Encoding(["x"], {}), ForestSettings(num_trees=5))
+    means = rows.groupBy("x").agg(F.expr("sum(label * copies) / sum(copies) AS mean"))
+    expected, predictions = columns_of(forest.predict(means), "mean", "prediction")
+    assert predictions == pytest.approx(expected, abs=1 / 2048)
+
+
 def test_a_saved_forest_predicts_alike_and_is_never_overwritten(spark, tmp_path, examples, forest):
     forest.save(spark, str(tmp_path))
     assert_rows(Forest.load(spark, str(tmp_path)).predict(examples), forest.predict(examples))
