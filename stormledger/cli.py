@@ -49,6 +49,8 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = catalog.queries()[args.query]
     if catalog.takes(query, "interval"):
+        if args.interval and not args.output_dir:
+            raise SystemExit("A stream that keeps running needs --output-dir")
         return query(spark, args.data_dir, output_dir=args.output_dir, interval=args.interval)
     if args.interval:
         raise SystemExit(f"--interval is for streams, and {args.query} is a batch query")

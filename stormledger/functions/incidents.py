@@ -17,7 +17,8 @@ INCIDENT_GROUPS = {
 OTHER_GROUP = "Other"
 
 
-def incident_group(incident_type: Column) -> Column:
+def incident_group(incident_type: str) -> Column:
     """The type's group; unlisted and null types are ``Other``."""
-    groups = [F.when(incident_type.isin(*types), name) for name, types in INCIDENT_GROUPS.items()]
+    value = F.expr(incident_type)
+    groups = [F.when(value.isin(*types), name) for name, types in INCIDENT_GROUPS.items()]
     return F.coalesce(*groups, F.lit(OTHER_GROUP))

@@ -54,7 +54,7 @@ def _contributions(leaves: Sequence[_Leaf], patterns: np.ndarray, rule: np.ndarr
     t, dt = rule
     shares = np.array([[*leaf.shares.values()] for leaf in leaves])[:, :, None]
     values = np.array([leaf.value for leaf in leaves])[:, None, None]
-    fails = (patterns[:, None, :] >> np.arange(shares.shape[1])[:, None]) & 1 == 1
+    fails = ((patterns[:, None, :] >> np.arange(shares.shape[1])[:, None]) & 1).astype(bool)
 
     # The chance of getting past a feature: its share if it is unknown, else as the row does.
     if_failing = shares * (1 - t)

@@ -27,6 +27,6 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session; ``settings`` take precedence over the recommended ones."""
+    """Get or create a session. ``settings`` override the recommended, and those the cluster's."""
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()

@@ -136,4 +136,4 @@ def test_incident_groups_match_exactly(spark):
         "Typhoon": "Other",
         None: "Other",
     }
-    assert apply(spark, lambda name: incident_group(F.col(name)), expected) == expected
+    assert apply(spark, incident_group, expected) == expected

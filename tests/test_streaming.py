@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stormledger.models.forest import ForestSettings
-from stormledger.plans.modelling.scoring import score_declarations
+from stormledger.plans.modelling.scoring import CostModel
 from stormledger.schemas import DECLARATIONS, FEED_RESPONSES, PROJECTS, REFRESHES, SUMMARIES
 from stormledger.sources.tables import read_table
 from stormledger.statements import statement
@@ -99,5 +99,6 @@ def test_streamed_scores_equal_the_saved_models_batch_scores(spark, tmp_path):
     streamed = stream_cost_scoring(spark, data_dir, str(output_dir), settings=settings)
 
     declarations = read_table(spark, data_dir, DECLARATIONS)
-    assert_rows(streamed, score_declarations(declarations, f"{output_dir}/cost_scores/model"))
+    model = CostModel.load(spark, f"{output_dir}/cost_scores/model")
+    assert_rows(streamed, model.score(declarations.selectExpr("*", "1 AS copies")))
     assert streamed.where("predicted_cost IS NOT NULL").count() == declarations.count()
