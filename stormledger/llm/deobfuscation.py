@@ -41,6 +41,7 @@ _MAILBOX_LENGTH = 64
 _SPELLED = re.compile(rf"(?:{'|'.join(_DIGITS)})(?![^\W\d])")
 _NUMBER = rf"(?:{_SPELLED.pattern}|[0-9]++)"
 _NUMBER_RUN = re.compile(rf"(?<![^\W\d]){_NUMBER}(?:[ ,().-]{{0,3}}{_NUMBER})++")
+_NUMBER_IN_PROSE = re.compile(r"(?:[^\W\d]++[,.]? )?[ ,().0-9-]++(?:(?<= )[^\W\d]++)?")
 _PLUS = "plus "
 
 ship_to_executors(__name__)
@@ -123,8 +124,7 @@ def spelled_digits(text: str) -> Iterator[Edit]:
     """Digit words inside a run of digits. A single word before or after a number is just prose."""
     for run in _NUMBER_RUN.finditer(text):
         words = list(_SPELLED.finditer(text, *run.span()))
-        ends = run[0].partition(" ")[0], run[0].rpartition(" ")[2]
-        if not words or len(words) == 1 and words[0][0] in (end.strip(",.()") for end in ends):
+        if not words or _NUMBER_IN_PROSE.fullmatch(run[0]):
             continue
         if text.endswith(_PLUS, 0, run.start()):
             yield run.start() - len(_PLUS), run.start(), "+"

@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 from stormledger.llm import columns, mixing, packing, sharding, token_files, url_filter
 from stormledger.llm.exact_dedup import find_exact_duplicates
 from stormledger.llm.identifiers import KINDS
+from stormledger.llm.near_dedup import find_near_duplicates
+from stormledger.llm.neighbours import nearest_neighbours
 from stormledger.llm.pii import find_pii
 from stormledger.llm.tokenizing import ID_TYPE, tokenizer_file
+from stormledger.llm.toxicity import TOXIC_SCORE, ToxicityModel, fit_toxicity_model
 from stormledger.operators.joins import skew_safe_join
 from stormledger.sources.tables import table_path
 from stormledger.workspace import output_path
 
 SHARDS = 24
 
+NEIGHBOURS = 20
+QUERY_ID_STEP = 20
+
 TOKEN_FILE_TOKENIZER = "word_bpe_49k.json"
 TOKEN_FILE_END_ID = 2
 
@@ -39,6 +45,36 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def _held_out() -> Column:
+    """A fixed quarter of the ids, whose labels no model sees."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def stored_labels_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of the stored documents and their labels, less the held-out ones."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity_model(read_corpus_table(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, the verdict, and whether its label was held out."""
+    scored = stored_labels_model(spark, data_dir).score(read_corpus_table(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates, and whether it is the one that stays."""
+    return find_near_duplicates(read_corpus_table(spark, data_dir))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the twenty of all other embeddings with the largest inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return nearest_neighbours(embeddings, queries, NEIGHBOURS)
+
+
 def token_file_round_trip(
     spark: SparkSession,
     data_dir: str,
