@@ -40,7 +40,7 @@ _MAILBOX_LENGTH = 64
 
 _SPELLED = re.compile(rf"(?:{'|'.join(_DIGITS)})(?![^\W\d])")
 _NUMBER = rf"(?:{_SPELLED.pattern}|[0-9]++)"
-_NUMBER_RUN = re.compile(rf"(?<![^\W\d]){_NUMBER}(?:[ ,().-]{{0,3}}{_NUMBER})++")
+_NUMBER_RUN = re.compile(rf"(?<!\w){_NUMBER}(?:[ ,().-]{{0,3}}{_NUMBER})++")
 _NUMBER_IN_PROSE = re.compile(r"(?:[^\W\d]++[,.]? )?[ ,().0-9-]++(?:(?<= )[^\W\d]++)?")
 _PLUS = "plus "
 
