@@ -12,9 +12,6 @@ from stormledger.operators.profiling import count_values
 from stormledger.sources import folders
 from stormledger.workspace import local_table
 
-# A column with more levels is an id or free text. Its dense dummies would fit no model.
-MAX_LEVELS = 4096
-
 
 def _text_array(texts: Sequence[str]) -> Column:
     """A constant array, sent to the JVM in one call rather than in one per element."""
@@ -46,9 +43,21 @@ class Encoding:
     dummies: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, numeric: Sequence[str], categories: Sequence[str]) -> "Encoding":
-        """Learn the levels of ``categories`` that occur in ``rows``."""
-        levels = rows.unpivot([], list(categories), "column_name", "category").distinct()
+    def fit(
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str],
+        categories: Sequence[str],
+        max_levels: int | None = None,
+    ) -> "Encoding":
+        """Learn the levels of ``categories`` that occur in ``rows``, however many there are.
+
+        Every level is a slot of every feature vector. ``max_levels`` turns an id or free text that
+        was taken for a category into a ``ValueError``.
+        """
+        levels = rows.unpivot([], list(categories), "column_name", "category").dropna().distinct()
+        if max_levels is not None and levels.count() > max_levels:
+            raise ValueError(f"There are more than {max_levels} levels of {list(categories)}")
         return cls.from_levels(levels, numeric, categories)
 
     @classmethod
@@ -56,9 +65,7 @@ class Encoding:
         cls, levels: DataFrame, numeric: Sequence[str], categories: Sequence[str]
     ) -> "Encoding":
         """The encoding for a table of levels, such as a stored :func:`describe_levels`."""
-        found = levels.where(F.isnotnull("category")).take(MAX_LEVELS + 1)
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"Cannot encode more than {MAX_LEVELS} levels of {list(categories)}")
+        found = levels.where(F.isnotnull("category")).collect()
         dummies = {
             column: sorted(level.category for level in found if level.column_name == column)[1:]
             for column in categories

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from stormledger.models.forest import Forest
 from stormledger.models.shapley import shapley_values
 from stormledger.models.trees import Tree
-from stormledger.operators.partitions import spread_over_cores
+from stormledger.operators.partitions import spread_by_rows
 from stormledger.workspace import ship_to_executors
 
+VECTORS_PER_TASK = 10_000
+
 ship_to_executors(Tree.__module__, shapley_values.__module__)
 
 
@@ -29,7 +31,8 @@ class ForestExplainer:
     def with_attributions(self, rows: DataFrame) -> DataFrame:
         """Add ``attributions`` for the array ``features``. Pass distinct rows: each is costly.
 
-        A row with another number of features than the forest's fails the job.
+        ``rows`` is counted first, to size the tasks. A row with another number of features than
+        the forest's fails the job.
         """
         nodes, width, depth = self._nodes, len(self.encoding.names), self._depth
 
@@ -41,5 +44,5 @@ class ForestExplainer:
             values = shapley_values(trees, depth, features.flatten().to_numpy().reshape(-1, width))
             return pa.ListArray.from_arrays(range(0, values.size + 1, width), values.ravel())
 
-        # A batch takes seconds however few rows it has, so more tasks would only be slower.
-        return spread_over_cores(rows).withColumn("attributions", explain("features"))
+        dealt = spread_by_rows(rows, VECTORS_PER_TASK)
+        return dealt.withColumn("attributions", explain("features"))

@@ -4,6 +4,8 @@ The numbers of partitions are explicit because adaptive execution merges partiti
 in bytes, which says nothing about the work that expanding, parsing or explaining a row will take.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.workspace import runs_locally
@@ -23,6 +25,11 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(_cores(rows))
 
 
+def spread_by_rows(rows: DataFrame, rows_per_task: int) -> DataFrame:
+    """Deal the rows evenly over all cores, or over more tasks if each would get too many."""
+    return rows.repartition(max(_cores(rows), math.ceil(rows.count() / rows_per_task)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows evenly over all cores, and on a cluster over those that it may yet gain."""
     if runs_locally(rows.sparkSession):

@@ -9,10 +9,11 @@ from pyspark.errors import PythonException
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
+from stormledger.models import forest as forests
 from stormledger.models import splits
-from stormledger.models.encoding import MAX_LEVELS, Encoding
-from stormledger.models.explainer import ForestExplainer
-from stormledger.models.forest import MAX_UNPOOLED_EXAMPLES, Forest, ForestSettings
+from stormledger.models.encoding import Encoding
+from stormledger.models.explainer import VECTORS_PER_TASK, ForestExplainer
+from stormledger.models.forest import Forest, ForestSettings
 from stormledger.models.linear import CrossProducts, LinearModel
 from stormledger.models.metrics import evaluate
 from stormledger.models.shapley import shapley_values
@@ -20,6 +21,7 @@ from stormledger.models.trees import Tree
 from stormledger.operators.copies import expand_copies
 from stormledger.workspace import local_table
 from tests.comparing import assert_rows
+from tests.plans import largest_partition_share, plan_text
 
 SCHEMA = "year int, lag long, exposure int, state string, kind string, label double, copies long"
 NUMERIC, CATEGORIES = ["year", "lag", "exposure"], ["state", "kind"]
@@ -110,9 +112,12 @@ def test_a_feature_that_is_no_number_is_rejected(examples, encoding, wrong_type)
             model.fit(rows, encoding)
 
 
-def test_an_id_is_not_taken_for_a_category(spark):
-    with pytest.raises(ValueError, match="levels"):
-        Encoding.fit(spark.range(MAX_LEVELS + 1).selectExpr("string(id) AS id"), [], ["id"])
+def test_levels_are_limited_only_by_the_caller(spark):
+    rows = spark.range(4102).selectExpr("string(id) AS id")
+    encoded = Encoding.fit(rows, [], ["id"]).with_features(rows.where("id = '999'"))
+    assert encoded.first().features == [0] * 4100 + [1]
+    with pytest.raises(ValueError, match="more than 4096 levels"):
+        Encoding.fit(rows, [], ["id"], max_levels=4096)
 
 
 def test_the_copies_of_a_row_are_drawn_separately(spark):
@@ -164,22 +169,48 @@ def test_a_smaller_forest_is_the_start_of_a_larger_one(examples, encoding, fores
     assert_rows(forest.first_trees(25).predict(examples), smaller.predict(examples))
 
 
-def test_rows_drawn_in_blocks_keep_their_weight(spark):
-    counts = [(0, 0.0, 900_000), (0, 10.0, 100_000)]
-    rows = local_table(spark, counts, "x int, label double, copies long")
-    forest = Forest.fit(rows, Encoding(["x"], {}), ForestSettings(num_trees=10))
-    assert forest.predict(rows).first().prediction == pytest.approx(1, abs=0.05)
-    assert forest.importances(spark) == {"x": 0}
+def test_every_copy_is_drawn_by_itself_in_a_large_fit(spark):
+    """Ten of 120,000 distinct rows stand apart with eight copies each, and one is hot."""
+    rows = spark.range(120_000).selectExpr(
+        "int(if(id < 10, id + 1, 0)) AS x",
+        "if(id < 10, 10 * (id + 1), id / 1e5) AS label",
+        "CASE WHEN id < 10 THEN 8 WHEN id = 10 THEN 60000 ELSE 1L END AS copies",
+    )
+    encoding, total = Encoding(["x"], {}), 120_000 + 70 + 59_999
+    vectors = forests._single_rows(rows, encoding, forests.LabelScale(0, 100), total)
+    assert vectors.count() == total and vectors.select("label").distinct().count() > 200
+    assert largest_partition_share(vectors) < 0.25
+
+    trees = Forest.fit(rows, encoding, ForestSettings(num_trees=25)).trees(spark)
+    shuffled = rows.orderBy(F.xxhash64("label")).repartition(3)
+    again = Forest.fit(shuffled, encoding, ForestSettings(num_trees=25)).trees(spark)
+    assert [(tree.value, tree.weight) for tree in again] == [(t.value, t.weight) for t in trees]
+    draws = [
+        tree.weight[node]
+        for tree in trees
+        for node, value in enumerate(tree.value)
+        if tree.is_leaf(node) and round(value, 2) in range(10, 101, 10)
+    ]
+    # MLlib proposes thresholds from a sample, so two of the ten may have to share a leaf.
+    assert len(draws) >= 8 * 25
+    # Eight separate draws add up to a Poisson count. One draw of all eight has a variance of 64.
+    assert (np.mean(draws), np.var(draws)) == pytest.approx((8, 8), rel=0.25)
 
 
-def test_pooling_rows_with_equal_features_keeps_their_mean(spark):
-    rows = spark.range(MAX_UNPOOLED_EXAMPLES + 20).selectExpr(
-        "int(id % 4) AS x", "5 * (id % 4) + id / 1e5 AS label", "1 + id DIV 50000 AS copies"
-    )
-    forest = Forest.fit(rows, Encoding(["x"], {}), ForestSettings(num_trees=5))
-    means = rows.groupBy("x").agg(F.expr("sum(label * copies) / sum(copies) AS mean"))
-    expected, predictions = columns_of(forest.predict(means), "mean", "prediction")
-    assert predictions == pytest.approx(expected, abs=1 / 2048)
+@pytest.mark.parametrize("labels", [[0.1] * 3, [7.0, 7.0 + 1e-9], [-1e12, 3e12]])
+def test_labels_of_any_range_are_learnt_and_never_exceeded(spark, labels):
+    counted = [(at, label, 50) for at, label in enumerate(labels)]
+    rows = local_table(spark, counted, "x int, label double, copies long")
+    forest = Forest.fit(rows, Encoding(["x"], {}), ForestSettings(num_trees=7))
+    assert [row.prediction for row in forest.predict(rows).collect()] == labels
+    assert forest.importances(spark) == {"x": len(set(labels)) - 1}
+
+
+def test_explaining_more_vectors_takes_more_tasks(spark, forest):
+    explainer = ForestExplainer(spark, forest)
+    for vectors, tasks in [(50, 4), (9 * VECTORS_PER_TASK, 9), (70 * VECTORS_PER_TASK, 70)]:
+        rows = spark.range(vectors).selectExpr("array(double(id)) AS features")
+        assert f"RoundRobinPartitioning({tasks})" in plan_text(explainer.with_attributions(rows))
 
 
 def test_a_saved_forest_predicts_alike_and_is_never_overwritten(spark, tmp_path, examples, forest):
