@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from stormledger.operators.partitions import shuffle_partitions
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+MAX_LOOKED_UP_KEYS = 1000
+
 MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 # Salts land on tasks by their hash, so it takes a few per task to even out the load.
@@ -23,6 +26,17 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The part of a stored table that can match ``batch``, by a filter that reaches the scan.
+
+    That is the list of the batch's keys or, if they are many, their range.
+    """
+    keys = [row[key] for row in batch.select(key).distinct().take(MAX_LOOKED_UP_KEYS + 1)]
+    if len(keys) <= MAX_LOOKED_UP_KEYS:
+        return table.where(F.col(key).isin(keys))
+    return table.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+
+
 def find_hot_keys(rows: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> list:
     """The commonest values of ``key``, null included, from one pass over that column.
 
@@ -103,8 +117,12 @@ def broadcast_if_small(
 
     The planner takes an aggregate to be about as large as its input, so it would shuffle the big
     side of the join before adaptive execution finds out that a few dozen rows were to be joined.
+    The size is measured on an executor, and of a table that is too large no value is collected.
     """
-    head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > max_bytes:
+    head = table.limit(max_rows + 1).select(F.struct("*").alias("row"))
+    fits = f"count(*) OVER () <= {max_rows} AND sum(octet_length(string(row))) OVER () <= {max_bytes}"
+    rows = head.select(F.when(F.expr(fits), F.col("row"))).toArrow().column(0)
+    if rows.null_count:
         return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    small = pa.table(rows.flatten(), table.columns)
+    return F.broadcast(table.sparkSession.createDataFrame(small, table.schema))

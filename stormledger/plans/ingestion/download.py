@@ -1,15 +1,20 @@
 """Downloading the three sources from the live service and landing them."""
 
-from collections.abc import Sequence
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stormledger.plans.facts.csv_jobs import write_model_data
 from stormledger.plans.ingestion.landing import FIRST_DAY, land_missing_sources, missing_sources
 from stormledger.schemas import DECLARATIONS, FEED_RESPONSES, PROJECTS, SOURCE_NAMES, SUMMARIES
 from stormledger.sources.live_feed import FeedClient, fetch_pulls
 from stormledger.workspace import local_table, scratch_path
 
-# Each source's path under the public open-data service.
+logger = logging.getLogger(__name__)
+
+# The public open-data service, and each source's path under it.
+SERVICE_URL = "https://www.fema.gov/api/open"
 ENDPOINTS = {
     DECLARATIONS: "v2/DisasterDeclarationsSummaries",
     PROJECTS: "v2/PublicAssistanceFundedProjectsDetails",
@@ -21,9 +26,7 @@ DATE_FILTER = f"declarationDate ge '{FIRST_DAY}T00:00:00.000z'"
 RECORD_ORDER = "id"
 
 
-def plan_pulls(
-    spark: SparkSession, service_url: str, source_names: Sequence[str] = SOURCE_NAMES
-) -> DataFrame:
+def plan_pulls(spark: SparkSession, service_url: str = SERVICE_URL) -> DataFrame:
     """One pull per source, in the form that ``fetch_pulls`` takes."""
     pulls = [
         (
@@ -33,16 +36,47 @@ def plan_pulls(
             None if name == SUMMARIES else DATE_FILTER,
             RECORD_ORDER,
         )
-        for name in source_names
+        for name in SOURCE_NAMES
     ]
     schema = "source_name string, pull_id bigint, url string, row_filter string, order_by string"
     return local_table(spark, pulls, schema)
 
 
+def download_pulls(
+    pulls: DataFrame, output_dir: str, client: FeedClient = FeedClient(), route: Column | None = None
+) -> DataFrame:
+    """Fetch and land the pulls of the sources that ``output_dir`` lacks; report on all three."""
+    spark = pulls.sparkSession
+    wanted = pulls.where(F.col("source_name").isin(missing_sources(spark, output_dir)))
+    responses = fetch_pulls(wanted, scratch_path(spark, FEED_RESPONSES), client, route)
+    return land_missing_sources(responses, output_dir, filtered_by_service=True)
+
+
 def download_sources(
     spark: SparkSession, service_url: str, output_dir: str, client: FeedClient = FeedClient()
 ) -> DataFrame:
-    """Fetch and land the sources that ``output_dir`` lacks, and report on all three."""
-    pulls = plan_pulls(spark, service_url, missing_sources(spark, output_dir))
-    responses = fetch_pulls(pulls, scratch_path(spark, FEED_RESPONSES), client)
-    return land_missing_sources(responses, output_dir)
+    """:func:`download_pulls` for the three endpoints under ``service_url``."""
+    return download_pulls(plan_pulls(spark, service_url), output_dir, client)
+
+
+def download_model_data(
+    pulls: DataFrame,
+    download_dir: str,
+    folder: str,
+    client: FeedClient = FeedClient(),
+    route: Column | None = None,
+) -> DataFrame:
+    """The whole production run: from the service's ``pulls`` to the model table at ``folder``.
+
+    The table is built from the landed CSV files. Each source's rows are logged as they are landed
+    and again as they are read back. Returns the rows as they were stored.
+
+    Raises:
+        ValueError: A source landed nothing. The model table is then left as it was.
+    """
+    report = download_pulls(pulls, download_dir, client, route).collect()
+    for source in report:
+        logger.info("%s: %d rows landed", source.source_name, source.written_rows)
+    if empty := [source.source_name for source in report if not source.written_rows]:
+        raise ValueError(f"Nothing was landed for: {', '.join(empty)}")
+    return write_model_data(pulls.sparkSession, folder, download_dir)

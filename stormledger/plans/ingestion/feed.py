@@ -8,28 +8,33 @@ from stormledger.sources import feed_pages, feed_pulls
 from stormledger.sources.live_feed import OK_STATUS
 from stormledger.sources.tables import read_responses
 
+# Spark would write a number beyond the range of a double back as the text "Infinity".
+_HUGE_NUMBER = r"[0-9](?:[Ee]\+?[0-9]{3}|[0-9]{199})"
+
 
 def unnest_pages(responses: DataFrame) -> DataFrame:
     """One row per record of every successful response, with the whole record as JSON text.
 
     An object is cut from the body, because writing a variant would turn ``7.0`` into ``7``.
     """
-    pages = feed_pages.with_record_list(responses.where(F.col("status_code") == OK_STATUS))
+    answered = responses.where(F.col("status_code") == OK_STATUS)
+    pages = feed_pages.with_record_list(answered, in_python=f"body_text RLIKE r'{_HUGE_NUMBER}'")
     list_text = "from_json(body_text, 'map<string, string>')[entity_key]"
     elements = f"""arrays_zip(
-        try_variant_get(record_list, '$', 'array<variant>'), from_json({list_text}, 'array<string>')
+        try_variant_get(record_list, '$', 'array<variant>'),
+        coalesce(record_texts, from_json({list_text}, 'array<string>'))
     )"""
     records = pages.selectExpr("*", f"posexplode({elements}) AS (record_index, element)")
     value, text = "element.`0`", "element.`1`"
     disaster = f"try_variant_get({value}, '$.{field_name(DISASTER)}')"
-    is_object = f"isnotnull(try_variant_get({value}, '$', 'struct<>'))"
+    has_text = f"isnotnull(record_texts) OR isnotnull(try_variant_get({value}, '$', 'struct<>'))"
     return records.select(
         "response_id",
         "record_index",
         "source_name",
         "entity_key",
         feed_pages.json_integer(disaster).alias(DISASTER),
-        F.expr(f"if({is_object}, {text}, coalesce(to_json({value}), 'null')) AS record_json"),
+        F.expr(f"if({has_text}, {text}, coalesce(to_json({value}), 'null')) AS record_json"),
     )
 
 

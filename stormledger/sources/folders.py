@@ -18,10 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces earlier output and marks its commit, whatever the session says."""
+def replacing_writer(rows: DataFrame, finished: bool = True) -> DataFrameWriter:
+    """A writer that replaces earlier output and marks it ``finished``, whatever the session says."""
     writer = rows.write.mode("overwrite")
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
+
+
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a CSV file or a folder of such files."""
+    file_system, hadoop_path = _locate(spark, path)
+    names = (entry.getPath().getName() for entry in file_system.listStatus(hadoop_path))
+    return next((name for name in names if not name.startswith(("_", "."))), "").endswith(".csv")
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

@@ -8,6 +8,7 @@ import pytest
 from stormledger.plans.ingestion import landing
 from stormledger.plans.ingestion.feed import feed_envelope_unnest, feed_pull_scan
 from stormledger.schemas import DECLARATIONS, PROJECTS, SUMMARIES
+from stormledger.streaming.feed import stream_feed_ingest
 from tests.comparing import assert_rows
 from tests.tables import complete_pull, page, responses, write_tables
 
@@ -24,6 +25,7 @@ def test_each_pull_stops_at_its_first_failed_or_empty_page(spark, tmp_path):
         ([(0, 200, ONE), (1000, 404, END), (1000, 200, END)], ("http_error", 1000, 0)),
         ([(0, 200, ONE), (1000, 200, ONE[:-1]), (2000, 200, END)], ("bad_body", 1000, 0)),
         ([(0, 200, END + "," + END)], ("bad_body", 0, 0)),
+        ([(0, 200, '{"R": [NaN]}')], ("bad_body", 0, 0)),
         ([(0, 200, "[]")], ("bad_body", 0, 0)),
         ([(0, 200, None)], ("bad_body", 0, 0)),
         ([(0, 200, ONE), (2000, 200, END)], ("missing_page", 1000, 0)),
@@ -48,6 +50,28 @@ def test_records_are_the_first_list_that_is_not_metadata(spark, tmp_path):
     assert repr([json.loads(row.record_json) for row in rows]) == repr(records)
 
 
+def test_every_valid_page_lands_in_batch_and_stream(spark, tmp_path):
+    fields = '"declarationDate": "2020-01-01", "totalObligated": 1.50, "pwNumber": 7'
+    bodies = [
+        '{"metadata": {"a": 1, "a": 2}, "R": [{%s}]}' % fields,
+        '{"R": [{"x": 1, "x": 2, "pwNumber": 6, "disasterNumber": 7.0, %s}, null]}' % fields,
+        '{"R": [{"disasterNumber": %s, %s}]}' % ("9" * 5000, fields),
+        '{"R": [{"x": "%s", %s}]}' % ("y" * 20_000_001, fields),
+        '{"R": [{"x": %s, %s}]}' % ("[" * 1100 + "]" * 1100, fields),
+    ]
+    log = responses(*[(PROJECTS, [(0, 200, body), (1000, 200, END)]) for body in bodies])
+    data_dir = write_tables(tmp_path, feed_responses=log)
+    for job in (landing.ingest_public_assistance, stream_feed_ingest):
+        landed = job(spark, data_dir).select("pw_number", "disaster_number", "total_obligated")
+        assert_rows(landed, [(7, None, 1.5)] * len(bodies))
+
+
+def test_numbers_beyond_a_double_stay_numbers(spark, tmp_path):
+    log = responses((PROJECTS, [(0, 200, '{"R": [{"a": [1e999, "\\u00e9"], "b": {}}, -1E+400]}')]))
+    records = feed_envelope_unnest(spark, write_tables(tmp_path, feed_responses=log))
+    assert_rows(records.select("record_json"), [('{"a":[1e999,"\\u00e9"],"b":{}}',), ("-1E+400",)])
+
+
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     kept = {"disasterNumber": 1, "state": ' a,"b"\n', "declarationDate": "2010-01-01", "extra": 1}
@@ -105,3 +129,18 @@ def test_landing_one_source_again_replaces_it(spark, data_dir, tmp_path):
     landing.ingest_declarations(spark, data_dir, str(tmp_path))
     stored = landing.ingest_declarations(spark, data_dir, str(tmp_path))
     assert_rows(stored, [(1, ' a,"b"\n', None, "2010-01-01", None, None, None)] * 2)
+
+
+def test_a_rerun_that_keeps_nothing_retires_the_earlier_rows(spark, empty_dir, tmp_path):
+    pull = complete_pull({"disasterNumber": 4711, "declarationDate": "2020-01-01"})
+    log = responses((DECLARATIONS, pull), (PROJECTS, pull), (SUMMARIES, pull))
+    data_dir, output = write_tables(tmp_path, feed_responses=log), tmp_path / "landing"
+    for job in (
+        landing.ingest_declarations,
+        landing.ingest_public_assistance,
+        landing.ingest_disaster_summaries,
+    ):
+        assert job(spark, data_dir, str(output)).count() == 1
+        assert job(spark, empty_dir, str(output)).count() == 0
+    assert not any("4711" in file.read_text() for file in output.glob("*/*.csv"))
+    assert len(landing.missing_sources(spark, str(output))) == 3

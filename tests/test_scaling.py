@@ -66,7 +66,9 @@ def test_all_tasks_share_the_rows_of_a_hot_disaster(spark, hot_dir, name):
 def test_several_passes_share_one_scan_of_each_table(spark, odd_dir, name, scans):
     plan = final_plan(QUERIES[name](spark, odd_dir))
     assert plan.count("FileScan") == scans
-    assert not any(operator in plan for operator in ("Cartesian", "NestedLoop", "Python"))
+    assert not any(operator in plan for operator in ("Cartesian", "NestedLoop"))
+    # The one Python step rereads the feed pages that Spark's JSON parser refuses.
+    assert plan.count("Python") == plan.count("ArrowEvalPython") == (name == "feed_pull_scan")
 
 
 def test_filters_and_projections_reach_the_scan(spark, odd_dir):
