@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stormledger import catalog
 from stormledger.plans.exploration.report import explore
 from stormledger.plans.facts import csv_jobs
-from stormledger.plans.ingestion.download import download_sources
+from stormledger.plans.ingestion.download import (
+    SERVICE_URL,
+    download_model_data,
+    download_sources,
+    plan_pulls,
+)
+from stormledger.plans.modelling.training import train_on_fact_table
 from stormledger.schemas import SOURCE_NAMES
 from stormledger.session import build_session
 from stormledger.sources.live_feed import FeedClient
@@ -21,9 +27,16 @@ def _source_paths(args: argparse.Namespace) -> dict[str, str | None]:
     return {name: getattr(args, name) for name in SOURCE_NAMES}
 
 
+def _client(args: argparse.Namespace) -> FeedClient:
+    return FeedClient(connections=args.connections, requests_per_second=args.requests_per_second)
+
+
+def _model_folder(args: argparse.Namespace) -> str:
+    return args.output or f"{args.output_dir}/model_data.csv"
+
+
 def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    client = FeedClient(connections=args.connections, requests_per_second=args.requests_per_second)
-    report = download_sources(spark, args.service_url, args.output_dir, client)
+    report = download_sources(spark, args.service_url, args.output_dir, _client(args))
     if failed := report.where("failed_pulls > 0").select("source_name").collect():
         raise SystemExit(f"Could not download: {', '.join(row.source_name for row in failed)}")
     return report
@@ -31,19 +44,25 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     paths = csv_jobs.locate_sources(spark, args.input_dir, _source_paths(args))
-    return csv_jobs.import_csv_sources(spark, paths, args.data_dir, args.multi_line)
+    return csv_jobs.import_csv_sources(spark, paths, args.data_dir)
 
 
 def _model_data(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return csv_jobs.write_model_data(
-        spark, args.output_dir, args.input_dir, multi_line=args.multi_line, **_source_paths(args)
-    )
+    folder = _model_folder(args)
+    return csv_jobs.write_model_data(spark, folder, args.input_dir, **_source_paths(args))
+
+
+def _download_model_data(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    pulls = plan_pulls(spark, args.service_url)
+    return download_model_data(pulls, args.download_dir, _model_folder(args), _client(args))
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    is_csv = args.facts.rstrip("/").endswith(".csv")
-    facts = csv_jobs.read_fact_csv(spark, args.facts) if is_csv else spark.read.parquet(args.facts)
-    return explore(facts, args.output_dir)
+    return explore(csv_jobs.read_stored_facts(spark, args.facts), args.output_dir)
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return train_on_fact_table(spark, args.facts, args.output_dir)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -70,17 +89,27 @@ def _parser() -> argparse.ArgumentParser:
     csv_sources.add_argument("--input-dir", help="holds <source>.csv; wins over the three paths")
     for name in SOURCE_NAMES:
         csv_sources.add_argument(f"--{name.replace('_', '-')}", help="CSV file or folder")
-    csv_sources.add_argument(
-        "--multi-line", action="store_true", help="quoted fields may hold line breaks"
-    )
 
-    command = commands.add_parser("download", help="land the sources from the live service as CSV")
-    command.add_argument("--service-url", required=True)
-    command.add_argument("--output-dir", required=True)
-    command.add_argument("--connections", type=int, default=FeedClient.connections)
-    command.add_argument(
+    service = argparse.ArgumentParser(add_help=False)
+    service.add_argument("--service-url", default=SERVICE_URL, help="default: %(default)s")
+    service.add_argument("--connections", type=int, default=FeedClient.connections)
+    service.add_argument(
         "--requests-per-second", type=float, default=FeedClient.requests_per_second
     )
+
+    model_output = argparse.ArgumentParser(add_help=False)
+    either = model_output.add_mutually_exclusive_group(required=True)
+    either.add_argument("--output", help="the CSV folder to write")
+    either.add_argument("--output-dir", help="write model_data.csv in this folder")
+
+    stored_facts = argparse.ArgumentParser(add_help=False)
+    stored_facts.add_argument("--facts", required=True, help="fact_table or fact_table.csv folder")
+    stored_facts.add_argument("--output-dir", required=True)
+
+    command = commands.add_parser(
+        "download", parents=[service], help="land the sources from the live service as CSV"
+    )
+    command.add_argument("--output-dir", required=True)
     command.set_defaults(job=_download)
 
     command = commands.add_parser(
@@ -90,16 +119,26 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(job=_import_csv)
 
     command = commands.add_parser(
-        "model-data", parents=[csv_sources], help="write model_data.csv from CSV sources"
+        "model-data", parents=[csv_sources, model_output], help="build the model table from CSV"
     )
-    command.add_argument("--output-dir", required=True)
     command.set_defaults(job=_model_data)
 
-    command = commands.add_parser("explore", help="write the chart tables of a stored fact table")
-    command.add_argument("--facts", required=True, help="fact_table or fact_table.csv folder")
-    command.add_argument("--output-dir", required=True)
+    command = commands.add_parser(
+        "download-model-data", parents=[service, model_output], help="download, then model-data"
+    )
+    command.add_argument("--download-dir", required=True)
+    command.set_defaults(job=_download_model_data)
+
+    command = commands.add_parser(
+        "explore", parents=[stored_facts], help="write the chart tables of a stored fact table"
+    )
     command.set_defaults(job=_explore)
 
+    command = commands.add_parser(
+        "train", parents=[stored_facts], help="fit and compare the models on a stored fact table"
+    )
+    command.set_defaults(job=_train)
+
     command = commands.add_parser("run", help="run a query over the stored tables")
     command.add_argument("query", choices=catalog.queries(), metavar="query")
     command.add_argument("--data-dir", required=True)

@@ -35,19 +35,32 @@ def counted_examples(sources: Sources) -> DataFrame:
     return spread_copies(examples).select(DISASTER, *FEATURES, "label", COPIES)
 
 
+def _mark_further_labels(labelled: DataFrame) -> DataFrame:
+    """Add ``further``: the label, unless it is the lowest of its disaster."""
+    lowest = labelled.groupBy(DISASTER).agg(F.min("label").alias("lowest"))
+    marked = skew_safe_join(labelled, lowest, [DISASTER], "left")
+    return marked.withColumn("further", F.nullif("label", "lowest")).drop("lowest")
+
+
+def _split(examples: DataFrame) -> DataFrame:
+    return splits.split_rows(examples, identity=[DISASTER, *FEATURES, "further"]).drop("further")
+
+
 def split_examples(sources: Sources) -> DataFrame:
     """Like :func:`counted_examples`, but split 80 to 20 by row.
 
     A row is drawn by its disaster and features but not by its label, so it keeps its side when a
     cost is revised. Only a disaster's further, different summaries are told apart by their label.
     """
-    labels = _labels(sources.summaries)
-    lowest = labels.groupBy(DISASTER).agg(F.min("label").alias("lowest"))
-    labels = skew_safe_join(labels, lowest, [DISASTER])
-    labels = labels.withColumn("further", F.nullif("label", "lowest")).drop("lowest")
+    labels = _mark_further_labels(_labels(sources.summaries))
     features = count_copies(counted_declarations(sources), DISASTER, *FEATURES)
-    examples = _with_labels(features, labels, sources)
-    return splits.split_rows(examples, identity=[DISASTER, *FEATURES, "further"]).drop("further")
+    return _split(_with_labels(features, labels, sources))
+
+
+def split_fact_rows(facts: DataFrame) -> DataFrame:
+    """The same examples and split as :func:`split_examples`, from a finished fact table."""
+    label = F.zeroifnull(LOG_COST).alias("label")
+    return _split(_mark_further_labels(count_copies(facts, DISASTER, *FEATURES, label)))
 
 
 @dataclass(frozen=True)

@@ -133,7 +133,13 @@ def ablated_shap_summary(
 
 
 def shap_dependence(
-    spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()
+    spark: SparkSession,
+    data_dir: str,
+    settings: ForestSettings = ForestSettings(),
+    model_name: str = FOREST,
 ) -> DataFrame:
-    """Which lags, months and other numeric values raise or lower the forest's predicted cost."""
-    return attributions_by_value(*_fit_and_explain(spark, data_dir, FOREST, settings))
+    """Which lags, months and other numeric values raise or lower the forest's predicted cost.
+
+    Pass ``ABLATED_FOREST`` for their effects once declaration type no longer hides them.
+    """
+    return attributions_by_value(*_fit_and_explain(spark, data_dir, model_name, settings))

@@ -53,10 +53,12 @@ def test_downloads_are_imported_and_queried(tmp_path):
     main(["run", "fact_table", *tables, *output])
     main(["model-data", *downloads, *output])
     main(["explore", "--facts", str(tmp_path / "out" / "fact_table"), *output])
+    main(["train", "--facts", str(tmp_path / "out" / "fact_table"), *output])
 
     frequencies = pd.read_parquet(tmp_path / "out" / "state_frequency")
     assert sorted(frequencies.itertuples(index=False)) == [("AA", 2), ("BB", 1)]
     assert list(pd.read_parquet(tmp_path / "out" / "fact_table").pa_total_obligated_sum) == [7, 7]
     assert list(pd.read_parquet(tmp_path / "out" / "top_state_costs").mean_cost) == [7]
+    assert len(pd.read_parquet(tmp_path / "out" / "feature_importance")) == 6
     parts = (tmp_path / "out" / "model_data.csv").glob("*.csv")
     assert [cost for part in parts for cost in pd.read_csv(part).target_pa_cost] == [7, 7]
