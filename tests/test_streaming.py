@@ -9,17 +9,21 @@ import pytest
 from stormledger.models.forest import ForestSettings
 from stormledger.plans.modelling.scoring import CostModel
 from stormledger.schemas import DECLARATIONS, FEED_RESPONSES, PROJECTS, REFRESHES, SUMMARIES
+from stormledger.sources.keyed_table import KeyedTable
 from stormledger.sources.tables import read_table
 from stormledger.statements import statement
 from stormledger.streaming.costs import (
     stream_cost_scoring,
     stream_extreme_alerts,
     stream_latest_costs,
+    unraised_alerts,
 )
 from stormledger.streaming.feed import stream_feed_ingest
 from stormledger.streaming.totals import stream_monthly_declarations, stream_pa_rollup
+from stormledger.workspace import materialize
 from tests import odd_rows
 from tests.comparing import assert_matches_sql, assert_rows
+from tests.plans import plan_text
 from tests.tables import append_rows, declaration, page, refresh, responses, summary, write_tables
 
 
@@ -102,3 +106,18 @@ def test_streamed_scores_equal_the_saved_models_batch_scores(spark, tmp_path):
     model = CostModel.load(spark, f"{output_dir}/cost_scores/model")
     assert_rows(streamed, model.score(declarations.selectExpr("*", "1 AS copies")))
     assert streamed.where("predicted_cost IS NOT NULL").count() == declarations.count()
+
+
+@pytest.mark.parametrize(("size", "lookup"), [(4, "In("), (1500, "GreaterThanOrEqual(")])
+def test_an_alert_batch_looks_up_only_its_own_ids(spark, tmp_path, size, lookup):
+    def alerts(*span):
+        return spark.range(*span).selectExpr("id AS refresh_id", "id AS disaster_number")
+
+    raised = KeyedTable(spark, str(tmp_path), keys=())
+    raised.upsert(alerts(0, 50), "one")
+    raised.upsert(alerts(50, 100), "two")
+    assert "Aggregate" not in plan_text(raised.read())
+    watched = materialize(alerts(0, 5000).drop("refresh_id"), "watched")
+    new = unraised_alerts(alerts(98, 98 + size), watched, raised.read())
+    assert_rows(new, alerts(100, 98 + size))
+    assert all(lookup + key in plan_text(new) for key in ("refresh_id", "disaster_number"))
