@@ -5,6 +5,9 @@ values are counted first, and the distinct ones are dealt into narrow, ordered *
 about a thousandth of its values' magnitude wide. A running total over the band sizes tells at
 which sorted position every band starts, so each band is sorted on its own, and for a quantile
 only the one or two bands that hold its position are sorted at all.
+
+A band with more than ``MAX_BAND_VALUES`` distinct values is cut into as many parts. It spans at
+most 2^43 doubles, so no part can hold more than that either, however the values crowd.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,6 +25,7 @@ from stormledger.operators.joins import (
 )
 
 BANDS_PER_E_FOLD = 1024
+MAX_BAND_VALUES = 2**22
 MAX_ROWS_SORTED_IN_MEMORY = 100_000
 
 # Lifts the logarithm of the smallest positive double, about -744.4, above zero.
@@ -43,12 +47,16 @@ def _sorted_positions(
     bands to sort.
     """
     values = count_copies(not_null(rows, *keys, value), *keys, value)
-    values = values.withColumn("band", _band(value)).repartition(*keys, "band")
+    values, band = values.withColumn("band", _band(value)), [*keys, "band"]
 
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
     bands = (
-        values.groupBy(*keys, "band")
-        .agg(F.expr(f"sum({COPIES}) AS size"), F.expr(f"min({value}) AS least"))
+        values.groupBy(band)
+        .agg(
+            F.expr(f"sum({COPIES}) AS size"),
+            F.expr(f"min({value}) AS least"),
+            F.expr(f"if(count(*) > {MAX_BAND_VALUES}, max({value}) - min({value}), NULL) AS width"),
+        )
         .selectExpr(
             "*",
             f"sum(size) OVER ({group} ORDER BY least) AS stop",
@@ -58,10 +66,18 @@ def _sorted_positions(
         .where(wanted)
     )
 
-    band = f"PARTITION BY {', '.join([*keys, 'band'])} ORDER BY {value}"
+    part = F.expr(f"coalesce(floor(({value} - least) / width * {MAX_BAND_VALUES}), -1)")
+    members = skew_safe_join(values, bands, band).withColumn("part", part)
+    in_band = f"PARTITION BY {', '.join(band)}"
+    shifts = (
+        count_copies(members.where("part >= 0"), *band, "part")
+        .withColumn("shift", F.expr(f"sum({COPIES}) OVER ({in_band} ORDER BY part) - {COPIES}"))
+        .drop(COPIES)
+    )
+    in_part = f"sum({COPIES}) OVER ({in_band}, part ORDER BY {value})"
     return (
-        values.join(bands, [*keys, "band"])
-        .withColumn("stop", F.expr(f"start + sum({COPIES}) OVER ({band})"))
+        members.join(shifts, [*band, "part"], "left")
+        .withColumn("stop", F.expr(f"start + coalesce(shift, 0) + {in_part}"))
         .selectExpr(*keys, value, f"stop - {COPIES} AS start", "stop", "n")
     )
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.functions.money import to_cents
@@ -44,17 +44,16 @@ def reconcile_project_totals(joined: DataFrame, *kept: str) -> DataFrame:
     return _with_verdict(sides, "summary_pa - project_sum")
 
 
-def count_obligation_signs(projects: DataFrame) -> DataFrame:
-    """One row: the projects with a positive, zero, negative and missing amount."""
-    amount = F.col("total_obligated")
-    return projects.agg(
+def obligation_signs(amount: Column) -> list[Column]:
+    """Aggregates: the projects with a positive, zero, negative and missing ``amount``."""
+    return [
         F.count("*").alias("project_rows"),
         F.count_if(amount > 0).alias("positive_rows"),
         F.count_if(amount == 0).alias("zero_rows"),
         F.count_if(amount < 0).alias("negative_rows"),
         F.count_if(F.isnull(amount)).alias("missing_rows"),
         F.min(amount).alias("min_obligated"),
-    )
+    ]
 
 
 def _counted_reconciliation(sources: Sources) -> DataFrame:
@@ -87,4 +86,4 @@ def reconciliation_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def obligation_sign_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the assumption that every project has a positive obligation."""
-    return count_obligation_signs(Sources.stored(spark, data_dir).projects)
+    return Sources.stored(spark, data_dir).projects.agg(*obligation_signs(F.col("total_obligated")))

@@ -1,5 +1,7 @@
 """The cost targets of a funding summary."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,11 @@ def with_cost_targets(summaries: DataFrame) -> DataFrame:
     """Add the public assistance cost, the total recovery cost and ln(1 + cost) of each.
 
     Missing amounts count as 0. Housing and other-needs aid are already part of household aid and
-    are not added again. A cost of -1 or less has a null log.
+    are not added again. A cost of -1 or less has a null log, and a total beyond the range of a
+    double is the nearest finite one.
     """
     total = F.zeroifnull(IHP) + F.zeroifnull(PA) + F.zeroifnull(HMGP)
+    total = F.greatest(F.lit(-sys.float_info.max), F.least(F.lit(sys.float_info.max), total))
     costs = {PA_COST: F.zeroifnull(PA), COST: total}
     logs = {LOG_PA_COST: F.log1p(PA_COST), LOG_COST: F.log1p(COST)}
     return summaries.withColumns(costs).withColumns(logs)
