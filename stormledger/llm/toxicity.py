@@ -5,6 +5,7 @@ examples are dealt into folds, and each one's features come from a lexicon of th
 otherwise the trees would trust words that only look toxic by chance. The last fold calibrates.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,6 +27,7 @@ FOLDS = 4
 TOXIC_SCORE = 0.3
 
 _CONFIDENCE_Z = 1.96
+_LEADING_SHARE = 0.8
 
 ship_to_executors(__name__)
 
@@ -38,7 +40,7 @@ class ToxicitySettings:
     max_terms: int = 50_000
     trees: int = 20
     depth: int = 3
-    learning_rate: float = 0.3
+    learning_rate: float = 0.1
     seed: int = 0
 
 
@@ -140,6 +142,33 @@ def _learn_lexicons(examples: DataFrame, base_rate: float, max_terms: int) -> li
     return [{term: of[at] for term, of in top if of[at] > least} for at in range(FOLDS + 1)]
 
 
+def _without_bystanders(lexicons: list[Lexicon], examples: DataFrame) -> list[Lexicon]:
+    """Keep the terms that are among the strongest of at least two toxic texts of their lexicon.
+
+    The others only keep company with the terms that really make those texts toxic.
+    """
+
+    def leading_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader, votes = TermReader(), Counter()
+        for batch in batches:
+            for text, fold in zip(decoded(batch["text"]), batch["fold"].to_pylist()):
+                terms = reader.terms(text)
+                for at, lexicon in enumerate(lexicons):
+                    hits = [term for term in terms if term in lexicon and at != fold]
+                    lead = _LEADING_SHARE * max(map(lexicon.get, hits), default=0)
+                    votes.update((at, term) for term in hits if lexicon[term] >= lead)
+        if votes:
+            yield pa.record_batch([*zip(*votes), list(votes.values())], ["lexicon", "term", "votes"])
+
+    toxic = examples.where("label = 1").select("fold", columns.text_bytes())
+    votes = toxic.mapInArrow(leading_terms, "lexicon long, term string, votes long")
+    leading = votes.groupBy("lexicon", "term").agg(F.sum("votes").alias("votes")).where("votes > 1")
+    kept = [{} for _ in lexicons]
+    for at, term, _ in leading.collect():
+        kept[at][term] = lexicons[at][term]
+    return kept
+
+
 def _calibrate(held_back: DataFrame) -> IsotonicRegressionModel:
     """Two anchors at the ends define the curve even if the fold lacks one kind of example."""
     ends = [{"raw_score": end, "label": end} for end in (0.0, 1.0)]
@@ -162,7 +191,8 @@ def fit_toxicity_model(
         base_rate, kinds = examples.agg(F.avg("label"), kinds).first()
         if kinds < 2:
             return ToxicityModel(base_rate or 0.0)
-        *out_of_fold, lexicon = _learn_lexicons(examples, base_rate, settings.max_terms)
+        lexicons = _learn_lexicons(examples, base_rate, settings.max_terms)
+        *out_of_fold, lexicon = _without_bystanders(lexicons, examples)
         features = _features(out_of_fold, F.col("fold")).alias("features")
         featured = steps.store(examples.select("label", "fold", features), "features")
         # The bounded sample is a few megabytes. One sorted partition makes the fit repeatable.
@@ -172,7 +202,7 @@ def fit_toxicity_model(
             maxDepth=settings.depth,
             stepSize=settings.learning_rate,
             maxBins=256,
-            minInstancesPerNode=5,
+            minInstancesPerNode=10,
             seed=settings.seed,
         ).fit(featured.where(for_trees))
         calibration = _calibrate(_with_raw_score(featured.where(~for_trees), trees))

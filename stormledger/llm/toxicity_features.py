@@ -43,7 +43,7 @@ _LEET = str.maketrans(
 _EDGE_PUNCTUATION = string.punctuation.replace("$", "") + "«»“”„‘’¡¿…"
 _NOT_LETTER = re.compile(r"[\W\d_]")
 _STRETCHED = re.compile(r"(.)\1\1+")
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = range(4, 8)
 _STRONG, _MILD = 0.8, 0.5
 _STRENGTH_STEPS = 255
 _MEMO_TOKENS = 600_000
