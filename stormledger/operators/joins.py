@@ -120,7 +120,8 @@ def broadcast_if_small(
     The size is measured on an executor, and of a table that is too large no value is collected.
     """
     head = table.limit(max_rows + 1).select(F.struct("*").alias("row"))
-    fits = f"count(*) OVER () <= {max_rows} AND sum(octet_length(string(row))) OVER () <= {max_bytes}"
+    size = "sum(octet_length(string(row))) OVER ()"
+    fits = f"count(*) OVER () <= {max_rows} AND {size} <= {max_bytes}"
     rows = head.select(F.when(F.expr(fits), F.col("row"))).toArrow().column(0)
     if rows.null_count:
         return table

@@ -43,7 +43,10 @@ def plan_pulls(spark: SparkSession, service_url: str = SERVICE_URL) -> DataFrame
 
 
 def download_pulls(
-    pulls: DataFrame, output_dir: str, client: FeedClient = FeedClient(), route: Column | None = None
+    pulls: DataFrame,
+    output_dir: str,
+    client: FeedClient = FeedClient(),
+    route: Column | None = None,
 ) -> DataFrame:
     """Fetch and land the pulls of the sources that ``output_dir`` lacks; report on all three."""
     spark = pulls.sparkSession

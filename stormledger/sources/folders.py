@@ -19,7 +19,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def replacing_writer(rows: DataFrame, finished: bool = True) -> DataFrameWriter:
-    """A writer that replaces earlier output and marks it ``finished``, whatever the session says."""
+    """A writer that replaces earlier output and marks it if ``finished``, on any session."""
     writer = rows.write.mode("overwrite")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
 
