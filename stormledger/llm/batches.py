@@ -13,11 +13,13 @@ SLICE_BYTES = 1024 * 1024
 ship_to_executors(__name__)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut so that a slice holds at most a megabyte of ``column`` plus one row."""
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut so that a slice holds at most ``max_bytes`` of ``column`` plus one row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
-        _, starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)
+        _, starts = np.unique((np.cumsum(sizes) - sizes) // max_bytes, return_index=True)
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
 

@@ -1,29 +1,27 @@
 """Token ids of whole documents, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
-import re
 from collections.abc import Iterator, Sequence
-from itertools import filterfalse
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from stormledger.llm import columns
-from stormledger.llm.batches import decoded, slices
+from stormledger.llm.batches import slices
 from stormledger.workspace import ship_to_executors
 
 ID_TYPE = np.dtype("<u4")
 
-# A space that follows a visible character. Word-splitting tokenizers never merge across it.
-_WORD_GAP = re.compile(r" (?<=[^\s\u180e] )")
-_PROBE = "It's  a Test,\n\n of 1234 \t gaps   and é ΣΑΣ 字 ~ ends. "
-_SEPARATOR = " ~"
-_WORDS_PER_CALL = 256
-_STRETCH_CHARACTERS = 1_000_000
-_MEMO_BYTES = 128 * 1024 * 1024
-_MEMO_ENTRY_BYTES = 150
+_PROBE = "It's  a Test,\n\n of 1234 \t gaps.\nAnd   é ΣΑΣ 字 ~ the U.S.A., ends. ".encode()
+_SEPARATOR = b" ~"
+_WORDS_PER_CALL = 128
+_TEXT_BYTES_AT_ONCE = 6 * 1024 * 1024
+_MEMO = pa.schema({"word": pa.binary(), "ids": pa.binary()})
+_MEMO_BYTES = 64 * 1024 * 1024
 
 ship_to_executors(__name__)
 
@@ -38,6 +36,36 @@ def vocabulary_size(path: str) -> int:
     return max(Tokenizer.from_file(path).get_vocab().values()) + 1
 
 
+def _bytes_and_offsets(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def _binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Where a text starts or ends, and where a word of UTF-8 bytes is followed by a break.
+
+    A break is a space or line feed after a visible character, or a comma or stop after a letter.
+    """
+    after_letter = np.zeros(len(data) + 3, bool)
+    after_letter[1:-2] = (data | 0x20) - ord("a") < 26
+    after_visible = np.zeros(len(data) + 3, bool)
+    after_visible[1:-2] = (data > 0x20) & (data < 0x7F)
+    # No white space is among the two-byte and three-byte characters that start like this.
+    after_visible[2:-1] |= (data > 0xC2) & (data < 0xE0)
+    after_visible[3:] |= (data == 0xE0) | (data > 0xE3)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-1] = after_visible[:-3] & ((data == ord(" ")) | (data == ord("\n")))
+    is_cut[:-1] |= after_letter[:-3] & ((data == ord(",")) | (data == ord(".")))
+    is_cut[text_offsets] = True
+    return np.flatnonzero(is_cut)
+
+
 class WordEncoder:
     """Gives the tokenizer's own ids several times faster, by asking it once per distinct word.
 
@@ -49,68 +77,80 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = id_type
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = _MEMO.empty_table()
         self._separator = self._ids(_SEPARATOR)
-        self._by_word = b"".join(self._stretches(_PROBE)) == self._ids(_PROBE).tobytes()
+        self.by_word = self._by_word(pa.array([_PROBE]))[0].as_py() == self._ids(_PROBE).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, packed."""
-        return b"".join(self._stretches(text)) if self._by_word else self._ids(text).tobytes()
+    def encode(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed ids of each UTF-8 text."""
+        if self.by_word:
+            return self._by_word(texts)
+        return pa.array([self._ids(text).tobytes() for text in texts.to_pylist()], pa.binary())
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    def _ids(self, text: bytes) -> np.ndarray:
+        texts = [text.decode("utf-8", "replace")]
+        (encoding,) = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return np.array(encoding.ids, self._id_type)
 
-    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
-        """Encode many words in one call, unless the separator's id cannot tell them apart."""
+    def _encode_spaced(self, words: Sequence[bytes]) -> list[bytes]:
+        """Words that start with a space, in one call unless the separator cannot part them."""
         if len(self._separator) == 1:
-            ids = self._ids(" " + f"{_SEPARATOR} ".join(words) + _SEPARATOR)
+            ids = self._ids(_SEPARATOR.join(words) + _SEPARATOR)
             ends = (np.flatnonzero(ids == self._separator[0]) * ids.itemsize).tolist()
             if len(ends) == len(words):
                 packed, width = ids.tobytes(), ids.itemsize
                 return [packed[last + width : end] for last, end in zip([-width, *ends], ends)]
-        return [self._ids(f" {word}").tobytes() for word in words]
-
-    def _look_up(self, words: list[str]) -> bytes:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        unknown = list(set(filterfalse(self._memo.__contains__, words)))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[first : first + _WORDS_PER_CALL]
-            encoded = self._encode_words(some)
-            self._memo.update(zip(some, encoded))
-            self._memo_bytes += _MEMO_ENTRY_BYTES * len(some) + sum(map(len, some + encoded))
-        return b"".join(map(self._memo.__getitem__, words))
-
-    def _stretches(self, text: str) -> Iterator[bytes]:
-        start = 0
-        while start < len(text):
-            gap = _WORD_GAP.search(text, start + _STRETCH_CHARACTERS)
-            end = gap.start() if gap else len(text)
-            first, *later = _WORD_GAP.split(text[start:end])
-            yield self._ids(first).tobytes()
-            yield self._look_up(later)
-            start = end
+        return [self._ids(word).tobytes() for word in words]
+
+    def _encode_words(self, words: list[bytes]) -> pa.BinaryArray:
+        is_spaced = [word[0] == 0x20 and word[-1] > 0x20 for word in words]
+        waiting = compress(words, is_spaced)
+        calls = iter(lambda: list(islice(waiting, _WORDS_PER_CALL)), [])
+        together = chain.from_iterable(map(self._encode_spaced, calls))
+        ids = [
+            next(together) if spaced else self._ids(word).tobytes()
+            for word, spaced in zip(words, is_spaced)
+        ]
+        return pa.array(ids, pa.binary())
+
+    def _look_up(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of distinct words. Those that the memo lacks are encoded and added to it."""
+        if self._memo.nbytes > _MEMO_BYTES:
+            self._memo = _MEMO.empty_table()
+        places = pc.index_in(self._memo["word"], words)
+        known = places.drop_null().to_numpy()
+        known_ids = self._memo["ids"].filter(places.is_valid())
+        new = np.delete(np.arange(len(words)), known)
+        new_ids = self._encode_words(words.take(new).to_numpy(zero_copy_only=False).tolist())
+        learnt = pa.table([words.take(new), new_ids], schema=_MEMO)
+        self._memo = pa.concat_tables([self._memo, learnt]).combine_chunks()
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.append(known, new).argsort())
+
+    def _by_word(self, texts: pa.BinaryArray) -> pa.BinaryArray:
+        data, text_offsets = _bytes_and_offsets(texts)
+        word_offsets = _word_offsets(data, text_offsets)
+        words = _binary_array(data, word_offsets).dictionary_encode()
+        ids, id_offsets = _bytes_and_offsets(self._look_up(words.dictionary).take(words.indices))
+        return _binary_array(ids, id_offsets[word_offsets.searchsorted(text_offsets)])
 
 
 def tokenize(docs: DataFrame, path: str, end_id: int, id_type: np.dtype = ID_TYPE) -> DataFrame:
     """``doc_id`` and ``ids``: the ids of the whole text and then ``end_id``, packed as ``id_type``.
 
     No special tokens are added. The vocabulary file is read where the application starts and is
-    sent to the executors.
+    sent to the executors, where each Python worker keeps its encoder from one task to the next.
     """
     with open(path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(file.read(), id_type))
     ending = np.array([end_id], id_type).tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(definition.value, id_type)
-        for batch in slices(batches, "text"):
-            ids = [encoder.encode(text) + ending for text in decoded(batch["text"])]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+        for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
+            ids = encoder.value.encode(batch["text"].cast(pa.binary()))
+            ended = pc.binary_join_element_wise(ids, ending, b"")
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
     texts = docs.select(columns.doc_id(), columns.text_bytes())
     return texts.mapInArrow(encode, "doc_id long, ids binary")

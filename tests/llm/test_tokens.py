@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
@@ -13,7 +14,7 @@ from stormledger.llm.tokenizing import WordEncoder, tokenizer_file
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, rows_of
 
 FRAGMENTS = [
-    *" \n\t\r\x1c\x85\xa0\u180e\u2003\u0301~.'Σé字😀0",
+    *" \n\t\r\x1c\x85\xa0\u180e\u2003\u0301~.,'Σéà字क\u3000😀0",
     *[" ", " ", " ~", "'s", "the", "Word", "<|endoftext|>", "<|startoftext|>"],
 ]
 
@@ -22,20 +23,27 @@ def unpack(ids):
     return np.frombuffer(ids, "<u4").tolist()
 
 
+def encoded(encoder, texts):
+    sliced = pa.array(["not this one", *texts], pa.binary())[1:]
+    return list(map(unpack, encoder.encode(sliced).to_pylist()))
+
+
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, TOKEN_FILE_TOKENIZER])
 def test_encoding_by_word_gives_the_tokenizers_own_ids(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder, chance = WordEncoder(tokenizer.to_str()), random.Random(0)
-    assert encoder._by_word
-    for _ in range(3000):
-        text = "".join(chance.choices(FRAGMENTS, k=chance.randrange(20)))
-        assert unpack(encoder.encode(text)) == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoder.by_word
+    for _ in range(1500):
+        texts = ["".join(chance.choices(FRAGMENTS, k=chance.randrange(20))) for _ in range(3)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoded(encoder, texts) == expected
+    assert encoded(encoder, ["", ""]) == [[], []]
 
 
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts():
     vocabulary = {"a": 0, " ": 1, "a ": 2}
     encoder = WordEncoder(Tokenizer(models.BPE(vocabulary, [("a", " ")])).to_str())
-    assert unpack(encoder.encode("a a a")) == [2, 2, 0]
+    assert encoded(encoder, ["a a a"]) == [[2, 2, 0]]
 
 
 def test_stream_vbyte_layout_and_round_trip():
@@ -75,6 +83,6 @@ def test_files_hold_all_ids_in_document_order(spark, tmp_path):
 
 
 def test_an_empty_table_gives_a_folder_without_parts(spark, tmp_path):
-    folder = str(tmp_path / "tokens")
-    token_files.write_token_files(documents(spark, []), folder, tokenizer_file(PACKING_TOKENIZER), 0)
+    path, folder = tokenizer_file(PACKING_TOKENIZER), str(tmp_path / "tokens")
+    token_files.write_token_files(documents(spark, []), folder, path, 0)
     assert token_files.read_token_files(spark, folder).isEmpty()
