@@ -1,4 +1,4 @@
-"""Transducers that undo the disguises of identifiers and remember where each character came from."""
+"""Transducers that undo the disguises of identifiers and keep track of all offsets."""
 
 import re
 import unicodedata
@@ -76,7 +76,7 @@ class Rewriting:
 
 
 class _AsciiTwins(dict):
-    """A table for ``str.translate`` that looks each character up in Unicode when it is first met."""
+    """A table for ``str.translate`` that looks a character up in Unicode on first use."""
 
     def __missing__(self, code: int) -> int:
         digit = unicodedata.decimal(chr(code), None)

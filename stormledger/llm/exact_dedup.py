@@ -56,7 +56,7 @@ def _describe_runs(rows: DataFrame, within: str, size: Column) -> DataFrame:
 
 
 def _sort_into_runs(docs: DataFrame, carried: list[Column], range_bytes: int) -> DataFrame:
-    """The runs of each range. Only the first row of a run that a splitter may cut keeps its text."""
+    """The runs of each range. Only the head of a run that a splitter may cut keeps its text."""
     bounds = _draw_splitters(docs, range_bytes)
     cut_contents = literal_array([bound.rpartition(" ")[0] for bound in bounds], "string")
     content_key, index = F.col("content_key"), F.col("range")

@@ -58,7 +58,7 @@ def _labelled(rows: DataFrame, labels: DataFrame, key: str, name: str) -> DataFr
 
 
 def _pivot_pairs(nodes: DataFrame) -> DataFrame:
-    """Each node with the most typical node of each of its buckets: that with the least of its own."""
+    """Each node with the pivot of each of its buckets: the node with the least private weight."""
     members = nodes.withColumn("band", F.explode("bands"))
     typical = F.min(F.struct(F.col("private") / F.col("total"), "total", "node"))["node"]
     pivots = members.groupBy("band").agg(typical.alias("host"), F.count("*").alias("size"))
@@ -109,7 +109,8 @@ def _prefix_pairs(prefixes: DataFrame) -> DataFrame:
         .groupBy("node", "class", "total")
         .agg(F.max("room").alias("room"))
     )
-    return skew_safe_join(visits, hosts.groupBy("host", "class").agg(*extent), ["class"]).where(fits)
+    members = hosts.groupBy("host", "class").agg(*extent)
+    return skew_safe_join(visits, members, ["class"]).where(fits)
 
 
 def _classify(nodes: DataFrame, vectors: DataFrame, threshold: float, steps: Steps) -> DataFrame:

@@ -6,7 +6,6 @@ k-th score found there then decides, by the stopping test, which other cells it
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,8 +124,9 @@ def _search(
         if candidates.num_rows and queries.num_rows:
             vectors = _matrix(candidates["vector"], projection.width)
             searcher = Searcher(projection, candidates["vec_id"].to_numpy(), vectors)
-            asked = zip(queries["query_id"].to_pylist(), queries["floor"].to_pylist())
-            for (query_id, floor), query in zip(asked, _matrix(queries["vector"], projection.width)):
+            asked = _matrix(queries["vector"], projection.width)
+            floors = queries["floor"].to_pylist()
+            for query_id, query, floor in zip(queries["query_id"].to_pylist(), asked, floors):
                 ids, scores = searcher.search(query_id, query, k, floor)
                 found.append((np.full(len(ids), query_id), ids, scores))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
@@ -151,7 +151,7 @@ def nearest_neighbours(
     candidates, queries = _usable(embeddings), _usable(queries)
     width = F.max(F.size("vector"))
     count, own_width, longest = candidates.agg(F.count("*"), width, F.max("squared_length")).first()
-    queries = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector"))
+    queries = queries.groupBy("vec_id").agg(F.max("vector")).toDF("query_id", "vector")
     if not count or not (query_width := queries.agg(width).first()[0]):
         fields = "query_id long, rank int, vec_id long, score double"
         return literal_table(embeddings.sparkSession, [], fields)

@@ -15,7 +15,7 @@ _STEPS_PER_LENGTH = 3
 
 
 class Pack(NamedTuple):
-    """``repeats`` sequences that each hold, for every (length, times) in ``runs``, so many pieces."""
+    """``repeats`` alike sequences. Each of the ``runs`` is a length and how often it occurs."""
 
     runs: tuple[tuple[int, int], ...]
     repeats: int

@@ -5,7 +5,6 @@ mapped back to the characters of the source. Both jobs are one pass without a sh
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,9 +17,7 @@ from stormledger.llm.deobfuscation import Deobfuscated
 from stormledger.llm.identifiers import KINDS, Span, find_identifiers
 from stormledger.workspace import ship_to_executors
 
-_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
-)
+_SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
 
 ship_to_executors(__name__)
 
@@ -69,7 +66,7 @@ def find_pii(docs: DataFrame) -> DataFrame:
     A null or empty text has none. Each row is judged by itself, whatever its id, and an input
     column called ``spans`` is replaced.
     """
-    return docs.withColumn("spans", _per_text(personal_spans, _SPANS))
+    return docs.withColumn("spans", _per_text(personal_spans, pa.list_(pa.struct(_SPAN))))
 
 
 def redact_pii(docs: DataFrame) -> DataFrame:

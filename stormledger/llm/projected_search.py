@@ -34,7 +34,8 @@ def chi_square_quantile(probability: float, freedom: int) -> float:
     low, high = 0.0, 10.0 * freedom + 100
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, freedom) < probability else (low, middle)
+        too_low = chi_square_cdf(middle, freedom) < probability
+        low, high = (middle, high) if too_low else (low, middle)
     return high
 
 

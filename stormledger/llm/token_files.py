@@ -176,7 +176,7 @@ def read_part(folder_uri: str, name: str) -> Iterator[tuple[int | None, np.ndarr
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document: ``doc_id``, ``start`` (the tokens before it) and its packed ``ids``."""
+    """Every stored document: ``doc_id``, ``start`` (the tokens before it) and packed ``ids``."""
     folder_uri = qualified_uri(spark, folder)
     schema = pa.schema({"doc_id": pa.int64(), "start": pa.int64(), "ids": pa.binary()})
 

@@ -5,6 +5,7 @@ examples are dealt into folds, and each one's features come from a lexicon of th
 otherwise the trees would trust words that only look toxic by chance. The last fold calibrates.
 """
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stormledger.llm import columns
@@ -51,7 +52,8 @@ def _features(lexicons: list[Lexicon], choice: Column) -> Column:
         readers = [FeatureReader(lexicon) for lexicon in lexicons]
         for texts, choices in batches:
             rows = zip(decoded(texts), choices.to_pylist())
-            yield pa.array([readers[at].features(text) for text, at in rows], pa.list_(pa.float64()))
+            features = [readers[at].features(text) for text, at in rows]
+            yield pa.array(features, pa.list_(pa.float64()))
 
     return array_to_vector(F.arrow_udf(read, "array<double>")(columns.text_bytes(), choice))
 
@@ -88,6 +90,23 @@ class ToxicityModel:
         """The rows that score below ``threshold``, unchanged."""
         return columns.unpacked(self._scored(docs).where(F.col("score") < threshold))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the new folder ``path``, for scoring further corpora."""
+        if self.trees is not None:
+            self.trees.save(f"{path}/trees")
+            self.calibration.save(f"{path}/calibration")
+        line = {"value": json.dumps([self.base_rate, self.lexicon])}
+        literal_table(spark, [line], "value string").write.text(f"{path}/lexicon")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read what :meth:`save` stored."""
+        base_rate, lexicon = json.loads(spark.read.text(f"{path}/lexicon").first().value)
+        if lexicon is None:
+            return cls(base_rate)
+        trees = GBTClassificationModel.load(f"{path}/trees")
+        return cls(base_rate, lexicon, trees, IsotonicRegressionModel.load(f"{path}/calibration"))
+
 
 def _distinct_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings) -> DataFrame:
     """The sampled ``text`` and ``label`` in a ``fold``, with one of each family of near copies.
@@ -98,12 +117,13 @@ def _distinct_examples(docs: DataFrame, labels: DataFrame, settings: ToxicitySet
 
     def families(texts: pa.Array) -> pa.Array:
         hashed = map(shingle_hashes, decoded(texts))
-        keys = [[int(shingles.min()) >> 1, int(scramble(shingles).min()) >> 1] for shingles in hashed]
+        keys = [[int(each.min()) >> 1, int(scramble(each).min()) >> 1] for each in hashed]
         return pa.array(keys, pa.list_(pa.int64()))
 
     known = labels.where(F.col("toxic").isNotNull()).groupBy(columns.doc_id())
     known = known.agg(F.max(F.col("toxic").cast("int") != 0).cast("double").alias("label"))
-    sample = known.orderBy(columns.uniform("doc_id", seed=settings.seed)).limit(settings.max_examples)
+    draw = columns.uniform("doc_id", seed=settings.seed)
+    sample = known.orderBy(draw).limit(settings.max_examples)
     examples = docs.select(columns.doc_id(), columns.text()).join(F.broadcast(sample), "doc_id")
     family = F.arrow_udf(families, "array<long>")(columns.text_bytes())
     examples = examples.withColumn("family", family)
@@ -134,7 +154,7 @@ def _learn_lexicons(examples: DataFrame, base_rate: float, max_terms: int) -> li
     )
     counted = [F.col("fold") != fold for fold in range(FOLDS + 1)]
     toxic = F.col("label") == 1
-    strengths = F.array(*(_strength(F.count_if(rows & toxic), F.count_if(rows)) for rows in counted))
+    strengths = F.array(*(_strength(F.count_if(use & toxic), F.count_if(use)) for use in counted))
     terms = listed.withColumn("term", F.explode("terms")).groupBy("term").agg(strengths.alias("of"))
     least = base_rate + (1 - base_rate) / 5
     telling = terms.where(F.array_max("of") > least)
@@ -158,7 +178,8 @@ def _without_bystanders(lexicons: list[Lexicon], examples: DataFrame) -> list[Le
                     lead = _LEADING_SHARE * max(map(lexicon.get, hits), default=0)
                     votes.update((at, term) for term in hits if lexicon[term] >= lead)
         if votes:
-            yield pa.record_batch([*zip(*votes), list(votes.values())], ["lexicon", "term", "votes"])
+            tallies = [*zip(*votes), list(votes.values())]
+            yield pa.record_batch(tallies, ["lexicon", "term", "votes"])
 
     toxic = examples.where("label = 1").select("fold", columns.text_bytes())
     votes = toxic.mapInArrow(leading_terms, "lexicon long, term string, votes long")

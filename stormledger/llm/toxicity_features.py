@@ -1,4 +1,4 @@
-"""The dense features that toxicity is scored on. They depend on the text alone, and on all of it."""
+"""The dense features that toxicity is scored on. They depend on the whole text and nothing else."""
 
 import math
 import re
@@ -54,7 +54,7 @@ ship_to_executors(__name__)
 
 
 def plain_word(token: str) -> tuple[str, bool]:
-    """A token in lower case without disguises such as ``1d!0t`` or ``baaad``; whether it had one."""
+    """A token in lower case without disguises like ``1d!0t`` or ``baaad``; whether it had one."""
     word = plain = token.strip(_EDGE_PUNCTUATION).lower()
     if not word.isascii():
         word = fold_homoglyphs(word)

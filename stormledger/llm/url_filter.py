@@ -64,7 +64,7 @@ def url_tokens(url: Column) -> Column:
 
 
 def url_list(spark: SparkSession, verdicts: dict[str, str]) -> DataFrame:
-    """A short curated list, such as ``{"example.com/ads/": BLOCK}``, as ``rule`` and ``verdict``."""
+    """A short curated list like ``{"example.com/ads/": BLOCK}`` as ``rule`` and ``verdict``."""
     entries = [{"rule": rule, "verdict": verdict} for rule, verdict in verdicts.items()]
     return literal_table(spark, entries, "rule string, verdict string")
 
@@ -100,7 +100,7 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def _candidates(examples: DataFrame, min_count: int, settings: MiningSettings) -> DataFrame | None:
-    """The frequent combinations of blocked URLs with their anchors; None if no token is frequent."""
+    """The frequent combinations of blocked URLs with their anchors; None if there are none."""
     postings = examples.select("url", "blocked", F.explode("tokens").alias("token"))
     counts = postings.groupBy("token").agg(
         F.count("*").alias("urls"), F.count_if("blocked").alias("support")
@@ -125,7 +125,7 @@ def mine_block_rules(examples: DataFrame, settings: MiningSettings = MiningSetti
     """The rules that ``examples`` (``url``, ``blocked``) bear out, with the ``RULE_FIELDS``.
 
     Each distinct URL counts once, as blocked if most of its labels say so; null labels are left
-    out. A rule that merely lengthens another is pruned. Without blocked examples there are no rules.
+    out. A rule that merely lengthens another is pruned. No blocked examples give no rules.
     """
     votes = examples.where(F.col("blocked").isNotNull()).select(_url(), "blocked").groupBy("url")
     examples = votes.agg((F.avg(F.col("blocked").cast("int")) > 0.5).alias("blocked"))

@@ -35,7 +35,8 @@ def brute_force(texts, floor):
     links = [
         (a, b)
         for (a, left), (b, right) in itertools.combinations(enumerate(vectors), 2)
-        if not left.keys().isdisjoint(right) and (left & right).total() >= 0.8 * (left | right).total()
+        if not left.keys().isdisjoint(right)
+        and (left & right).total() >= 0.8 * (left | right).total()
     ]
     return components(range(len(texts)), links)
 

@@ -95,5 +95,6 @@ def test_finding_and_redacting_rows(spark):
     assert [(doc_id, list(map(tuple, spans))) for doc_id, spans in found if spans] == [
         (7, [("email", 3, 19, True), ("email", 5, 19, False), ("ip", 23, 31, False)])
     ]
-    assert rows_of(redact_pii(docs), "doc_id", "text") == [*ODD_DOCUMENTS, (7, "to [EMAIL] or [IP]")]
+    redacted = rows_of(redact_pii(docs), "doc_id", "text")
+    assert redacted == [*ODD_DOCUMENTS, (7, "to [EMAIL] or [IP]")]
     assert find_pii(documents(spark, [])).collect() == []
