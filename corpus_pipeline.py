@@ -5,18 +5,21 @@ and works on all that the stage before it kept. All but the last return the colu
 Nulls, repeated rows and empty tables are treated as each operator's docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stormledger.llm.exact_dedup import drop_exact_duplicates
 from stormledger.llm.mixing import balanced_weights, mix_sources
 from stormledger.llm.near_dedup import drop_near_duplicates
-from stormledger.llm.packing import place_pieces
+from stormledger.llm.packing import place_pieces, stored_order
 from stormledger.llm.queries import (
     PACKING_WINDOW,
     read_corpus_table,
     stored_labels_model,
     training_pieces,
 )
+from stormledger.session import build_session
 from stormledger.workspace import output_path, store
 
 
@@ -41,8 +44,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces of token ids, and give each its place in a sequence."""
-    return place_pieces(training_pieces(docs), PACKING_WINDOW)
+    """Pack the documents' token ids into sequences that follow the order of the mixture."""
+    return place_pieces(training_pieces(docs), PACKING_WINDOW, order=stored_order(docs))
 
 
 STAGES = [
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), output_path(spark, output_dir, name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds documents and labels")
+    parser.add_argument("--output-dir", required=True)
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data_dir, args.output_dir)

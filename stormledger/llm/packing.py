@@ -16,6 +16,8 @@ from stormledger.llm.numbering import with_offset
 from stormledger.llm.packing_plan import Pack, plan_packs
 from stormledger.llm.scratch import literal_table, stored
 from stormledger.llm.tokenizing import ID_TYPE, tokenize
+from stormledger.operators.joins import skew_safe_join
+from stormledger.operators.ranking import with_global_rank
 
 _RUN_FIELDS = "length long, first long, pieces long, times long, sequence long, run_offset long"
 
@@ -57,32 +59,60 @@ def _runs(packs: Sequence[Pack]) -> list[dict]:
     return runs
 
 
-def place_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
-    """The pieces with their ``sequence_id`` and their ``offset`` in it, both gapless from 0.
-
-    Least squares plans sequences of up to ``depth`` pieces; its work grows with the window to the
-    power of ``depth``, so take 2 for windows beyond a few thousand. Pieces of one length are dealt
-    out in the order of a hash, by many tasks. Columns besides ``doc_id``, ``start`` and ``length``
-    travel along, so drop the ``ids`` first if only the layout is wanted.
-    """
-    pieces = stored(pieces, "pieces")
+def _layout(pieces: DataFrame, window: int, depth: int) -> DataFrame:
+    """Plan from the histogram, and deal the pieces of each length out in the order of a hash."""
     histogram = np.zeros(window + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
     # The plan has a few packs for each length, however many pieces there are.
     runs = literal_table(pieces.sparkSession, _runs(plan_packs(histogram, depth)), _RUN_FIELDS)
 
-    keyed = pieces.select(columns.whole_row(), "doc_id", "start", "length")
-    identity = ["doc_id", "start"]
-    numbered = with_offset(keyed, "number", "length", columns.uniform(*identity), identity, F.lit(1))
+    shuffled, ties = columns.uniform("doc_id", "start"), ["doc_id", "start", "piece"]
+    numbered = with_offset(pieces, "number", "length", shuffled, ties, F.lit(1))
     place, times = F.col("number") - F.col("first"), F.col("times")
-    in_runs = numbered.join(F.broadcast(runs), "length").where(place.between(0, F.col("pieces") - 1))
-    placed = in_runs.withColumns(
-        {
-            "sequence_id": F.col("sequence") + F.call_function("div", place, times),
-            "offset": F.col("run_offset") + place % times * F.col("length"),
-        }
+    in_runs = numbered.join(F.broadcast(runs), "length")
+    return in_runs.where(place.between(0, F.col("pieces") - 1)).select(
+        *ties,
+        (F.col("sequence") + F.call_function("div", place, times)).alias("sequence_id"),
+        (F.col("run_offset") + place % times * F.col("length")).alias("offset"),
+    )
+
+
+def _renumbered(layout: DataFrame, order: DataFrame) -> DataFrame:
+    """Number the sequences by the position of the document that has their longest piece."""
+    layout = stored(layout, "layout")
+    positions = order.groupBy("doc_id").agg(F.min("position").alias("position"))
+    openers = skew_safe_join(layout.where("offset = 0"), positions, ["doc_id"], "left")
+    ranks = with_global_rank(openers, "rank", ["position", "start", "sequence_id"])
+    ranked = layout.join(ranks.select("sequence_id", "rank"), "sequence_id")
+    return ranked.withColumn("sequence_id", F.col("rank") - 1)
+
+
+def stored_order(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with a ``position`` that sorts like the files and rows it is read from."""
+    position = F.struct(
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
     )
+    return docs.select(columns.doc_id(), position.alias("position"))
+
+
+def place_pieces(
+    pieces: DataFrame, window: int, depth: int = 3, order: DataFrame | None = None
+) -> DataFrame:
+    """The pieces with their ``sequence_id`` and their ``offset`` in it, both gapless from 0.
+
+    Least squares plans sequences of up to ``depth`` pieces; its work grows with the window to the
+    power of ``depth``, so take 2 for windows beyond a few thousand. With an ``order`` (``doc_id``,
+    ``position``), such as that of a mixture, the sequences follow it by their longest piece.
+
+    All columns travel along through one shuffle, so drop the ``ids`` if only the layout is wanted.
+    """
+    pieces = pieces.select(columns.whole_row(), F.monotonically_increasing_id().alias("piece"))
+    pieces = stored(pieces, "pieces")
+    layout = _layout(pieces.select("piece", "row.doc_id", "row.start", "row.length"), window, depth)
+    placed = pieces.join(layout if order is None else _renumbered(layout, order), "piece")
     return columns.unpacked(placed, "sequence_id", "offset")
 
 
