@@ -21,7 +21,8 @@ from stormledger.llm import columns
 from stormledger.llm.batches import decoded, slices
 from stormledger.llm.scratch import literal_table, temporary_steps
 from stormledger.llm.shingles import scramble, shingle_hashes
-from stormledger.llm.toxicity_features import FeatureReader, Lexicon, TermReader
+from stormledger.llm.toxicity_features import Lexicon, Words, text_features
+from stormledger.operators.reports import union_all
 from stormledger.workspace import ship_to_executors
 
 FOLDS = 4
@@ -29,6 +30,7 @@ TOXIC_SCORE = 0.3
 
 _CONFIDENCE_Z = 1.96
 _LEADING_SHARE = 0.8
+_TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
 
 ship_to_executors(__name__)
 
@@ -45,17 +47,14 @@ class ToxicitySettings:
     seed: int = 0
 
 
-def _features(lexicons: list[Lexicon], choice: Column) -> Column:
-    """The feature vector of each text, by the lexicon that ``choice`` numbers."""
+def _features(lexicon: Lexicon) -> Column:
+    def read(texts: pa.Array) -> pa.Array:
+        batches = slices([pa.record_batch({"text": texts})], "text", _TEXT_BYTES_AT_ONCE)
+        rows = [row for batch in batches for row in text_features(batch["text"], lexicon)]
+        return pa.array(rows, pa.list_(pa.float64()))
 
-    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        readers = [FeatureReader(lexicon) for lexicon in lexicons]
-        for texts, choices in batches:
-            rows = zip(decoded(texts), choices.to_pylist())
-            features = [readers[at].features(text) for text, at in rows]
-            yield pa.array(features, pa.list_(pa.float64()))
-
-    return array_to_vector(F.arrow_udf(read, "array<double>")(columns.text_bytes(), choice))
+    values = F.arrow_udf(read, "array<double>")(columns.text_bytes())
+    return array_to_vector(values).alias("features")
 
 
 def _with_raw_score(rows: DataFrame, trees: GBTClassificationModel) -> DataFrame:
@@ -74,8 +73,7 @@ class ToxicityModel:
     def _scored(self, docs: DataFrame) -> DataFrame:
         if self.trees is None:
             return docs.select(columns.whole_row(), F.lit(self.base_rate).alias("score"))
-        features = _features([self.lexicon], F.lit(0)).alias("features")
-        rows = docs.select(columns.whole_row(), features)
+        rows = docs.select(columns.whole_row(), _features(self.lexicon))
         return self.calibration.transform(_with_raw_score(rows, self.trees))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -144,10 +142,8 @@ def _learn_lexicons(examples: DataFrame, base_rate: float, max_terms: int) -> li
     """A lexicon without each fold, and then one of all folds."""
 
     def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = TermReader()
-        for batch in slices(batches, "text"):
-            terms = pa.array(map(reader.terms, decoded(batch["text"])), pa.list_(pa.string()))
-            yield batch.drop_columns("text").append_column("terms", terms)
+        for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
+            yield batch.drop_columns("text").append_column("terms", Words(batch["text"]).terms())
 
     listed = examples.select("label", "fold", columns.text_bytes()).mapInArrow(
         list_terms, "label double, fold int, terms array<string>"
@@ -169,10 +165,10 @@ def _without_bystanders(lexicons: list[Lexicon], examples: DataFrame) -> list[Le
     """
 
     def leading_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, votes = TermReader(), Counter()
-        for batch in batches:
-            for text, fold in zip(decoded(batch["text"]), batch["fold"].to_pylist()):
-                terms = reader.terms(text)
+        votes = Counter()
+        for batch in slices(batches, "text"):
+            texts = Words(batch["text"]).terms().to_pylist()
+            for terms, fold in zip(texts, batch["fold"].to_pylist()):
                 for at, lexicon in enumerate(lexicons):
                     hits = [term for term in terms if term in lexicon and at != fold]
                     lead = _LEADING_SHARE * max(map(lexicon.get, hits), default=0)
@@ -214,8 +210,11 @@ def fit_toxicity_model(
             return ToxicityModel(base_rate or 0.0)
         lexicons = _learn_lexicons(examples, base_rate, settings.max_terms)
         *out_of_fold, lexicon = _without_bystanders(lexicons, examples)
-        features = _features(out_of_fold, F.col("fold")).alias("features")
-        featured = steps.store(examples.select("label", "fold", features), "features")
+        folds = [
+            examples.where(F.col("fold") == fold).select("label", "fold", _features(unseen))
+            for fold, unseen in enumerate(out_of_fold)
+        ]
+        featured = steps.store(union_all(folds), "features")
         # The bounded sample is a few megabytes. One sorted partition makes the fit repeatable.
         featured = featured.coalesce(1).sortWithinPartitions("features", "label")
         trees = GBTClassifier(

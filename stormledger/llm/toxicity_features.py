@@ -6,7 +6,10 @@ import string
 from collections.abc import Mapping
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from stormledger.llm.batches import decoded
 from stormledger.llm.deobfuscation import fold_homoglyphs
 from stormledger.workspace import ship_to_executors
 
@@ -29,12 +32,12 @@ FEATURES = (
 )
 
 # Second-person pronouns in English, German, French and Spanish.
-_SECOND_PERSON = frozenset(
+_SECOND_PERSON = (
     "you your yours yourself yourselves youre u ur "
     "du dich dir dein deine euch euer "
     "tu toi ton tes vous votre "
-    "tú tus usted ustedes vosotros".split()
-)
+    "tú tus usted ustedes vosotros"
+).split()
 # Digits and signs, each above the letter that it is written for.
 _LEET = str.maketrans(
     "013457@$!",
@@ -43,12 +46,12 @@ _LEET = str.maketrans(
 _EDGE_PUNCTUATION = string.punctuation.replace("$", "") + "«»“”„‘’¡¿…"
 _NOT_LETTER = re.compile(r"[\W\d_]")
 _STRETCHED = re.compile(r"(.)\1\1+")
+# Only a word with other letters than these, or with one of them three times over, can be disguised.
+_LATIN = string.ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+_UNUSUAL = "|".join([f"[^{_LATIN}]", *(3 * letter for letter in _LATIN)])
 _STEM_LENGTHS = range(4, 8)
 _STRONG, _MILD = 0.8, 0.5
-_STRENGTH_STEPS = 255
-_MEMO_TOKENS = 600_000
-_MEMO_TOKEN_LENGTH = 40
-_PUNCTUATION_BYTES = np.frombuffer(string.punctuation.encode(), np.uint8)
+_PUNCTUATION = string.punctuation.encode()
 
 ship_to_executors(__name__)
 
@@ -68,41 +71,58 @@ def plain_word(token: str) -> tuple[str, bool]:
     return word, word != plain
 
 
-def _stems(word: str) -> list[str]:
-    return [f"{word[:length]}*" for length in _STEM_LENGTHS if len(word) >= length]
-
-
-class _Memo(dict):
-    """Remembers a function of tokens, and starts again when it has grown large."""
-
-    def __init__(self, function):
-        self._function = function
-
-    def __missing__(self, token: str):
-        if len(self) >= _MEMO_TOKENS:
-            self.clear()
-        value = self._function(token)
-        if len(token) <= _MEMO_TOKEN_LENGTH:
-            self[token] = value
-        return value
-
-
-class TermReader:
-    """Lists the distinct words and stems of a text."""
-
-    def __init__(self):
-        self._terms = _Memo(lambda token: (word := plain_word(token)[0], *_stems(word)))
-
-    def terms(self, text: str) -> list[str]:
-        """In no particular order."""
-        return list(set().union(*map(self._terms.__getitem__, set(text.split()))))
+class Words:
+    """The tokens of some UTF-8 texts. Each distinct token is examined once, and most by Arrow."""
+
+    def __init__(self, texts: pa.Array):
+        self.texts = pc.utf8_trim_whitespace(pa.array(decoded(texts), pa.string()))
+        lists = pc.utf8_split_whitespace(self.texts)
+        tokens = lists.flatten().dictionary_encode()
+        self.tokens = tokens.dictionary
+        self.of_each_text = np.split(tokens.indices.to_numpy(), lists.offsets.to_numpy()[1:-1])
+
+        plain = pc.utf8_lower(pc.utf8_trim(self.tokens, _EDGE_PUNCTUATION))
+        unusual = pc.match_substring_regex(plain, _UNUSUAL)
+        examined = list(map(plain_word, self.tokens.filter(unusual).to_pylist()))
+        words = pa.array([word for word, _ in examined], pa.string())
+        self.plain = pc.replace_with_mask(plain, unusual, words)
+        self.disguised = np.array(unusual)
+        self.disguised[np.array(unusual)] = [disguised for _, disguised in examined]
+        self.stems = list(map(self._stems, _STEM_LENGTHS))
+
+    def _stems(self, length: int) -> pa.Array:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(self.plain, 0, length), "*", "")
+        return pc.if_else(pc.greater_equal(pc.utf8_length(self.plain), length), stems, "")
+
+    def terms(self) -> pa.ListArray:
+        """The distinct words and stems of each text."""
+        terms = pa.concat_arrays([pa.array([""]), self.plain, *self.stems]).dictionary_encode()
+        of_token = terms.indices.to_numpy()[1:].reshape(-1, len(self.tokens))
+        found = [np.sort(of_token[:, tokens], axis=None) for tokens in self.of_each_text]
+        # The empty term has the number 0, and goes together with the repeats.
+        distinct = [numbers[np.diff(numbers, prepend=0) > 0] for numbers in found]
+        offsets = np.cumsum([0, *map(len, distinct)])
+        return pa.ListArray.from_arrays(offsets, terms.dictionary.take(np.concatenate(distinct)))
+
+
+def _token_traits(words: Words, lexicon: Lexicon) -> np.ndarray:
+    """Per token: word and stem strength, second person, capitals, shouted, disguised."""
+    terms = pa.array(lexicon.keys(), pa.string())
+    strengths = pa.array(lexicon.values(), pa.float32())
+    places = (pc.index_in(each, terms) for each in [words.plain, *words.stems])
+    word, *stems = (strengths.take(place).fill_null(0) for place in places)
+    addressed = pc.is_in(words.plain, pa.array(_SECOND_PERSON))
+    capitals = np.array(pc.count_substring_regex(words.tokens, r"\p{Lu}"))
+    shouted = (capitals > 1) & np.array(pc.utf8_is_upper(words.tokens))
+    traits = [word, np.max(stems, axis=0), addressed, capitals, shouted, words.disguised]
+    return np.stack(traits, axis=1, dtype=np.float32)
 
 
 def _lexicon_features(strengths: np.ndarray) -> list[float]:
-    hits = np.sort(strengths[strengths > 0]) / _STRENGTH_STEPS
-    *_, second, top = 0, 0, *hits[-2:]
-    strong, mild = len(hits) - hits.searchsorted([_STRONG, _MILD])
-    return [top, second, strong, *(count / len(strengths) for count in (strong, mild, hits.sum()))]
+    hits = sorted(strengths[strengths > 0].tolist(), reverse=True)
+    top, second = [*hits, 0, 0][:2]
+    strong, mild = (sum(hit >= least for hit in hits) for least in (_STRONG, _MILD))
+    return [top, second, strong, *(count / len(strengths) for count in (strong, mild, sum(hits)))]
 
 
 def _proximity(strengths: np.ndarray, addressed: np.ndarray) -> float:
@@ -112,43 +132,32 @@ def _proximity(strengths: np.ndarray, addressed: np.ndarray) -> float:
         return 0.0
     after = pronouns.searchsorted(hits)
     distances = np.abs(pronouns.take([after - 1, after], mode="clip") - hits).min(axis=0)
-    return (strengths[hits] / np.maximum(distances, 1)).max() / _STRENGTH_STEPS
-
-
-class FeatureReader:
-    """Computes the ``FEATURES`` with one lexicon, examining each distinct token only once."""
-
-    def __init__(self, lexicon: Lexicon):
-        self._steps = {term: round(_STRENGTH_STEPS * value) for term, value in lexicon.items()}
-        self._traits = _Memo(self._token_traits)
-
-    def _token_traits(self, token: str) -> bytes:
-        word, disguised = plain_word(token)
-        stem = max([0, *(self._steps.get(stem, 0) for stem in _stems(word))])
-        capitals = 0 if token.islower() else min(255, sum(map(str.isupper, token)))
-        shouted = capitals > 1 and token.isupper()
-        strength = self._steps.get(word, 0)
-        return bytes((strength, stem, word in _SECOND_PERSON, capitals, shouted, disguised))
-
-    def features(self, text: str) -> list[float]:
-        """All zero for a text without words."""
-        if not (tokens := text.split()):
-            return [0.0] * len(FEATURES)
-        traits = np.frombuffer(b"".join(map(self._traits.__getitem__, tokens)), np.uint8)
-        traits = traits.reshape(len(tokens), -1).T.copy()
-        words, stems, addressed, _, _, disguised = traits
-        pronouns, capitals, shouted, disguises = traits[2:].sum(axis=1).tolist()
-        signs = np.bincount(np.frombuffer(text.encode(), np.uint8), minlength=256)
-        return [
-            *_lexicon_features(words),
-            *_lexicon_features(stems),
-            pronouns / len(tokens),
-            _proximity(words, addressed),
-            capitals / len(text),
-            shouted / len(tokens),
-            signs[_PUNCTUATION_BYTES].sum() / len(text),
-            signs[ord("!")] / len(tokens),
-            disguises / len(tokens),
-            (words * disguised).max() / _STRENGTH_STEPS,
-            math.log1p(len(tokens)),
-        ]
+    return float((strengths[hits] / np.maximum(distances, 1)).max())
+
+
+def _features(text: bytes, traits: np.ndarray) -> list[float]:
+    if not text:
+        return [0.0] * len(FEATURES)
+    words, stems, addressed, _, _, disguised = traits
+    pronouns, capitals, shouted, disguises = traits[2:].sum(axis=1).tolist()
+    return [
+        *_lexicon_features(words),
+        *_lexicon_features(stems),
+        pronouns / len(words),
+        _proximity(words, addressed),
+        capitals / len(text),
+        shouted / len(words),
+        1 - len(text.translate(None, _PUNCTUATION)) / len(text),
+        text.count(b"!") / len(words),
+        disguises / len(words),
+        float((words * disguised).max()),
+        math.log1p(len(words)),
+    ]
+
+
+def text_features(texts: pa.Array, lexicon: Lexicon) -> list[list[float]]:
+    """The ``FEATURES`` of each of one or more UTF-8 texts; all zero for one without words."""
+    words = Words(texts)
+    traits = _token_traits(words, lexicon)
+    each_text = zip(words.texts.cast(pa.binary()).to_pylist(), words.of_each_text)
+    return [_features(text, traits.take(tokens, axis=0).T.copy()) for text, tokens in each_text]
