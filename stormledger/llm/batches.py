@@ -22,6 +22,8 @@ def slices(
         _, starts = np.unique((np.cumsum(sizes) - sizes) // max_bytes, return_index=True)
         for start, end in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, end - start)
+        # A worker outlives its task, and would keep the freed memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
 
 
 def decoded(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
