@@ -19,7 +19,7 @@ ID_TYPE = np.dtype("<u4")
 _PROBE = "It's  a Test,\n\n of 1234 \t gaps.\nAnd   é ΣΑΣ 字 ~ the U.S.A., ends. ".encode()
 _SEPARATOR = b" ~"
 _WORDS_PER_CALL = 128
-_TEXT_BYTES_AT_ONCE = 6 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 3 * 1024 * 1024
 _MEMO = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 _MEMO_BYTES = 64 * 1024 * 1024
 
