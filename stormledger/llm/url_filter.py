@@ -6,6 +6,7 @@ under its rarest token, so a URL meets only the rules that it has a chance of fi
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from stormledger.llm import columns
 from stormledger.llm.scratch import literal_table, stored
 from stormledger.operators.joins import skew_safe_join
+from stormledger.operators.reports import union_all
 
 ALLOW, BLOCK = "allow", "block"
-RULE_FIELDS = "items array<string>, anchor string, support long, confidence double"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -27,8 +28,8 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 class MiningSettings:
     """A rule needs ``min_support`` of the blocked examples, and ``min_examples`` at the least.
 
-    FP-growth lists every subset of a frequent set, so a blocked URL proposes combinations of only
-    its ``basket_tokens`` most telling tokens. Counting and matching use all tokens of all URLs.
+    FP-growth lists every subset of a frequent set, so the combinations of a URL with more than
+    ``basket_tokens`` frequent tokens are counted level by level instead. The rules are the same.
     """
 
     min_support: float = 0.005
@@ -99,41 +100,78 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
     return postings.where(F.size(F.array_except("items", "tokens")) == 0)
 
 
-def _candidates(examples: DataFrame, min_count: int, settings: MiningSettings) -> DataFrame | None:
-    """The frequent combinations of blocked URLs with their anchors; None if there are none."""
+def _baskets(postings: DataFrame) -> DataFrame:
+    items = F.sort_array(F.collect_list("token")).alias("items")
+    return stored(postings.groupBy("url").agg(items).select("items"), "baskets")
+
+
+def _grown_itemsets(baskets: DataFrame, min_count: int, longest: int) -> Iterator[DataFrame]:
+    """The frequent ``items`` by FP-growth, if there are enough baskets to have any."""
+    if (size := baskets.count()) >= min_count:
+        itemsets = FPGrowth(minSupport=(min_count - 0.5) / size).fit(baskets).freqItemsets
+        short = itemsets.where(F.size("items") <= longest)
+        yield short.select(F.array_sort("items").alias("items"))
+
+
+def _level_wise_itemsets(baskets: DataFrame, min_count: int, longest: int) -> Iterator[DataFrame]:
+    """The frequent ``items`` of each length, made by adding a later token to the shorter ones."""
+    prefixes = baskets.select(F.array().alias("items"), F.col("items").alias("later"))
+    for _ in range(longest):
+        extended = prefixes.select("*", F.posexplode("later").alias("at", "token")).select(
+            F.concat("items", F.array("token")).alias("items"),
+            F.slice("later", F.col("at") + 2, F.size("later")).alias("later"),
+        )
+        frequent = extended.groupBy("items").count().where(F.col("count") >= min_count)
+        level = stored(frequent.select("items"), "url-level")
+        yield level
+        prefixes = skew_safe_join(extended, level, ["items"], "semi")
+
+
+def _frequent_itemsets(
+    postings: DataFrame, min_count: int, settings: MiningSettings
+) -> Iterator[DataFrame]:
+    """A frequent set is frequent in the short baskets alone, or has only tokens of long ones."""
+    baskets, is_long = _baskets(postings), F.size("items") > settings.basket_tokens
+    yield from _grown_itemsets(baskets.where(~is_long), min_count, settings.rule_tokens)
+    of_long = baskets.where(is_long).select(F.explode("items").alias("token")).distinct()
+    if not of_long.isEmpty():
+        narrowed = _baskets(skew_safe_join(postings, of_long, ["token"], "semi"))
+        yield from _level_wise_itemsets(narrowed, min_count, settings.rule_tokens)
+
+
+def _candidates(examples: DataFrame, min_count: int, settings: MiningSettings) -> DataFrame:
+    """The frequent combinations of blocked URLs with their anchors.
+
+    A token that is a rule by itself joins no combination, as that would merely lengthen the rule.
+    """
     postings = examples.select("url", "blocked", F.explode("tokens").alias("token"))
     counts = postings.groupBy("token").agg(
         F.count("*").alias("urls"), F.count_if("blocked").alias("support")
     )
     frequent = stored(counts.where(F.col("support") >= min_count), "url-tokens")
 
-    telling = F.struct((F.col("support") / F.col("urls")).alias("confidence"), "token")
-    most_telling = F.slice(F.sort_array(F.collect_list(telling), False), 1, settings.basket_tokens)
-    in_blocked = skew_safe_join(postings.where("blocked"), frequent, ["token"])
-    baskets = stored(in_blocked.groupBy("url").agg(most_telling["token"].alias("items")), "baskets")
-    if (size := baskets.count()) < min_count:
-        return None
-    itemsets = FPGrowth(minSupport=(min_count - 0.5) / size).fit(baskets).freqItemsets
-    short = itemsets.where(F.size("items") <= settings.rule_tokens)
-    members = short.select(F.array_sort("items").alias("items"), F.explode("items").alias("token"))
+    is_rule = F.col("support") / F.col("urls") >= settings.min_confidence
+    alone = frequent.where(is_rule).select(F.array("token").alias("items"))
+    combinable = skew_safe_join(postings.where("blocked"), frequent.where(~is_rule), ["token"])
+    itemsets = union_all([alone, *_frequent_itemsets(combinable, min_count, settings)])
+    members = itemsets.withColumn("token", F.explode("items"))
     rarest = F.min(F.struct("urls", "token"))["token"].alias("anchor")
     anchored = skew_safe_join(members, frequent, ["token"]).groupBy("items").agg(rarest)
     return stored(anchored, "url-itemsets")
 
 
 def mine_block_rules(examples: DataFrame, settings: MiningSettings = MiningSettings()) -> DataFrame:
-    """The rules that ``examples`` (``url``, ``blocked``) bear out, with the ``RULE_FIELDS``.
+    """The rules (``items``, ``anchor``, ``support``, ``confidence``) that ``examples`` bear out.
 
-    Each distinct URL counts once, as blocked if most of its labels say so; null labels are left
-    out. A rule that merely lengthens another is pruned. No blocked examples give no rules.
+    Each distinct ``url`` counts once, as ``blocked`` if most of its labels say so; null labels are
+    left out. A rule that merely lengthens another is pruned. No blocked examples give no rules.
     """
     votes = examples.where(F.col("blocked").isNotNull()).select(_url(), "blocked").groupBy("url")
     examples = votes.agg((F.avg(F.col("blocked").cast("int")) > 0.5).alias("blocked"))
     examples = stored(examples.withColumn("tokens", url_tokens(F.col("url"))), "url-examples")
     blocked = examples.where("blocked").count()
     min_count = max(1, settings.min_examples, math.ceil(settings.min_support * blocked))
-    if (candidates := _candidates(examples, min_count, settings)) is None:
-        return literal_table(examples.sparkSession, [], RULE_FIELDS)
+    candidates = _candidates(examples, min_count, settings)
 
     support = F.count_if("blocked")
     measured = _matches(examples, candidates).groupBy("items", "anchor")
