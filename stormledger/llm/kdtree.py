@@ -64,6 +64,7 @@ class PointIndex:
         leaves = KdTree(points, depth_for(len(points), LEAF_POINTS)).locate(points)
         self._rows = np.argsort(leaves, kind="stable")
         self._points = points[self._rows]
+        self._squares = np.einsum("ij,ij->i", self._points, self._points)
         self._sizes = np.unique(leaves, return_counts=True)[1]
         self._starts = np.cumsum(self._sizes) - self._sizes
         self._lows = np.minimum.reduceat(self._points, self._starts)
@@ -73,8 +74,8 @@ class PointIndex:
         sizes = self._sizes[leaves]
         shifts = self._starts[leaves] - np.cumsum(sizes) + sizes
         places = np.repeat(shifts, sizes) + np.arange(sizes.sum())
-        gaps = self._points.take(places, axis=0) - point
-        return self._rows[places], np.einsum("ij,ij->i", gaps, gaps)
+        crossed = self._points.take(places, axis=0) @ (2 * point)
+        return self._rows.take(places), self._squares.take(places) - crossed + point @ point
 
     def nearest_first(self, point: np.ndarray, reach: Callable[[], float]) -> Iterator[np.ndarray]:
         """Growing batches of rows in order of distance, until the next lies beyond ``reach()``.
@@ -92,9 +93,10 @@ class PointIndex:
             closed, leaf_count = closed[leaf_count:], leaf_count * _GROWTH
             frontier = bounds[closed[0]] if len(closed) else np.inf
             ready = np.flatnonzero(distances <= min(frontier, reach()))
-            ready = ready[np.argsort(distances[ready])]
-            while len(ready) and distances[ready[0]] <= reach():
-                batch, ready = ready[:batch_size], ready[batch_size:]
-                yield rows[batch[distances[batch] <= reach()]]
-                batch_size = max(batch_size, _GROWTH * len(batch))
-            rows, distances = rows[distances > frontier], distances[distances > frontier]
+            ready = ready.take(np.argsort(distances.take(ready)))
+            ordered, given = distances.take(ready), 0
+            while (end := min(given + batch_size, ordered.searchsorted(reach(), "right"))) > given:
+                yield rows.take(ready[given:end])
+                given, batch_size = end, max(batch_size, _GROWTH * (end - given))
+            waiting = np.flatnonzero(distances > frontier)
+            rows, distances = rows.take(waiting), distances.take(waiting)

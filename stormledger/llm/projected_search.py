@@ -43,14 +43,13 @@ class Projection:
     """Gaussian projections of vectors that are no longer than ``radius``."""
 
     def __init__(self, width: int, radius: float, dimensions: int, confidence: float, seed: int):
-        self.width, self.dimensions = width, dimensions
-        self._radius = radius
+        self.width, self.radius, self.dimensions = width, radius, dimensions
         self._matrix = np.random.default_rng(seed).standard_normal((width + 1, dimensions))
         self._stretch = chi_square_quantile(confidence, dimensions)
 
     def of_candidates(self, vectors: np.ndarray) -> np.ndarray:
         """Their points, after the extra coordinate has lifted them onto the unit sphere."""
-        inside = vectors / self._radius
+        inside = vectors / self.radius
         lift = np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", inside, inside)))
         return np.column_stack([inside, lift]) @ self._matrix
 
@@ -60,7 +59,7 @@ class Projection:
 
     def reach(self, query_length: float, score_to_beat: float) -> float:
         """The squared projected distance beyond which the stopping test holds."""
-        distance = max(0.0, 2 - 2 * score_to_beat / query_length / self._radius)
+        distance = max(0.0, 2 - 2 * score_to_beat / query_length / self.radius)
         return self._stretch * (distance + _ROUNDING)
 
 
@@ -88,6 +87,8 @@ class Searcher:
     def __init__(self, projection: Projection, ids: np.ndarray, vectors: np.ndarray):
         self._projection, self._ids, self._vectors = projection, ids, vectors
         self._index = PointIndex(projection.of_candidates(vectors))
+        self._coarse = (vectors / projection.radius).astype(np.float32)
+        self._coarse_error = (projection.width + 2) * float(np.finfo(np.float32).eps)
         self.verified = 0
 
     def _candidates(self, query: np.ndarray, best: _Best) -> Iterator[np.ndarray]:
@@ -97,11 +98,18 @@ class Searcher:
     def search(
         self, query_id: int, query: np.ndarray, k: int, floor: float = -math.inf
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of up to ``k`` other vectors that score at least ``floor``."""
-        best = _Best(k, floor)
+        """Ids and inner products of up to ``k`` other vectors that score at least ``floor``.
+
+        A candidate is verified in single precision first, and again in double precision unless it
+        falls short by more than rounding can explain.
+        """
+        best, length = _Best(k, floor), float(np.linalg.norm(query))
+        direction = (query / length).astype(np.float32)
         for rows in self._candidates(query, best):
-            rows = rows[self._ids[rows] != query_id]
             self.verified += len(rows)
+            least = best.floor / length / self._projection.radius - self._coarse_error
+            rows = rows[self._coarse.take(rows, 0) @ direction >= least]
+            rows = rows[self._ids[rows] != query_id]
             # Unlike a matrix product, this rounds equal rows equally wherever they stand.
             best.offer(self._ids[rows], np.einsum("ij,j->i", self._vectors.take(rows, 0), query))
         return best.ids, best.scores
