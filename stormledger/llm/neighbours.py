@@ -34,12 +34,13 @@ class SearchSettings:
     """``confidence`` is the least chance that a true neighbour is found, and so the least recall.
 
     A task holds up to twice ``cell_rows`` candidates and about ``query_block`` queries at a time.
+    Each block gets its own copy of the candidates, so smaller blocks shuffle more.
     """
 
     dimensions: int = 12
     confidence: float = 0.97
     cell_rows: int = 16_384
-    query_block: int = 512
+    query_block: int = 2048
     seed: int = 0
 
 
