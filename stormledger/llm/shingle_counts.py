@@ -129,7 +129,9 @@ def map_counted_blocks(
     corpus_size, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + _ROW_BYTES)).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
     count = min(_MAX_BLOCKS, max(4 * cores, math.ceil((size or 0) / block_bytes)))
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), count)).repartition("block")
+    # Rows without an id go by their text, or they would all fall into one block.
+    dealt_by = F.xxhash64(F.coalesce("doc_id", F.xxhash64("text")))
+    blocks = texts.withColumn("block", F.pmod(dealt_by, count)).repartition("block")
 
     def ask(block: pa.Table) -> pa.Table:
         return _requests(block, width, count)

@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stormledger.llm import near_dedup
 from stormledger.llm.components import connected_components
 from stormledger.llm.scratch import temporary_steps
+from stormledger.llm.shingle_counts import map_counted_blocks
 from stormledger.llm.shingles import scramble
 from stormledger.llm.weighted_minhash import ConsistentSampler, MinHashSettings
 from stormledger.workspace import local_table
@@ -100,6 +102,15 @@ def test_odd_rows(spark):
     assert {row[:2] for row in found if not row[2]} == {(2, 1), (3, 1), (7, 4)}
 
 
+def test_rows_without_an_id_are_spread_over_the_blocks(spark):
+    docs = documents(spark, [(None, f"text number {at}") for at in range(600)])
+    sizes = map_counted_blocks(
+        docs, 5, lambda block: [{"rows": len(list(block))}], pa.schema({"rows": pa.int64()})
+    )
+    sizes = [size for (size,) in sizes.collect()]
+    assert sum(sizes) == 600 and max(sizes) < 200
+
+
 def test_dropping_leaves_one_unchanged_row_per_class(spark):
     docs = documents(spark, [(3, "A b"), (4, "a  B"), (5, "c"), (5, "c"), (None, "c"), (None, "d")])
     kept = near_dedup.drop_near_duplicates(docs)
