@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from stormledger.llm import columns
 from stormledger.llm.numbering import with_offset
 from stormledger.llm.scratch import literal_array
+from stormledger.operators.partitions import shuffle_partitions
 
 # The key ``None`` stands for a null source and for all that have no key of their own, together.
 Weights = Mapping[str | None, int]
@@ -152,6 +153,7 @@ def _schedule(
         {
             "position": F.col("slot") * block_size + F.col("offset") % block_size,
             "in_mixture": F.coalesce(F.col("slot") < horizon, F.lit(False)),
+            "progress": F.col("slot") / max(horizon, 1),
         }
     )
 
@@ -185,4 +187,7 @@ def mix_sources(
 ) -> DataFrame:
     """The rows that :func:`schedule_sources` puts in the mixture, unchanged and in its order."""
     mixture = _schedule(docs, weights, block_size, size, seed).where("in_mixture")
-    return columns.unpacked(mixture.orderBy("position"))
+    # Slots are spread evenly, so the ranges need none of the sampling pass that orderBy would make.
+    tasks = shuffle_partitions(docs.sparkSession)
+    ranged = mixture.repartitionById(tasks, (F.col("progress") * tasks).cast("int"))
+    return columns.unpacked(ranged.sortWithinPartitions("position"))
