@@ -6,38 +6,50 @@ slot goes to the released block with the earliest deadline, so after any ``t`` s
 has had ``w * t`` blocks, give or take less than one (Baruah et al., 1996).
 
 Weights are whole numbers, so the schedule repeats after as many slots as they add up to. Spark
-works out that one period, and every block finds its slot from it by arithmetic.
+works out that one period, however long, across tasks, and every block finds its slot from it.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stormledger.llm import columns
+from stormledger.llm.deadlines import earliest_deadline_first
 from stormledger.llm.numbering import with_offset
-from stormledger.llm.scratch import literal_array
+from stormledger.llm.scratch import literal_table, stored
+from stormledger.operators.joins import skew_safe_join
 from stormledger.operators.partitions import shuffle_partitions
 
 # The key ``None`` stands for a null source and for all that have no key of their own, together.
 Weights = Mapping[str | None, int]
 
-MAX_PERIOD = 20_000
+TURNS_PER_CHUNK = 10_000
 SCHEDULE_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position", "in_mixture")
 
+# A stream is its source's name after a prefix, so that the one without a name sorts last.
+_NAMED, _UNNAMED = "0", "1"
+
 
 def _size(size: Column | None) -> Column:
     return F.lit(1) if size is None else F.greatest(size.cast("long"), F.lit(1))
 
 
+def _blocks(size: Column, block_size: int) -> Column:
+    """The number of blocks that a group of rows fills, and one if it fills none."""
+    if block_size < 1:
+        raise ValueError("block_size must be positive")
+    return F.greatest(_quotient(F.sum(size), F.lit(block_size)), F.lit(1))
+
+
 def balanced_weights(
     docs: DataFrame, use: float = 0.8, resolution: int = 2000, size: Column | None = None
 ) -> Weights:
-    """The most even weights, in parts of ``resolution``, that still ``use`` so much of the corpus.
+    """The most even weights, as levelled sizes, that still ``use`` so much of the corpus.
 
     The largest sources are levelled down, and none is asked for more than it has, so a tiny source
-    cannot end the mixture early. Sources under one part are pooled, which bounds the result.
+    cannot end the mixture early. Sources under one part in ``resolution`` are pooled.
     """
     sizes = docs.groupBy(F.col("source").cast("string")).agg(F.sum(_size(size)).alias("size"))
     sizes = sizes.toDF("source", "size")
@@ -51,105 +63,102 @@ def balanced_weights(
     weights, budget = {}, use * total
     for served, source in enumerate(sorted(supply, key=supply.get)):
         taken = min(supply[source], budget / (len(supply) - served))
-        weights[source] = math.floor(resolution * taken / (use * total) + 1e-9)
+        weights[source] = math.ceil(taken)
         budget -= taken
     return {source: weight for source, weight in weights.items() if weight}
 
 
-def _share_array(shares: Sequence[int]) -> Column:
-    """Null for a stream without weight, whose blocks are then never released."""
-    return literal_array([share or None for share in shares], "long")
+def _stream() -> Column:
+    named = F.concat(F.lit(_NAMED), F.col("source").cast("string"))
+    return F.coalesce(named, F.lit(_UNNAMED)).alias("stream")
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
+def _wide(number: Column) -> Column:
+    """A block's number times the period outgrows a long at some billions of documents."""
+    return number.cast("decimal(19, 0)")
+
+
 def _release(block: Column, share: Column, period: int) -> Column:
-    return _quotient(block * period, share)
+    return _quotient(_wide(block) * period, share)
 
 
 def _deadline(block: Column, share: Column, period: int) -> Column:
-    return _quotient((block + 1) * period + share - 1, share)
+    return _quotient(_wide(block + 1) * period + share - 1, share)
+
 
+def _shares(spark: SparkSession, weights: Weights) -> tuple[DataFrame, int]:
+    """Each ``stream``'s ``share`` in lowest terms, null if it has no weight, and their sum."""
+    records = [{"source": source, "weight": weight} for source, weight in weights.items()]
+    weights = literal_table(spark, records, "source string, weight long")
+    sources = dict(weights.groupBy("weight").count().collect())
+    if not any(sources) or not all(isinstance(each, int) and each >= 0 for each in sources):
+        raise ValueError("Weights must be whole numbers, some positive and none negative")
+    divisor = math.gcd(*sources)
+    share = F.nullif(_quotient(F.col("weight"), F.lit(divisor)), F.lit(0)).alias("share")
+    period = sum(weight * count for weight, count in sources.items()) // divisor
+    return stored(weights.select(_stream(), share), "source-shares"), period
 
-def one_period(spark: SparkSession, shares: Sequence[int]) -> DataFrame:
+
+def one_period(shares: DataFrame, period: int) -> DataFrame:
     """Earliest deadline first over one period: the ``phase`` of each ``turn`` of each ``stream``.
 
     Equal deadlines go to the earlier stream.
     """
-    period, share_of = sum(shares), _share_array(shares)
-
-    def fill(state: Column, slot: Column) -> Column:
-        def urgency(served: Column, share: Column) -> Column:
-            return F.when(_release(served, share, period) <= slot, _deadline(served, share, period))
-
-        def serve(stream: Column) -> Column:
-            served = F.transform(state["served"], lambda n, at: n + (at == stream).cast("long"))
-            order = F.array_append(state["order"], stream)
-            return F.struct(served.alias("served"), order.alias("order"))
+    share, chunk, turn = F.col("share"), F.col("chunk"), F.col("turn")
+    chunks = F.sequence(F.lit(0), share - 1, F.lit(TURNS_PER_CHUNK))
+    end = F.least(chunk + TURNS_PER_CHUNK, share)
+    turns = (
+        shares.withColumn("chunk", F.explode(chunks))
+        .repartition(shuffle_partitions(shares.sparkSession), "stream", "chunk")
+        .withColumn("turn", F.explode(F.sequence(chunk, end - 1)))
+        .withColumn("release", _release(turn, share, period))
+        .withColumn("deadline", _deadline(turn, share, period))
+    )
+    served = earliest_deadline_first(turns, period)
+    return served.select("stream", "turn", F.col("slot").alias("phase"))
 
-        due = F.zip_with(state["served"], share_of, urgency)
-        # Going through a one-element array evaluates the choice once instead of once per stream.
-        return F.transform(F.array(F.array_position(due, F.array_min(due)) - 1), serve)[0]
 
-    start = F.struct(
-        literal_array([0] * len(shares), "long").alias("served"),
-        literal_array([], "long").alias("order"),
-    )
-    order = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, fill)["order"]
-    slots = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("phase", "stream"))
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("phase")) - 1
-    return slots.withColumn("turn", turn.cast("long"))
-
-
-def _with_slots(blocks: DataFrame, shares: Sequence[int]) -> DataFrame:
-    """Add the window and the slot of each (``stream``, ``block``); null if it has no weight."""
-    period, block, share = sum(shares), F.col("block"), F.col("share")
-    blocks = blocks.withColumn("share", _share_array(shares)[F.col("stream")])
-    turns = F.broadcast(one_period(blocks.sparkSession, shares))
-    return (
-        blocks.withColumn("turn", block % share)
-        .join(turns, ["stream", "turn"], "left")
-        .withColumns(
-            {
-                "weight": F.coalesce(share / period, F.lit(0.0)),
-                "release": _release(block, share, period),
-                "deadline": _deadline(block, share, period),
-                "slot": _quotient(block, share) * period + F.col("phase"),
-            }
-        )
+def _with_slots(blocks: DataFrame, turns: DataFrame, period: int) -> DataFrame:
+    """Add the window and the slot of each (``stream``, ``block``); null if it has no ``share``."""
+    block, share = F.col("block"), F.col("share")
+    blocks = blocks.withColumn("turn", block % share)
+    return skew_safe_join(blocks, turns, ["stream", "turn"], "left").withColumns(
+        {
+            "weight": F.coalesce(share / period, F.lit(0.0)),
+            "release": _release(block, share, period),
+            "deadline": _deadline(block, share, period),
+            "slot": _quotient(block, share) * period + F.col("phase"),
+        }
     )
 
 
 def _schedule(
     docs: DataFrame, weights: Weights, block_size: int, size: Column | None, seed: int
 ) -> DataFrame:
-    names = sorted(name for name in weights if name is not None)
-    shares = [*(weights[name] for name in names), weights.get(None, 0)]
-    if block_size < 1 or min(shares) < 0 or not any(shares):
-        raise ValueError("block_size and some weight must be positive, and no weight negative")
-    divisor = math.gcd(*shares)
-    shares = [share // divisor for share in shares]
-    if sum(shares) > MAX_PERIOD:
-        raise ValueError(f"In lowest terms, the weights may add up to at most {MAX_PERIOD}")
-
-    found = F.array_position(literal_array(names, "string"), F.col("source").cast("string"))
-    streams = docs.select(
-        columns.whole_row(),
-        columns.doc_id(),
-        F.when(found > 0, found - 1).otherwise(len(names)).alias("stream"),
-        _size(size).alias("size"),
-    )
-    first_missing = streams.groupBy("stream").agg(
-        _quotient(F.sum("size"), F.lit(block_size)).alias("block")
+    supply = _blocks(F.col("size"), block_size)
+    shares, period = _shares(docs.sparkSession, weights)
+    turns = stored(one_period(shares, period), "source-turns")
+
+    rest = shares.where(F.col("stream") == _UNNAMED).agg(F.max("share")).first()[0]
+    rows = docs.select(columns.whole_row(), columns.doc_id(), _stream(), _size(size).alias("size"))
+    rows = skew_safe_join(rows, shares.withColumn("listed", F.lit(True)), ["stream"], "left")
+    streams = rows.withColumns(
+        {
+            "stream": F.when(F.col("listed"), F.col("stream")).otherwise(_UNNAMED),
+            "share": F.when(F.col("listed"), F.col("share")).otherwise(rest),
+        }
     )
-    horizon = _with_slots(first_missing, shares).agg(F.min("slot")).first()[0] or 0
+    first_missing = streams.groupBy("stream", "share").agg(supply.alias("block"))
+    horizon = _with_slots(first_missing, turns, period).agg(F.min("slot")).first()[0] or 0
 
     shuffled = columns.uniform("doc_id", seed=seed)
     queued = with_offset(streams, "offset", "stream", shuffled, ["doc_id"], F.col("size"))
     blocks = queued.withColumn("block", _quotient(F.col("offset"), F.lit(block_size)))
-    return _with_slots(blocks, shares).withColumns(
+    return _with_slots(blocks, turns, period).withColumns(
         {
             "position": F.col("slot") * block_size + F.col("offset") % block_size,
             "in_mixture": F.coalesce(F.col("slot") < horizon, F.lit(False)),
@@ -173,7 +182,8 @@ def schedule_sources(
     weights can hold without repeating a document. Later rows keep their slots, with gaps.
 
     Rows of a source without weight get no slot. A weighted source without any row leaves its slots
-    empty. Repeated rows are scheduled each by itself, and texts are not read.
+    empty, and one smaller than a block counts as filling its first. Repeated rows are scheduled
+    each by itself, and texts are not read.
     """
     return columns.unpacked(_schedule(docs, weights, block_size, size, seed), *SCHEDULE_COLUMNS)
 
