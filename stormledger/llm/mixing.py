@@ -11,6 +11,7 @@ works out that one period, however long, across tasks, and every block finds its
 
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from stormledger.llm.scratch import literal_table, stored
 from stormledger.operators.joins import skew_safe_join
 from stormledger.operators.partitions import shuffle_partitions
 
-# The key ``None`` stands for a null source and for all that have no key of their own, together.
-Weights = Mapping[str | None, int]
+# A mapping, or a table with one row per ``source`` and its ``weight``. The source ``None`` stands
+# for a null source and for all that have no weight of their own, together.
+Weights = Mapping[str | None, int] | DataFrame
 
 TURNS_PER_CHUNK = 10_000
 SCHEDULE_COLUMNS = ("weight", "block", "release", "deadline", "slot", "position", "in_mixture")
@@ -43,29 +45,41 @@ def _blocks(size: Column, block_size: int) -> Column:
     return F.greatest(_quotient(F.sum(size), F.lit(block_size)), F.lit(1))
 
 
+def _level(sources: Mapping[int, int], use: float) -> int:
+    """The lowest cap that keeps ``use`` of the supply, given the number of ``sources`` by size."""
+    budget = Fraction(str(use)) * sum(supply * count for supply, count in sources.items())
+    left = sum(sources.values())
+    for supply, count in sorted(sources.items()):
+        if supply * left >= budget:
+            return max(1, math.ceil(budget / left))
+        budget -= supply * count
+        left -= count
+    return max(sources)
+
+
 def balanced_weights(
-    docs: DataFrame, use: float = 0.8, resolution: int = 2000, size: Column | None = None
-) -> Weights:
-    """The most even weights, as levelled sizes, that still ``use`` so much of the corpus.
+    docs: DataFrame, use: float = 0.8, *, size: Column | None = None, block_size: int = 1
+) -> DataFrame:
+    """The most even ``weight`` of each ``source`` that will still ``use`` so much of the corpus.
 
-    The largest sources are levelled down, and none is asked for more than it has, so a tiny source
-    cannot end the mixture early. Sources under one part in ``resolution`` are pooled.
+    A weight is a number of blocks, so pass the ``size`` and ``block_size`` of the schedule. The
+    largest sources are levelled down to one cap. Every other one, null included, is asked for just
+    what it has, so a tiny source is neither left out nor ends the mixture early.
     """
-    sizes = docs.groupBy(F.col("source").cast("string")).agg(F.sum(_size(size)).alias("size"))
-    sizes = sizes.toDF("source", "size")
-    total = sizes.agg(F.sum("size")).first()[0]
-    if not total:
-        return {None: 1}
-    named = F.col("source").isNotNull() & (F.col("size") >= total / resolution)
-    supply = dict(sizes.where(named).collect())
-    supply[None] = total - sum(supply.values())
-
-    weights, budget = {}, use * total
-    for served, source in enumerate(sorted(supply, key=supply.get)):
-        taken = min(supply[source], budget / (len(supply) - served))
-        weights[source] = math.ceil(taken)
-        budget -= taken
-    return {source: weight for source, weight in weights.items() if weight}
+    by_source = docs.groupBy(F.col("source").cast("string").alias("source"))
+    supply = stored(by_source.agg(_blocks(_size(size), block_size).alias("weight")), "source-sizes")
+    # However many sources share n blocks, they have fewer than sqrt(2 n) different sizes.
+    sources = dict(supply.groupBy("weight").count().collect())
+    if not sources:
+        return _weight_table(docs.sparkSession, {None: 1})
+    return supply.withColumn("weight", F.least("weight", F.lit(_level(sources, use))))
+
+
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    if isinstance(weights, DataFrame):
+        return weights
+    records = [{"source": source, "weight": weight} for source, weight in weights.items()]
+    return literal_table(spark, records, "source string, weight long")
 
 
 def _stream() -> Column:
@@ -92,8 +106,7 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
 
 def _shares(spark: SparkSession, weights: Weights) -> tuple[DataFrame, int]:
     """Each ``stream``'s ``share`` in lowest terms, null if it has no weight, and their sum."""
-    records = [{"source": source, "weight": weight} for source, weight in weights.items()]
-    weights = literal_table(spark, records, "source string, weight long")
+    weights = _weight_table(spark, weights)
     sources = dict(weights.groupBy("weight").count().collect())
     if not any(sources) or not all(isinstance(each, int) and each >= 0 for each in sources):
         raise ValueError("Weights must be whole numbers, some positive and none negative")
