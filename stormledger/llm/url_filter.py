@@ -29,13 +29,13 @@ class MiningSettings:
     """A rule needs ``min_support`` of the blocked examples, and ``min_examples`` at the least.
 
     FP-growth lists every subset of a frequent set, so the combinations of a URL with more than
-    ``basket_tokens`` frequent tokens are counted level by level instead. The rules are the same.
+    ``basket_tokens`` frequent tokens are counted level by level instead. The rules are the same,
+    and may have any number of tokens.
     """
 
     min_support: float = 0.005
     min_examples: int = 5
     min_confidence: float = 0.9
-    rule_tokens: int = 3
     basket_tokens: int = 12
 
 
@@ -102,41 +102,68 @@ def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
 
 def _baskets(postings: DataFrame) -> DataFrame:
     items = F.sort_array(F.collect_list("token")).alias("items")
-    return stored(postings.groupBy("url").agg(items).select("items"), "baskets")
+    return stored(postings.groupBy("url", "blocked").agg(items).drop("url"), "baskets")
 
 
-def _grown_itemsets(baskets: DataFrame, min_count: int, longest: int) -> Iterator[DataFrame]:
+def _grown_itemsets(baskets: DataFrame, min_count: int) -> Iterator[DataFrame]:
     """The frequent ``items`` by FP-growth, if there are enough baskets to have any."""
     if (size := baskets.count()) >= min_count:
         itemsets = FPGrowth(minSupport=(min_count - 0.5) / size).fit(baskets).freqItemsets
-        short = itemsets.where(F.size("items") <= longest)
-        yield short.select(F.array_sort("items").alias("items"))
+        yield itemsets.select(F.array_sort("items").alias("items"))
 
 
-def _level_wise_itemsets(baskets: DataFrame, min_count: int, longest: int) -> Iterator[DataFrame]:
-    """The frequent ``items`` of each length, made by adding a later token to the shorter ones."""
-    prefixes = baskets.select(F.array().alias("items"), F.col("items").alias("later"))
-    for _ in range(longest):
+def _without_idle_tokens(itemsets: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The sets that, less any one token, are among the ``shorter`` and fit more allowed URLs.
+
+    A token that rules out no allowed URL cannot raise the confidence, here or in a longer set.
+    """
+    parts = F.transform("items", lambda token: F.array_remove("items", token))
+    shorter = shorter.select(F.col("items").alias("part"), F.col("allowed").alias("part_allowed"))
+    return (
+        skew_safe_join(itemsets.withColumn("part", F.explode(parts)), shorter, ["part"])
+        .where("allowed < part_allowed")
+        .groupBy(*itemsets.columns)
+        .count()
+        .where(F.col("count") == F.size("items"))
+        .drop("count")
+    )
+
+
+def _level_wise_itemsets(
+    baskets: DataFrame, min_count: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """The frequent ``items`` of each length, made by adding a later token to shorter non-rules."""
+    prefixes = baskets.groupBy(F.col("items").alias("later")).agg(
+        F.count_if("blocked").alias("support"), F.count_if(~F.col("blocked")).alias("allowed")
+    )
+    prefixes, growing = prefixes.withColumn("items", F.array()), None
+    totals = [F.sum(name).alias(name) for name in ("support", "allowed")]
+    while growing is None or not growing.isEmpty():
         extended = prefixes.select("*", F.posexplode("later").alias("at", "token")).select(
             F.concat("items", F.array("token")).alias("items"),
             F.slice("later", F.col("at") + 2, F.size("later")).alias("later"),
+            "support",
+            "allowed",
         )
-        frequent = extended.groupBy("items").count().where(F.col("count") >= min_count)
-        level = stored(frequent.select("items"), "url-level")
-        yield level
-        prefixes = skew_safe_join(extended, level, ["items"], "semi")
+        level = extended.groupBy("items").agg(*totals).where(F.col("support") >= min_count)
+        if growing is not None:
+            level = _without_idle_tokens(level, growing)
+        level = stored(level, "url-level")
+        yield level.select("items")
+        growing = level.where(F.expr("support / (support + allowed)") < min_confidence)
+        prefixes = skew_safe_join(extended, growing.select("items"), ["items"], "semi")
 
 
 def _frequent_itemsets(
     postings: DataFrame, min_count: int, settings: MiningSettings
 ) -> Iterator[DataFrame]:
     """A frequent set is frequent in the short baskets alone, or has only tokens of long ones."""
-    baskets, is_long = _baskets(postings), F.size("items") > settings.basket_tokens
-    yield from _grown_itemsets(baskets.where(~is_long), min_count, settings.rule_tokens)
+    baskets, is_long = _baskets(postings.where("blocked")), F.size("items") > settings.basket_tokens
+    yield from _grown_itemsets(baskets.where(~is_long), min_count)
     of_long = baskets.where(is_long).select(F.explode("items").alias("token")).distinct()
     if not of_long.isEmpty():
         narrowed = _baskets(skew_safe_join(postings, of_long, ["token"], "semi"))
-        yield from _level_wise_itemsets(narrowed, min_count, settings.rule_tokens)
+        yield from _level_wise_itemsets(narrowed, min_count, settings.min_confidence)
 
 
 def _candidates(examples: DataFrame, min_count: int, settings: MiningSettings) -> DataFrame:
@@ -152,7 +179,7 @@ def _candidates(examples: DataFrame, min_count: int, settings: MiningSettings) -
 
     is_rule = F.col("support") / F.col("urls") >= settings.min_confidence
     alone = frequent.where(is_rule).select(F.array("token").alias("items"))
-    combinable = skew_safe_join(postings.where("blocked"), frequent.where(~is_rule), ["token"])
+    combinable = skew_safe_join(postings, frequent.where(~is_rule), ["token"])
     itemsets = union_all([alone, *_frequent_itemsets(combinable, min_count, settings)])
     members = itemsets.withColumn("token", F.explode("items"))
     rarest = F.min(F.struct("urls", "token"))["token"].alias("anchor")
