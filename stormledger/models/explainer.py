@@ -1,5 +1,6 @@
 """Explaining a forest's predictions as a base value plus one contribution per feature."""
 
+from collections.abc import Iterator
 from statistics import fmean
 
 import pyarrow as pa
@@ -12,7 +13,8 @@ from stormledger.models.trees import Tree
 from stormledger.operators.partitions import spread_by_rows
 from stormledger.workspace import ship_to_executors
 
-VECTORS_PER_TASK = 10_000
+# A task explains all its vectors at once, as the more there are, the more work they share.
+VECTORS_PER_TASK = 50_000
 
 ship_to_executors(Tree.__module__, shapley_values.__module__)
 
@@ -37,12 +39,16 @@ class ForestExplainer:
         nodes, width, depth = self._nodes, len(self.encoding.names), self._depth
 
         @F.arrow_udf("array<double>")
-        def explain(features: pa.Array) -> pa.Array:
+        def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            if not (parts := list(batches)):
+                return
+            features = pa.concat_arrays(parts)
+            parts.clear()
             if wrong := set(features.value_lengths().to_pylist()) - {width}:
                 raise ValueError(f"The forest takes {width} features, but got {wrong.pop()}")
             trees = [Tree(*fields) for fields in nodes.value]
             values = shapley_values(trees, depth, features.flatten().to_numpy().reshape(-1, width))
-            return pa.ListArray.from_arrays(range(0, values.size + 1, width), values.ravel())
+            yield pa.ListArray.from_arrays(range(0, values.size + 1, width), values.ravel())
 
         dealt = spread_by_rows(rows, VECTORS_PER_TASK)
         return dealt.withColumn("attributions", explain("features"))

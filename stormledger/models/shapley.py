@@ -6,50 +6,72 @@ with the chance of knowing that feature, when every feature is known with chance
 factor per feature on its path, which a few Gauss-Legendre points integrate exactly. It depends on
 a row only through which of those features fail their tests, so it is worked out once per pattern
 of failures and then looked up for every row.
+
+A small branch of a tree tells few kinds of rows apart. Its leaves are therefore summed for one row
+of each kind, and every row looks up that sum instead of each leaf.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from stormledger.models.trees import Tree
 
-# Enough leaves to amortise NumPy's calls, and few enough for their tables to stay in the cache.
-LEAVES_PER_STEP = 16
+# The outcomes of a branch's tests must fit into 32 bits.
+LEAVES_PER_BRANCH = 32
 
 
-class _Leaf(NamedTuple):
-    """A leaf with the tests on its path.
+class _Path(NamedTuple):
+    """A node with the tests on the way to it.
 
     Attributes:
+        node: Its number in the tree.
         value: What the tree predicts there.
         shares: For each tested feature, the part of the training weight that passes its tests.
         failures: Each row's pattern, in which bit k is set if it fails a test of the k-th feature.
     """
 
+    node: int
     value: float
     shares: dict[int, float]
     failures: np.ndarray
 
 
-def _leaves(tree: Tree, columns: np.ndarray) -> Iterator[_Leaf]:
-    waiting = [(0, {}, np.zeros(columns.shape[1], dtype=np.intp))]
+def _splits_below(tree: Tree) -> dict[int, list[int]]:
+    """For each node, the splits at and below it."""
+    below = {}
+
+    def visit(node: int) -> list[int]:
+        left, right = tree.left[node], tree.right[node]
+        below[node] = [] if tree.is_leaf(node) else [node, *visit(left), *visit(right)]
+        return below[node]
+
+    visit(0)
+    return below
+
+
+def _descend(
+    tree: Tree, columns: Mapping[int, np.ndarray], start: _Path, stops: Callable[[int], bool]
+) -> Iterator[_Path]:
+    """The first node on each way down from ``start`` at which ``stops`` holds."""
+    waiting = [start]
     while waiting:
-        node, shares, failures = waiting.pop()
-        if tree.is_leaf(node):
-            yield _Leaf(tree.value[node], shares, failures)
+        node, _, shares, failures = path = waiting.pop()
+        if stops(node):
+            yield path
             continue
         feature = tree.feature[node]
-        bit = 1 << [*shares, feature].index(feature)
+        bit = np.uint32(1 << [*shares, feature].index(feature))
         goes_right = (columns[feature] > tree.threshold[node]) * bit
         for child, failed in ((tree.left[node], goes_right), (tree.right[node], bit - goes_right)):
-            share = shares.get(feature, 1) * tree.weight[child] / tree.weight[node]
-            waiting.append((child, shares | {feature: share}, failures | failed))
+            share = {feature: shares.get(feature, 1) * tree.weight[child] / tree.weight[node]}
+            waiting.append(_Path(child, tree.value[child], shares | share, failures | failed))
 
 
-def _contributions(leaves: Sequence[_Leaf], patterns: np.ndarray, rule: np.ndarray) -> np.ndarray:
+def _contributions(leaves: Sequence[_Path], patterns: np.ndarray, rule: np.ndarray) -> np.ndarray:
     """What each of a leaf's features adds to the prediction, by leaf, feature and pattern."""
     t, dt = rule
     shares = np.array([[*leaf.shares.values()] for leaf in leaves])[:, :, None]
@@ -66,7 +88,7 @@ def _contributions(leaves: Sequence[_Leaf], patterns: np.ndarray, rule: np.ndarr
     return gains
 
 
-def _add_leaves(leaves: Sequence[_Leaf], rule: np.ndarray, totals: np.ndarray) -> None:
+def _add_leaves(leaves: Sequence[_Path], rule: np.ndarray, totals: np.ndarray) -> None:
     """Add to ``totals`` the contributions through leaves that test equally many features."""
     rows, possible = np.arange(totals.shape[1]), 2 ** len(leaves[0].shares)
     # Where there are more possible patterns than rows, only the rows' own are worked out.
@@ -74,7 +96,35 @@ def _add_leaves(leaves: Sequence[_Leaf], rule: np.ndarray, totals: np.ndarray) -
     patterns = rows[None, :possible] if look_up else np.array([leaf.failures for leaf in leaves])
     for leaf, table in zip(leaves, _contributions(leaves, patterns, rule)):
         for feature, by_pattern in zip(leaf.shares, table):
-            totals[feature] += by_pattern[leaf.failures] if look_up else by_pattern
+            totals[feature] += by_pattern.take(leaf.failures) if look_up else by_pattern
+
+
+def _add_branch(
+    tree: Tree,
+    top: _Path,
+    splits: Sequence[int],
+    columns: Mapping[int, np.ndarray],
+    rule: np.ndarray,
+    totals: np.ndarray,
+) -> None:
+    """Add to ``totals`` the contributions through all leaves below ``top``."""
+    tests = {(tree.feature[node], tree.threshold[node]) for node in splits}
+    outcomes = np.zeros_like(top.failures)
+    for feature, threshold in tests:
+        outcomes += outcomes
+        outcomes |= columns[feature] > threshold
+    kind, kinds = pd.factorize(top.failures.astype(np.int64) << len(tests) | outcomes)
+    chosen = np.empty(len(kinds), dtype=np.intp)
+    chosen[kind] = np.arange(len(kind))
+
+    tested = {feature: columns[feature].take(chosen) for feature in dict(tests)}
+    by_length, by_kind = defaultdict(list), np.zeros((len(totals), len(kinds)))
+    for leaf in _descend(tree, tested, top._replace(failures=top.failures[chosen]), tree.is_leaf):
+        by_length[len(leaf.shares)].append(leaf)
+    for leaves in by_length.values():
+        _add_leaves(leaves, rule, by_kind)
+    for feature in {*top.shares, *tested}:
+        totals[feature] += by_kind[feature].take(kind)
 
 
 def shapley_values(trees: Sequence[Tree], depth: int, rows: np.ndarray) -> np.ndarray:
@@ -84,15 +134,11 @@ def shapley_values(trees: Sequence[Tree], depth: int, rows: np.ndarray) -> np.nd
     """
     points, weights = np.polynomial.legendre.leggauss(max(1, (depth + 1) // 2))
     rule = np.array([points + 1, weights]) / 2
-    columns = np.ascontiguousarray(rows.T)
-    totals = np.zeros(columns.shape)
-    by_length = defaultdict(list)
+    columns = dict(enumerate(np.ascontiguousarray(rows.T)))
+    totals = np.zeros(rows.T.shape)
     for tree in trees:
-        for leaf in _leaves(tree, columns):
-            length = len(leaf.shares)
-            by_length[length].append(leaf)
-            if len(by_length[length]) == LEAVES_PER_STEP:
-                _add_leaves(by_length.pop(length), rule, totals)
-    for leaves in by_length.values():
-        _add_leaves(leaves, rule, totals)
+        below = _splits_below(tree)
+        root = _Path(0, tree.value[0], {}, np.zeros(len(rows), dtype=np.uint32))
+        for top in _descend(tree, columns, root, lambda at: len(below[at]) < LEAVES_PER_BRANCH):
+            _add_branch(tree, top, below[top.node], columns, rule, totals)
     return totals.T / max(len(trees), 1)
