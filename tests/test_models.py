@@ -197,6 +197,13 @@ def test_every_copy_is_drawn_by_itself_in_a_large_fit(spark):
     assert (np.mean(draws), np.var(draws)) == pytest.approx((8, 8), rel=0.25)
 
 
+def test_thresholds_are_sampled_without_building_vectors(examples, encoding):
+    singles = forests._single_rows(examples, encoding, forests.LabelScale(0, 20), 1000)
+    assert "UDF" not in plan_text(singles)
+    expected = expand_copies(examples).select([encoding.number(n).alias(n) for n in NUMERIC])
+    assert_rows(singles.select(NUMERIC), expected)
+
+
 @pytest.mark.parametrize("labels", [[0.1] * 3, [7.0, 7.0 + 1e-9], [-1e12, 3e12]])
 def test_labels_of_any_range_are_learnt_and_never_exceeded(spark, labels):
     counted = [(at, label, 50) for at, label in enumerate(labels)]
