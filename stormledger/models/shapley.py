@@ -13,6 +13,7 @@ of each kind, and every row looks up that sum instead of each leaf.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ from stormledger.models.trees import Tree
 # The outcomes of a branch's tests must fit into 32 bits.
 LEAVES_PER_BRANCH = 32
 
+_REMEMBERED_TESTS = 512
+
 
 class _Path(NamedTuple):
     """A node with the tests on the way to it.
@@ -95,8 +98,31 @@ def _add_leaves(leaves: Sequence[_Path], rule: np.ndarray, totals: np.ndarray) -
     look_up = possible < len(rows)
     patterns = rows[None, :possible] if look_up else np.array([leaf.failures for leaf in leaves])
     for leaf, table in zip(leaves, _contributions(leaves, patterns, rule)):
-        for feature, by_pattern in zip(leaf.shares, table):
-            totals[feature] += by_pattern.take(leaf.failures) if look_up else by_pattern
+        # No index is ever clipped; that mode only spares NumPy its slower check of the bounds.
+        by_row = table.take(leaf.failures, axis=1, mode="clip") if look_up else table
+        for feature, gains in zip(leaf.shares, by_row):
+            totals[feature] += gains
+
+
+def _is_above(column: np.ndarray, threshold: float) -> np.ndarray:
+    """The outcome of a test for each row, as a byte."""
+    return (column > threshold).view(np.uint8)
+
+
+def _kinds(failures: np.ndarray, outcomes: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A number that rows with equal failures and outcomes share, and one row for each number."""
+    keys = failures.astype(np.int64)
+    for first in range(0, len(outcomes), 8):
+        byte = np.zeros(len(keys), dtype=np.uint8)
+        for outcome in outcomes[first : first + 8]:
+            byte += byte
+            byte |= outcome
+        keys <<= 8
+        keys |= byte
+    kind, kinds = pd.factorize(keys)
+    chosen = np.empty(len(kinds), dtype=np.intp)
+    chosen[kind] = np.arange(len(kind))
+    return kind, chosen
 
 
 def _add_branch(
@@ -104,27 +130,22 @@ def _add_branch(
     top: _Path,
     splits: Sequence[int],
     columns: Mapping[int, np.ndarray],
+    outcome: Callable[[int, float], np.ndarray],
     rule: np.ndarray,
     totals: np.ndarray,
 ) -> None:
     """Add to ``totals`` the contributions through all leaves below ``top``."""
     tests = {(tree.feature[node], tree.threshold[node]) for node in splits}
-    outcomes = np.zeros_like(top.failures)
-    for feature, threshold in tests:
-        outcomes += outcomes
-        outcomes |= columns[feature] > threshold
-    kind, kinds = pd.factorize(top.failures.astype(np.int64) << len(tests) | outcomes)
-    chosen = np.empty(len(kinds), dtype=np.intp)
-    chosen[kind] = np.arange(len(kind))
+    kind, chosen = _kinds(top.failures, [outcome(*test) for test in tests])
 
     tested = {feature: columns[feature].take(chosen) for feature in dict(tests)}
-    by_length, by_kind = defaultdict(list), np.zeros((len(totals), len(kinds)))
+    by_length, by_kind = defaultdict(list), np.zeros((len(totals), len(chosen)))
     for leaf in _descend(tree, tested, top._replace(failures=top.failures[chosen]), tree.is_leaf):
         by_length[len(leaf.shares)].append(leaf)
     for leaves in by_length.values():
         _add_leaves(leaves, rule, by_kind)
     for feature in {*top.shares, *tested}:
-        totals[feature] += by_kind[feature].take(kind)
+        totals[feature] += by_kind[feature].take(kind, mode="clip")
 
 
 def shapley_values(trees: Sequence[Tree], depth: int, rows: np.ndarray) -> np.ndarray:
@@ -136,9 +157,15 @@ def shapley_values(trees: Sequence[Tree], depth: int, rows: np.ndarray) -> np.nd
     rule = np.array([points + 1, weights]) / 2
     columns = dict(enumerate(np.ascontiguousarray(rows.T)))
     totals = np.zeros(rows.T.shape)
+
+    # The trees of a forest make the same few tests again and again.
+    @lru_cache(_REMEMBERED_TESTS)
+    def outcome(feature: int, threshold: float) -> np.ndarray:
+        return _is_above(columns[feature], threshold)
+
     for tree in trees:
         below = _splits_below(tree)
         root = _Path(0, tree.value[0], {}, np.zeros(len(rows), dtype=np.uint32))
         for top in _descend(tree, columns, root, lambda at: len(below[at]) < LEAVES_PER_BRANCH):
-            _add_branch(tree, top, below[top.node], columns, rule, totals)
+            _add_branch(tree, top, below[top.node], columns, outcome, rule, totals)
     return totals.T / max(len(trees), 1)

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from stormledger.models.encoding import Encoding
 from stormledger.models.explainer import ForestExplainer
 from stormledger.models.forest import Forest, ForestSettings
-from stormledger.models.splits import held_out_rows, training_rows
 from stormledger.operators.copies import (
     COPIES,
     count_copies,
-    expand_copies,
     mean_over_copies,
     repeat_copies,
+    spread_copies,
     total_copies,
 )
 from stormledger.operators.joins import skew_safe_join
@@ -103,19 +102,18 @@ def forest_shap_values(
     design = Design.split_by_row(spark, data_dir)
     forest = Forest.fit(design.train, design.encoding, settings)
     explainer = ForestExplainer(spark, forest)
-    scored = design.encoding.with_features(forest.predict(design.examples)).select(
-        DISASTER,
-        "features",
-        "label",
-        "split",
-        "prediction",
-        F.lit(explainer.base_value).cast("double").alias("base_value"),
-        design.encoding.inputs(),
-        COPIES,
-    )
+    base_value = F.lit(explainer.base_value).cast("double").alias("base_value")
+
+    def score(blocks: DataFrame, *further: str) -> DataFrame:
+        scored = design.encoding.with_features(forest.predict(blocks))
+        columns = [DISASTER, "features", "label", "split", "prediction", base_value, *further]
+        return repeat_copies(scored.select(*columns, COPIES))
+
+    # The wide feature arrays are built after the join and the spreading, so neither moves them.
     attributions = explain_held_out(design, explainer).select("inputs", "attributions")
-    tested = expand_copies(skew_safe_join(held_out_rows(scored), attributions, ["inputs"]))
-    return union_all([repeat_copies(training_rows(scored)), tested]).drop("inputs")
+    tested = design.test.select("*", design.encoding.inputs())
+    tested = spread_copies(skew_safe_join(tested, attributions, ["inputs"]))
+    return union_all([score(design.train), score(tested, "attributions")])
 
 
 def shap_summary(
