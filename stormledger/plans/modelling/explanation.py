@@ -15,7 +15,7 @@ from stormledger.operators.copies import (
     total_copies,
 )
 from stormledger.operators.joins import skew_safe_join
-from stormledger.operators.quantiles import exact_quantiles
+from stormledger.operators.quantiles import medians_of_few_groups
 from stormledger.operators.ranking import with_place
 from stormledger.operators.reports import union_all
 from stormledger.plans.modelling.design import Design
@@ -55,7 +55,7 @@ def summarise_attributions(explained: DataFrame, encoding: Encoding) -> DataFram
         F.max("attribution").alias("max_value"),
         covariance.alias("direction"),
     )
-    medians = exact_quantiles(cells, ["slot"], "attribution", {"median_value": 0.5})
+    medians = medians_of_few_groups(cells, "slot", "attribution", "median_value")
     summary = spreads.join(medians, "slot").select(
         encoding.name_of("slot").alias("feature"),
         "slot",
