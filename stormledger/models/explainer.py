@@ -26,7 +26,7 @@ class ForestExplainer:
         trees = forest.trees(spark)
         # The forest's settings bound its nodes: 100 trees of depth 10 have at most 204,700.
         self._nodes = spark.sparkContext.broadcast([tuple(tree) for tree in trees])
-        self._depth = max((grove.getMaxDepth() for grove in forest.groves), default=0)
+        self._depth = forest.max_depth
         self.encoding = forest.encoding
         self.base_value = fmean(tree.expected_value() for tree in trees) if trees else None
 
