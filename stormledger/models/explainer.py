@@ -36,6 +36,17 @@ class ForestExplainer:
         ``rows`` is counted first, to size the tasks. A row with another number of features than
         the forest's fails the job.
         """
+        return self._explain(spread_by_rows(rows, VECTORS_PER_TASK))
+
+    def encode_and_explain(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` and their ``attributions`` to distinct rows of the struct ``inputs``.
+
+        The wide feature arrays are built after the rows are dealt out, so no shuffle moves them.
+        """
+        dealt = spread_by_rows(rows, VECTORS_PER_TASK).select("*", "inputs.*")
+        return self._explain(self.encoding.with_features(dealt).select(*rows.columns, "features"))
+
+    def _explain(self, dealt: DataFrame) -> DataFrame:
         nodes, width, depth = self._nodes, len(self.encoding.names), self._depth
 
         @F.arrow_udf("array<double>")
@@ -50,5 +61,4 @@ class ForestExplainer:
             values = shapley_values(trees, depth, features.flatten().to_numpy().reshape(-1, width))
             yield pa.ListArray.from_arrays(range(0, values.size + 1, width), values.ravel())
 
-        dealt = spread_by_rows(rows, VECTORS_PER_TASK)
         return dealt.withColumn("attributions", explain("features"))

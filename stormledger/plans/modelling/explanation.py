@@ -29,9 +29,9 @@ def explain_held_out(design: Design, explainer: ForestExplainer) -> DataFrame:
 
     Many disasters share their inputs, and each combination is explained only once.
     """
-    distinct = count_copies(design.test, explainer.encoding.inputs()).select("*", "inputs.*")
-    encoded = explainer.encoding.with_features(distinct).select("inputs", "features", COPIES)
-    return materialize(explainer.with_attributions(encoded), "attributions")
+    distinct = count_copies(design.test, explainer.encoding.inputs())
+    columns = ["inputs", "features", COPIES, "attributions"]
+    return materialize(explainer.encode_and_explain(distinct).select(columns), "attributions")
 
 
 def _cells(explained: DataFrame) -> DataFrame:
