nearest_neighbours: share products among the queries of a task

Symptom: The search spent most of its CPU in Python whenever a query had to verify a large part of its cell.
Evidence: op5 took 1,090 Python CPU seconds a GB on the large input, of 1,635 in all. A profile showed each query copying its candidates' points and vectors out of the index before multiplying them.
Fix: Small batches are still copied; a large one is multiplied in place, once for 16 queries. The kd-tree order, the stopping test and the exact scores are the same, and so are the neighbours.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 257 -> 198 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5055 -> 2888 s, shuffle 7.20 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.68 GB, longest task 58 -> 43 s, peak JVM execution memory of a task 211 -> 186 MB; with hot keys, at 0.6 GB of input CPU 196 -> 174 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
+from stormledger.llm.row_products import Products, row_products
 from stormledger.workspace import ship_to_executors
 
 LEAF_POINTS = 32
@@ -70,26 +71,36 @@ class PointIndex:
         self._lows = np.minimum.reduceat(self._points, self._starts)
         self._highs = np.maximum.reduceat(self._points, self._starts)
 
-    def _open(self, leaves: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _open(
+        self, leaves: np.ndarray, point: np.ndarray, crossed: Products
+    ) -> tuple[np.ndarray, np.ndarray]:
         sizes = self._sizes[leaves]
-        shifts = self._starts[leaves] - np.cumsum(sizes) + sizes
-        places = np.repeat(shifts, sizes) + np.arange(sizes.sum())
-        crossed = self._points.take(places, axis=0) @ (2 * point)
-        return self._rows.take(places), self._squares.take(places) - crossed + point @ point
+        shifts = (self._starts[leaves] - sizes.cumsum() + sizes).repeat(sizes)
+        places = shifts + np.arange(len(shifts))
+        return self._rows.take(places), self._squares.take(places) - crossed(places) + point @ point
 
-    def nearest_first(self, point: np.ndarray, reach: Callable[[], float]) -> Iterator[np.ndarray]:
+    def cross_terms(self, points: np.ndarray) -> list[Products]:
+        """What :meth:`nearest_first` takes as ``crossed``, for a few points to share the work."""
+        return row_products(self._points, 2 * points)
+
+    def nearest_first(
+        self, point: np.ndarray, reach: Callable[[], float], crossed: Products | None = None
+    ) -> Iterator[np.ndarray]:
         """Growing batches of rows in order of distance, until the next lies beyond ``reach()``.
 
         A leaf is opened only when it may hold the next row, so a shrinking reach saves the work.
         """
+        crossed = crossed or self.cross_terms(point[None])[0]
         bounds = box_distances(self._lows, self._highs, point)
         closed = np.argsort(bounds)
         rows, distances = np.zeros(0, np.intp), np.zeros(0)
-        leaf_count, batch_size = _FIRST_LEAVES, _FIRST_POINTS
+        leaf_count, batch_size, frontier = _FIRST_LEAVES, _FIRST_POINTS, 0.0
         while len(closed):
             closed = closed[bounds[closed] <= reach()]
-            found_rows, found_distances = self._open(closed[:leaf_count], point)
-            rows, distances = np.append(rows, found_rows), np.append(distances, found_distances)
+            found_rows, found_distances = self._open(closed[:leaf_count], point, crossed)
+            waiting = distances > frontier
+            rows = np.concatenate([rows[waiting], found_rows])
+            distances = np.concatenate([distances[waiting], found_distances])
             closed, leaf_count = closed[leaf_count:], leaf_count * _GROWTH
             frontier = bounds[closed[0]] if len(closed) else np.inf
             ready = np.flatnonzero(distances <= min(frontier, reach()))
@@ -98,5 +109,3 @@ class PointIndex:
             while (end := min(given + batch_size, ordered.searchsorted(reach(), "right"))) > given:
                 yield rows.take(ready[given:end])
                 given, batch_size = end, max(batch_size, _GROWTH * (end - given))
-            waiting = np.flatnonzero(distances > frontier)
-            rows, distances = rows.take(waiting), distances.take(waiting)

@@ -126,9 +126,9 @@ def _search(
             vectors = _matrix(candidates["vector"], projection.width)
             searcher = Searcher(projection, candidates["vec_id"].to_numpy(), vectors)
             asked = _matrix(queries["vector"], projection.width)
-            floors = queries["floor"].to_pylist()
-            for query_id, query, floor in zip(queries["query_id"].to_pylist(), asked, floors):
-                ids, scores = searcher.search(query_id, query, k, floor)
+            query_ids, floors = queries["query_id"].to_pylist(), queries["floor"].to_pylist()
+            answers = searcher.search_all(query_ids, asked, k, floors)
+            for query_id, (ids, scores) in zip(query_ids, answers):
                 found.append((np.full(len(ids), query_id), ids, scores))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 

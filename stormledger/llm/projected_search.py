@@ -7,15 +7,18 @@ distance, until a vector nearer than the k-th best would, with the given confide
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
 from stormledger.llm.kdtree import PointIndex
+from stormledger.llm.row_products import Products, row_products
 from stormledger.workspace import ship_to_executors
 
 # Added to a squared distance on the unit sphere, so that rounding cannot hide an equal vector.
 _ROUNDING = 1e-6
+# So many queries share a matrix product, which holds a number per query and candidate.
+QUERY_GROUP = 16
 
 ship_to_executors(__name__)
 
@@ -82,7 +85,7 @@ class _Best:
 
 
 class Searcher:
-    """An index of some candidates. ``verified`` counts the inner products that it has computed."""
+    """An index of some candidates. ``verified`` counts those that its searches have verified."""
 
     def __init__(self, projection: Projection, ids: np.ndarray, vectors: np.ndarray):
         self._projection, self._ids, self._vectors = projection, ids, vectors
@@ -91,25 +94,49 @@ class Searcher:
         self._coarse_error = (projection.width + 2) * float(np.finfo(np.float32).eps)
         self.verified = 0
 
-    def _candidates(self, query: np.ndarray, best: _Best) -> Iterator[np.ndarray]:
-        (point,), length = self._projection.of_queries(query[None]), np.linalg.norm(query)
-        return self._index.nearest_first(point, lambda: self._projection.reach(length, best.floor))
+    def _candidates(
+        self, query: np.ndarray, best: _Best, crossed: Products | None
+    ) -> Iterator[np.ndarray]:
+        (point,), length = self._projection.of_queries(query[None]), float(np.linalg.norm(query))
+        reach = self._projection.reach
+        return self._index.nearest_first(point, lambda: reach(length, best.floor), crossed)
+
+    def _coarse_scores(self, queries: np.ndarray) -> list[Products]:
+        directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        return row_products(self._coarse, directions.astype(np.float32))
 
     def search(
-        self, query_id: int, query: np.ndarray, k: int, floor: float = -math.inf
+        self,
+        query_id: int,
+        query: np.ndarray,
+        k: int,
+        floor: float = -math.inf,
+        crossed: Products | None = None,
+        coarse_scores: Products | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of up to ``k`` other vectors that score at least ``floor``.
 
         A candidate is verified in single precision first, and again in double precision unless it
-        falls short by more than rounding can explain.
+        falls short by more than rounding can explain. :meth:`search_all` passes in the query's
+        products with the projected points, ``crossed``, and with the vectors, ``coarse_scores``.
         """
         best, length = _Best(k, floor), float(np.linalg.norm(query))
-        direction = (query / length).astype(np.float32)
-        for rows in self._candidates(query, best):
+        coarse_scores = coarse_scores or self._coarse_scores(query[None])[0]
+        for rows in self._candidates(query, best, crossed):
             self.verified += len(rows)
             least = best.floor / length / self._projection.radius - self._coarse_error
-            rows = rows[self._coarse.take(rows, 0) @ direction >= least]
-            rows = rows[self._ids[rows] != query_id]
-            # Unlike a matrix product, this rounds equal rows equally wherever they stand.
-            best.offer(self._ids[rows], np.einsum("ij,j->i", self._vectors.take(rows, 0), query))
+            rows = rows[coarse_scores(rows) >= least]
+            if len(rows := rows[self._ids[rows] != query_id]):
+                # Unlike a matrix product, this rounds equal rows equally wherever they stand.
+                best.offer(self._ids[rows], np.einsum("ij,j->i", self._vectors[rows], query))
         return best.ids, best.scores
+
+    def search_all(
+        self, query_ids: Sequence[int], queries: np.ndarray, k: int, floors: Sequence[float]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """:meth:`search` for each query in turn, with the products shared in small groups."""
+        for start in range(0, len(queries), QUERY_GROUP):
+            group = queries[start : start + QUERY_GROUP]
+            crossed = self._index.cross_terms(self._projection.of_queries(group))
+            for at, shared in enumerate(zip(crossed, self._coarse_scores(group)), start):
+                yield self.search(query_ids[at], queries[at], k, floors[at], *shared)
