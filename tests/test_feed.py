@@ -8,9 +8,12 @@ import pytest
 from stormledger.plans.ingestion import landing
 from stormledger.plans.ingestion.feed import feed_envelope_unnest, feed_pull_scan
 from stormledger.schemas import DECLARATIONS, PROJECTS, SUMMARIES
+from stormledger.sources.csv_folders import write_source_csv
+from stormledger.sources.tables import read_table
 from stormledger.streaming.feed import stream_feed_ingest
 from tests.comparing import assert_rows
-from tests.tables import complete_pull, page, responses, write_tables
+from tests.plans import rows_read
+from tests.tables import complete_pull, declaration, page, responses, write_tables
 
 ONE, TWO, END = page({}), page({}, {}), page()
 
@@ -125,6 +128,27 @@ def test_ingestion_lands_what_is_in_scope_and_resumes(spark, data_dir, tmp_path,
     assert files_in(output) == finished
 
 
+def test_resuming_reads_only_the_stored_declarations_and_those_once(spark, tmp_path):
+    summaries = [{"disasterNumber": number} for number in (1, 1, 3, None)]
+    data_dir = write_tables(
+        tmp_path,
+        declarations=map(declaration, [1, 1, 2, None] * 250),
+        public_assistance=[(1, number, None, None, None, None) for number in [7, None] * 1000],
+        feed_responses=responses((SUMMARIES, complete_pull(*summaries, {}, None))),
+    )
+    output = str(tmp_path / "landing")
+    for name in (DECLARATIONS, PROJECTS):
+        write_source_csv(read_table(spark, data_dir, name), landing.source_folder(output, name))
+    with rows_read(spark) as read:
+        report = landing.ingest_sources(spark, data_dir, output)
+    skipped = [(DECLARATIONS, 0, 0, 0, 1000, 2, "skipped"), (PROJECTS, 0, 0, 0, 2000, 1, "skipped")]
+    assert report.collect() == [*skipped, (SUMMARIES, 1, 0, 6, 2, 1, "written")]
+    again = landing.ingest_sources(spark, data_dir, output)
+    assert again.collect() == [*skipped, (SUMMARIES, 0, 0, 0, 2, 1, "skipped")]
+    assert again.dtypes == report.dtypes
+    assert 750 <= read["files"] < 1100
+
+
 def test_landing_one_source_again_replaces_it(spark, data_dir, tmp_path):
     landing.ingest_declarations(spark, data_dir, str(tmp_path))
     stored = landing.ingest_declarations(spark, data_dir, str(tmp_path))
