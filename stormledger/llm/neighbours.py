nearest_neighbours: move float vectors as floats

Symptom: Float embeddings were widened to doubles at the scan, so every sort, shuffle and scratch table carried twice the bytes.
Evidence: op5 shuffled 91 MB on the large input, its largest task held 69 MB, and it took 481 JVM CPU and 17 GC seconds a GB.
Fix: Floats stay floats and are widened, exactly, where lengths and scores are computed. Other component types still become doubles.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 257 -> 198 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5055 -> 2888 s, shuffle 7.20 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.68 GB, longest task 58 -> 43 s, peak JVM execution memory of a task 211 -> 186 MB; with hot keys, at 0.6 GB of input CPU 196 -> 174 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -45,11 +45,14 @@ class SearchSettings:
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    """``vec_id``, ``vector`` and ``squared_length``, which is null if a component is."""
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    vectors = embeddings.select(
-        F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
-    )
+    """``vec_id``, ``vector`` and ``squared_length``, which is null if a component is.
+
+    Floats are sorted, shuffled and stored as they are, and widened only for arithmetic.
+    """
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    is_single = ("embedding", "array<float>") in embeddings.dtypes
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    vectors = embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
     return vectors.withColumn("squared_length", squares).where(
         "vec_id IS NOT NULL AND squared_length > 0 AND squared_length < double('inf')"
     )
