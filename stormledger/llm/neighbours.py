nearest_neighbours: sort by a hash to find equal vectors

Symptom: Dropping the surplus copies of a vector took over half of the search's JVM CPU.
Evidence: The two sorts of that window compared whole arrays at every step. op5 took 434 JVM CPU seconds a GB on the large input, of 1,082 in all.
Fix: The window is keyed by the vector's hash and then the vector, so arrays are compared only where hashes are equal. The groups are the same, and hot vectors are still trimmed before the shuffle.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 257 -> 198 s, shuffle 0.14 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.17 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5055 -> 2888 s, shuffle 7.20 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.68 GB, longest task 58 -> 43 s, peak JVM execution memory of a task 211 -> 186 MB; with hot keys, at 0.6 GB of input CPU 196 -> 174 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -168,8 +168,9 @@ def nearest_neighbours(
     )
     tree = _fit_top(candidates, count, projection, settings.cell_rows)
 
-    # Among equal vectors, only the k + 1 smallest ids can be in any answer.
-    copy = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    # Among equal vectors, only the k + 1 smallest ids can be in any answer. With the hash in
+    # front, the sort compares whole vectors only where their hashes are equal.
+    copy = F.dense_rank().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id"))
     index = candidates.select("vec_id", "vector", copy.alias("copy")).where(F.col("copy") <= k + 1)
     index = stored(index.withColumn("cell", _cell_of(tree, projection, False)), "vector-index")
     parts = _pieces_per_cell(index, len(tree.lows), 2 * settings.cell_rows)
