@@ -77,7 +77,8 @@ def download_model_data(
     Raises:
         ValueError: A source landed nothing. The model table is then left as it was.
     """
-    report = download_pulls(pulls, download_dir, client, route).collect()
+    landed = download_pulls(pulls, download_dir, client, route)
+    report = landed.select("source_name", "written_rows").collect()
     for source in report:
         logger.info("%s: %d rows landed", source.source_name, source.written_rows)
     if empty := [source.source_name for source in report if not source.written_rows]:
